@@ -90,3 +90,26 @@ def publish_manifests(spark: SparkSession, items: DataFrame, out_dir: str,
 
 def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_manifests(spark, dossier_items(spark, data_dir), run_folder(spark, "manifests"))
+
+
+def refresh_manifests_job(spark: SparkSession, previous_table: str, items: DataFrame,
+                          out_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Merge the current manifests into an earlier manifest table, by well.
+
+    Writes the refreshed table and the per-well plan under ``out_dir``.  When
+    ``files_dir`` (an earlier run's manifest folder) is given, the files of changed
+    and added wells are rewritten there; files of removed wells are listed in the
+    plan (action ``removed``) and left for their owner to delete, since a run only
+    deletes what it wrote itself.
+    """
+    items.write.parquet(f"{out_dir}/items")
+    written = spark.read.parquet(f"{out_dir}/items")
+    previous = spark.read.parquet(previous_table)
+    current = dossiers.build_manifests(written)
+    dossiers.refresh_plan(previous, current).write.parquet(f"{out_dir}/plan")
+    plan = spark.read.parquet(f"{out_dir}/plan")
+    dossiers.refresh_manifests(previous, current, plan).write.parquet(f"{out_dir}/manifests")
+    if files_dir is not None:
+        touched = plan.where(F.col("action").isin("changed", "added")).select("well")
+        write_manifests(written.join(touched, "well", "left_semi"), files_dir, mode="overwrite")
+    return spark.read.parquet(f"{out_dir}/manifests")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.dossiers import MANIFEST_DESCRIPTION, bucket_rank_expr
 from ..session import local_path
 from .catalog import BOUND_COLUMNS
+from ..shipping import ship_by_value
 
 
 def write_catalog(bound: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -137,3 +138,4 @@ def write_manifests(items: DataFrame, out_dir: str, mode: str = "errorifexists",
     rows.foreachPartition(lambda part: _write_well_files(part, target, description))
 
 
+ship_by_value(__name__)
