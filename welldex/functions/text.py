@@ -8,10 +8,9 @@ from typing import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's str.strip() removes every character for which str.isspace() is true:
-# the Unicode White_Space set plus the four ASCII separators \x1c-\x1f.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_RE = rf"(?U)\A{_WS}+|{_WS}+\z"
+# Characters that Python's str.strip() removes: those for which str.isspace() is
+# true, i.e. the Unicode White_Space set plus the ASCII separators \x1c-\x1f.
+WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
 
 
 def col_of(c: str | Column) -> Column:
@@ -21,9 +20,10 @@ def col_of(c: str | Column) -> Column:
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space, as ``str.strip()`` does.
 
-    Spark's ``trim`` only removes ASCII spaces, so a regex is used instead.
+    Spark's one-argument ``trim`` only removes spaces; ``btrim`` with the full
+    white-space set removes the same characters as Python.
     """
-    return F.regexp_replace(col_of(c), _STRIP_RE, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def blank_to_empty(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, full_match, strip
+from .text import WHITESPACE, col_of, full_match, strip
 
 # A valid canonical id, matched against the whole value.
 CANONICAL_ID = r"15/9-F-\d{1,2}[A-Za-z]?"
@@ -20,6 +20,9 @@ CANONICAL_ID = r"15/9-F-\d{1,2}[A-Za-z]?"
 # It takes a following letter, so "15_9_F_27_Drilling" yields "15_9_F_27_D".
 LOOSE_TOKEN = r"15[ _/\\]9[ _-]?F[ _-]?\d{1,2}(?:[ _]?[A-Za-z])?"
 
+# The loose token with Python's Unicode digits, for Java regexes.
+LOOSE_TOKEN_U = r"15[ _/\\]9[ _-]?F[ _-]?\p{Nd}{1,2}(?:[ _]?[A-Za-z])?"
+
 # The strict token used to find wells named in a file name or path
 # (case-insensitive); group 1 is the number and group 2 the optional letter.
 STRICT_TOKEN = (
@@ -30,6 +33,23 @@ STRICT_TOKEN = (
 DDR_HTML_NAME = r"15[_/ ]9[_/ -]?F[_/ -]?\d{1,2}[_-]\d{4}[_-]\d{2}[_-]\d{2}\.html$"
 
 
+def _canonical_steps(c: Column) -> Column:
+    s = F.translate(strip(c), "\\", "/")
+    s = F.regexp_replace(s, r"\A15[ _]9", "15/9")
+    s = F.regexp_replace(s, r"[ _-]?F[ _-]?", "F-")
+    s = F.replace(s, F.lit("15/9F-"), F.lit("15/9-F-"))
+    s = F.regexp_replace(s, r"-{2,}", "-")
+    return F.regexp_replace(s, r"(?U)(15/9-F-\d{1,2})[ _]([A-Za-z])\z", "$1$2")
+
+
+def _upper_final_letter(s: Column) -> Column:
+    # A final lower-case letter after the number is upper-cased.  Written without
+    # a conditional so that ``s`` is computed once.
+    head = F.regexp_replace(s, r"(?U)(15/9-F-\d{1,2})[a-z]\z", "$1")
+    letter = F.regexp_extract(s, r"(?U)15/9-F-\d{1,2}([a-z])\z", 1)
+    return F.concat(head, F.upper(letter))
+
+
 def canonical_form(c: str | Column) -> Column:
     """Rewrite a raw id into canonical spelling, without checking validity.
 
@@ -39,17 +59,7 @@ def canonical_form(c: str | Column) -> Column:
     hyphens collapse; one space or ``_`` before a final letter is removed and a
     final lower-case letter is upper-cased.
     """
-    s = F.translate(strip(c), "\\", "/")
-    s = F.regexp_replace(s, r"\A15[ _]9", "15/9")
-    s = F.regexp_replace(s, r"[ _-]?F[ _-]?", "F-")
-    s = F.replace(s, F.lit("15/9F-"), F.lit("15/9-F-"))
-    s = F.regexp_replace(s, r"-{2,}", "-")
-    s = F.regexp_replace(s, r"(?U)(15/9-F-\d{1,2})[ _]([A-Za-z])\z", "$1$2")
-    n = F.length(s)
-    return F.when(
-        s.rlike(r"(?U)15/9-F-\d{1,2}[a-z]\z"),
-        F.concat(F.substring(s, F.lit(1), n - 1), F.upper(F.substring(s, -1, 1))),
-    ).otherwise(s)
+    return _upper_final_letter(_canonical_steps(col_of(c)))
 
 
 def is_canonical(c: str | Column) -> Column:
@@ -57,10 +67,12 @@ def is_canonical(c: str | Column) -> Column:
     return full_match(c, CANONICAL_ID, "U")
 
 
+_VALID = rf"(?U)\A({CANONICAL_ID})\z"
+
+
 def canonical_or_empty(c: str | Column) -> Column:
     """The canonical form of ``c`` when it is a valid id, else ``""``."""
-    canon = canonical_form(c)
-    return F.when(is_canonical(canon), canon).otherwise(F.lit(""))
+    return F.regexp_extract(canonical_form(c), _VALID, 1)
 
 
 def slashed(c: str | Column) -> Column:
@@ -68,17 +80,30 @@ def slashed(c: str | Column) -> Column:
     return F.translate(col_of(c), "\\", "/")
 
 
+# A loose token whose canonical form is valid: its F is a capital and its optional
+# letter is not a capital F (either would be rewritten into an invalid id).
+# Group 1 is the number, group 2 the letter.  ``\p{Nd}`` matches any decimal
+# digit, like Python's ``\d``.
+VALID_TOKEN = r"15[ _/\\]9[ _-]?F[ _-]?(\p{Nd}{1,2})(?:[ _]?([A-EG-Za-z]))?"
+
+
+def _token_to_id(token: Column) -> Column:
+    """Canonical id of a valid token: ``15/9-F-`` + number + upper-cased letter."""
+    return F.upper(F.regexp_replace(token, rf"\A{VALID_TOKEN}\z", "15/9-F-$1$2"))
+
+
 def segment_well(path: str | Column) -> Column:
     """Canonical id of the leftmost path segment that is wholly a loose token.
 
     Segments are split on ``/`` (after backslashes become slashes) and stripped;
-    matching segments whose canonical form is invalid are passed over.
+    matching segments whose canonical form is invalid are passed over, so the
+    search looks for the leftmost segment that is wholly a valid token.
     """
-    ws = r"[\s\x1c-\x1f]"
-    seg_pattern = rf"(?iU)(?:\A|/){ws}*({LOOSE_TOKEN}){ws}*(?=/|\z)"
-    candidates = F.regexp_extract_all(slashed(path), F.lit(seg_pattern), 1)
-    valid = F.filter(F.transform(candidates, canonical_form), is_canonical)
-    return F.coalesce(F.get(valid, 0), F.lit(""))
+    ws = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]"
+    # Inside one segment the separator after "15" cannot be a slash.
+    token = r"15[ _]9[ _-]?F[ _-]?\p{Nd}{1,2}(?:[ _]?[A-EG-Za-z])?"
+    seg = rf"(?:\A|/){ws}*({token}){ws}*(?=/|\z)"
+    return _token_to_id(F.regexp_extract(slashed(path), seg, 1))
 
 
 def layout_well(path: str | Column, top_folder: str | Column,
@@ -93,18 +118,17 @@ def layout_well(path: str | Column, top_folder: str | Column,
     top = col_of(top_folder)
     per_well = F.regexp_extract(p, rf"(?iU)/{per_well_folder}/([^/]+)/", 1)
     logs = F.regexp_extract(p, rf"(?iU)/{logs_folder}/[^/]+/([^/]+)/", 1)
-    candidate = (
-        F.when(top == per_well_folder, per_well)
-        .when(top == logs_folder, logs)
-        .otherwise(F.lit(""))
-    )
+    candidate = F.when(top == per_well_folder, per_well).when(top == logs_folder, logs).otherwise("")
     return canonical_or_empty(candidate)
 
 
 def text_well(path: str | Column) -> Column:
     """Canonical id of the first loose token anywhere in the path, if that one is valid."""
-    first = F.regexp_extract(slashed(path), rf"(?iU)({LOOSE_TOKEN})", 1)
-    return canonical_or_empty(first)
+    first = F.regexp_extract(slashed(path), rf"(?iu)({LOOSE_TOKEN_U})", 1)
+    # Valid tokens are rewritten behind a NUL marker; anything else yields "".
+    marked = F.regexp_replace(first, rf"\A{VALID_TOKEN}\z", "\u0000$1$2")
+    rest = F.upper(F.regexp_extract(marked, r"\A\u0000(.+)\z", 1))
+    return F.regexp_replace(rest, r"\A(.+)\z", "15/9-F-$1")
 
 
 def mentioned_wells(text: str | Column) -> Column:

@@ -60,13 +60,15 @@ def bind_wells(catalog: DataFrame) -> DataFrame:
     ``well_final`` is that, else the canonical declared well, else ``""``.
     No folder is excluded here.
     """
+    # Evidence is computed in one projection and combined in the next; Spark does
+    # not merge the two when that would evaluate a costly rule more than once.
     ev = with_binding_evidence(catalog)
     inferred = F.coalesce(_nonempty(F.col("segment_well")), _nonempty(F.col("layout_well")),
                           _nonempty(F.col("text_well")), F.lit(""))
-    ev = ev.withColumn("well_inferred", inferred)
-    final = F.coalesce(_nonempty(F.col("well_inferred")),
-                       _nonempty(F.col("well_existing_canon")), F.lit(""))
-    return ev.withColumn("well_final", final).select(*BOUND_COLUMNS)
+    final = (F.when(inferred != "", inferred)
+             .when(F.col("well_existing_canon") != "", F.col("well_existing_canon")).otherwise(""))
+    return ev.select(*BOUND_COLUMNS[:6], "well_existing", "well_existing_canon",
+                     inferred.alias("well_inferred"), final.alias("well_final"))
 
 
 def bind_catalog(catalog: DataFrame, excluded=rules.EXCLUDED_FOLDERS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import spread
 from ..sources.catalog import read_catalog, read_well_list
 
 
@@ -12,7 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_catalog(spark, table_path(data_dir, "catalog"))
+    return spread(read_catalog(spark, table_path(data_dir, "catalog")))
 
 
 def well_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +21,8 @@ def well_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "report_files"))
+    return spread(spark.read.parquet(table_path(data_dir, "report_files")))
 
 
 def section_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "section_docs"))
+    return spread(spark.read.parquet(table_path(data_dir, "section_docs")))

@@ -40,6 +40,20 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, key: str = "path") -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has.
+
+    A small input in one large row group reads as one task, and then every
+    per-row rule runs on one core.  Hashing on ``key`` spreads the rows
+    deterministically.  A large input already has more splits than cores and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 def local_path(uri: str) -> str:
     """A ``file:`` URI as a plain path, for writers that use Python file IO."""
     if uri.startswith("file://"):
