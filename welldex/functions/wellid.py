@@ -71,8 +71,14 @@ _VALID = rf"(?U)\A({CANONICAL_ID})\z"
 
 
 def canonical_or_empty(c: str | Column) -> Column:
-    """The canonical form of ``c`` when it is a valid id, else ``""``."""
-    return F.regexp_extract(canonical_form(c), _VALID, 1)
+    """The canonical form of ``c`` when it is a valid id, else ``""``.
+
+    Same result as validating ``canonical_form(c)``: a valid value holds no
+    letters besides its ``F`` and the final letter, so upper-casing the whole
+    extracted id only upper-cases that letter.  Written this way, the rewrite
+    steps appear once in the expression and run once per row.
+    """
+    return F.upper(F.regexp_extract(_canonical_steps(col_of(c)), _VALID, 1))
 
 
 def slashed(c: str | Column) -> Column:

@@ -41,8 +41,9 @@ def infer_from_text(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("text_well", text_well("path"))
 
 
-def _nonempty(c):
-    return F.when(c != "", c)
+def _nonempty(name: str):
+    """The column's value, or null when it is ``""``."""
+    return F.nullif(F.col(name), F.lit(""))
 
 
 def with_binding_evidence(catalog: DataFrame) -> DataFrame:
@@ -62,11 +63,13 @@ def bind_wells(catalog: DataFrame) -> DataFrame:
     """
     # Evidence is computed in one projection and combined in the next; Spark does
     # not merge the two when that would evaluate a costly rule more than once.
+    # Each piece of evidence is named once in each result column, so a filter on
+    # ``well_final`` that the optimizer pushes below the projections still runs
+    # every rule at most once per row.
     ev = with_binding_evidence(catalog)
-    inferred = F.coalesce(_nonempty(F.col("segment_well")), _nonempty(F.col("layout_well")),
-                          _nonempty(F.col("text_well")), F.lit(""))
-    final = (F.when(inferred != "", inferred)
-             .when(F.col("well_existing_canon") != "", F.col("well_existing_canon")).otherwise(""))
+    path_evidence = [_nonempty("segment_well"), _nonempty("layout_well"), _nonempty("text_well")]
+    inferred = F.coalesce(*path_evidence, F.lit(""))
+    final = F.coalesce(*path_evidence, _nonempty("well_existing_canon"), F.lit(""))
     return ev.select(*BOUND_COLUMNS[:6], "well_existing", "well_existing_canon",
                      inferred.alias("well_inferred"), final.alias("well_final"))
 

@@ -187,11 +187,13 @@ def foreign_ref_pairs(items: DataFrame, well_list: DataFrame) -> DataFrame:
 def approx_distinct_names(bound: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per bound well: exact row count and an HyperLogLog++ estimate of its distinct
     non-empty normalized file names.  ``rsd`` is the relative standard deviation."""
-    rows = bound.where(F.col("well_final") != "").withColumn("dedupe_key", dedupe_key_expr())
+    # Unbound rows form the group "" that is dropped after the aggregation, so no
+    # filter on the bound well is pushed into the scan.
+    rows = bound.withColumn("dedupe_key", dedupe_key_expr())
     key = F.when(F.col("dedupe_key") != "", F.col("dedupe_key"))
     return rows.groupBy(F.col("well_final").alias("well")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(key, rsd).cast("double").alias("est_names"))
+        F.approx_count_distinct(key, rsd).cast("double").alias("est_names")).where(F.col("well") != "")
 
 
 def _item_struct() -> Column:

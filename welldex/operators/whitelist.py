@@ -19,7 +19,8 @@ _SIX = ("path", "name", "type", "ext_norm", "top_folder", "tags")
 
 
 def _trusted_flag(folders) -> F.Column:
-    return (strip("well_final") != "") & F.col("top_folder").isin(list(folders))
+    # The cheap folder test comes first, so the well is only looked at in trusted folders.
+    return F.col("top_folder").isin(list(folders)) & (strip("well_final") != "")
 
 
 def trusted_evidence(bound: DataFrame, folders=rules.TRUSTED_FOLDERS) -> DataFrame:
@@ -28,10 +29,16 @@ def trusted_evidence(bound: DataFrame, folders=rules.TRUSTED_FOLDERS) -> DataFra
 
 
 def trusted_counts(bound: DataFrame, folders=rules.TRUSTED_FOLDERS) -> DataFrame:
-    """Trusted rows per stripped well: ``well_id, trusted_rows``."""
-    return (bound.where(_trusted_flag(folders))
+    """Trusted rows per stripped well: ``well_id, trusted_rows``.
+
+    Rows are filtered on the stored folder only and grouped by well; the group of
+    unbound rows (``""``) is dropped after the aggregation.  A filter on the
+    well itself would be pushed into the scan and re-run the binding rules there.
+    """
+    return (bound.where(F.col("top_folder").isin(list(folders)))
             .groupBy(strip("well_final").alias("well_id"))
-            .agg(F.count(F.lit(1)).alias("trusted_rows")))
+            .agg(F.count(F.lit(1)).alias("trusted_rows"))
+            .where(F.col("well_id") != ""))
 
 
 def build_whitelist(bound: DataFrame, min_rows: int = rules.MIN_TRUSTED_ROWS,

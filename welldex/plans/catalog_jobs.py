@@ -14,8 +14,16 @@ from . import tables
 
 
 def bound_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with the excluded folder dropped and every row bound (lazy)."""
-    return binding.bind_catalog(tables.catalog(spark, data_dir))
+    """The catalog with the excluded folder dropped and every row bound.
+
+    The binding runs once and is written to a fresh folder under the checkpoint
+    folder; the jobs that follow read that table.  Left lazy, the binding rules
+    would be copied into every filter the optimizer derives from a later join or
+    filter on the well and pushed into the raw scan, running them again there.
+    """
+    out = run_folder(spark, "bound-catalog")
+    write_catalog(binding.bind_catalog(tables.catalog(spark, data_dir)), out)
+    return read_bound_catalog(spark, out)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +83,12 @@ def bind_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return binding.binding_summary(bound_catalog(spark, data_dir))
+    # One aggregation pass: nothing filters on the well, so no table is written.
+    return binding.binding_summary(binding.bind_catalog(tables.catalog(spark, data_dir)))
 
 
 def bind_rate_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return binding.bind_rate_by_folder(bound_catalog(spark, data_dir))
+    return binding.bind_rate_by_folder(binding.bind_catalog(tables.catalog(spark, data_dir)))
 
 
 def top_wells(spark: SparkSession, data_dir: str) -> DataFrame:

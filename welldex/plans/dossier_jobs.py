@@ -14,9 +14,8 @@ from .catalog_jobs import bound_catalog
 
 
 def _bound_wells(spark, data_dir) -> DataFrame:
-    """Bound rows with a non-empty stripped well, as ``well``."""
-    return (bound_catalog(spark, data_dir).withColumn("well", strip("well_final"))
-            .where(F.col("well") != ""))
+    """Bound rows with their stripped well as ``well`` (``""`` when unbound)."""
+    return bound_catalog(spark, data_dir).withColumn("well", strip("well_final"))
 
 
 def classify_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,9 @@ def score_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _bound_wells(spark, data_dir).transform(dossiers.classify_artifacts) \
         .transform(dossiers.score_paths)
-    return dossiers.dedupe_artifacts(scored)
+    # Unbound rows are dropped after de-duplication, where they are few: a filter
+    # on the well before it would be pushed into the scan and re-run the binding.
+    return dossiers.dedupe_artifacts(scored).where(F.col("well") != "")
 
 
 def dossier_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="welldex-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting is fixed when the session starts; a local session without it
+        # registers a fresh folder with its context instead, once.
+        root = spark.sparkContext.getCheckpointDir()
+        if not root:
+            if not _is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="welldex-checkpoints-"))
+            root = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
