@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import evaluation, quality
 from ..operators.reports import generated_events
-from ..session import run_folder
+from ..session import run_folder, written
 from ..sources.documents import decode_event_documents
 from . import tables
 from .report_jobs import report_events
@@ -34,7 +34,10 @@ def latest_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(spark, data_dir):
-    return generated_events(report_events(spark, data_dir)), latest_truth(spark, data_dir)
+    """Generated events and latest truth, each decoded once and written, since
+    the scores read both sides more than once."""
+    return (written(generated_events(report_events(spark, data_dir)), "generated-events"),
+            written(latest_truth(spark, data_dir), "latest-truth"))
 
 
 def compare_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,8 @@ check_milestones = _checked(quality.check_milestones)
 
 def acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.section_docs(spark, data_dir)
-    return quality.acceptance(docs, quality.all_violations(decoded_documents(spark, data_dir)))
+    decoded = written(decode_event_documents(docs), "decoded-documents")
+    return quality.acceptance(docs, quality.all_violations(decoded))
 
 
 def validate_event_documents_job(spark: SparkSession, docs: DataFrame, out_dir: str,
@@ -95,7 +99,9 @@ def validate_event_documents_job(spark: SparkSession, docs: DataFrame, out_dir:
     The violations are written once and both the acceptance table and the split
     of documents are computed from the written table.
     """
-    decoded = decode_event_documents(docs)
+    # Each check reads the documents; they are decoded once and written.
+    decode_event_documents(docs).write.mode(mode).parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
     quality.all_violations(decoded).write.mode(mode).parquet(f"{out_dir}/violations")
     violations = spark.read.parquet(f"{out_dir}/violations")
     verdict = quality.acceptance(docs, violations)

@@ -38,6 +38,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/welldex-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh run folder and return the table read back.
+
+    Used where a costly input (decoded documents, bound rows) feeds several
+    branches of one job: it is computed once, and the branches scan the table.
+    """
+    spark = df.sparkSession
+    out = run_folder(spark, name)
+    df.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
