@@ -6,12 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..functions.text import WHITESPACE_SQL
 from ..operators import binding, dossiers, whitelist
 from ..session import run_folder
 from ..sources.catalog import read_bound_catalog, whitelist_ids
 from ..sources.sinks import write_catalog, write_whitelist
 from . import tables
 
+# Reference SQL (DuckDB, tables as views named after them) for the catalog readers.
+READ_CATALOG_SQL = """
+SELECT coalesce(path, '') AS path, coalesce(name, '') AS name, coalesce(type, '') AS type,
+       coalesce(ext_norm, '') AS ext_norm, coalesce(top_folder, '') AS top_folder,
+       coalesce(tags, '') AS tags, coalesce(well, '') AS well
+FROM catalog
+"""
+
+READ_WHITELIST_SQL = f"""
+SELECT DISTINCT trim(coalesce(well_id, ''), {WHITESPACE_SQL}) AS well_id
+FROM well_list
+WHERE trim(coalesce(well_id, ''), {WHITESPACE_SQL}) <> ''
+"""
+
+EXCLUDE_FOLDERS_SQL = f"""
+SELECT * FROM ({READ_CATALOG_SQL}) AS c
+WHERE top_folder NOT IN ({", ".join(f"'{f}'" for f in rules.EXCLUDED_FOLDERS)})
+"""
+
 
 def bound_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with the excluded folder dropped and every row bound.

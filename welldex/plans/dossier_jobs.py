@@ -9,7 +9,28 @@ from ..functions.text import strip
 from ..operators import dossiers
 from ..session import run_folder
 from ..sources.sinks import write_manifests
+from ..functions import rules
+from ..functions.text import WHITESPACE_SQL
 from . import tables
+
+# Reference SQL (DuckDB) for score_paths: the normalized name and the summed
+# folder preference of every catalog row.
+_PATH_SCORE_SQL = " + ".join(
+    f"(CASE WHEN contains(lower(replace(path, '\\', '/')), '{fragment}') THEN {score} ELSE 0 END)"
+    for fragment, score in rules.PATH_PREFERENCE)
+SCORE_PATHS_SQL = f"""
+WITH c AS (
+  SELECT coalesce(path, '') AS path, coalesce(name, '') AS name, coalesce(type, '') AS type,
+         coalesce(ext_norm, '') AS ext_norm, coalesce(top_folder, '') AS top_folder,
+         coalesce(tags, '') AS tags
+  FROM catalog
+)
+SELECT path, name, type, ext_norm, top_folder, tags,
+       CASE WHEN name <> '' THEN lower(trim(name, {WHITESPACE_SQL}))
+            ELSE lower(regexp_extract(regexp_replace(path, '/$', ''), '[^/]*$')) END AS dedupe_key,
+       CAST({_PATH_SCORE_SQL} AS INTEGER) AS path_score
+FROM c
+"""
 from .catalog_jobs import bound_catalog
 
 

@@ -10,8 +10,34 @@ from ..session import run_folder
 from ..sources import event_docs
 from ..sources.reports import eligible_reports
 from ..sources.reports import parse_report_nodes as decode
+from ..functions import rules
 from . import tables
 
+# Reference SQL (DuckDB) for assign_event_dates: eligible report files, dated one
+# day before the first _YYYY_MM_DD. in their base name.
+ASSIGN_EVENT_DATES_SQL = f"""
+WITH f AS (
+  SELECT path, string_split(replace(path, '\\', '/'), '/') AS parts, length FROM report_files
+), e AS (
+  SELECT path, parts[-1] AS name FROM f
+  WHERE parts[-2] = '{rules.DDR_XML_FOLDER}' AND ends_with(parts[-1], '.xml') AND length <> 0
+), m AS (
+  SELECT path,
+         regexp_matches(name, '_[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}[.]') AS found,
+         regexp_extract(name, '_([0-9]{{4}})_([0-9]{{2}})_([0-9]{{2}})[.]', 1) || '-'
+           || regexp_extract(name, '_([0-9]{{4}})_([0-9]{{2}})_([0-9]{{2}})[.]', 2) || '-'
+           || regexp_extract(name, '_([0-9]{{4}})_([0-9]{{2}})_([0-9]{{2}})[.]', 3) AS text
+  FROM e
+), d AS (
+  SELECT path, found, text, CAST(try_strptime(text, '%Y-%m-%d') AS DATE) AS day FROM m
+)
+SELECT path,
+       CASE WHEN found AND day IS NOT NULL THEN strftime(day - INTERVAL 1 DAY, '%Y-%m-%d')
+            ELSE 'unknown' END AS date,
+       CASE WHEN found AND day IS NULL THEN 'impossible date in file name: ' || text END AS date_error
+FROM d
+"""
+
 
 def decoded_reports(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     """Eligible report files of the table, decoded into element lists."""
