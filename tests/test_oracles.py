@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Queries against their oracle SQL, run by DuckDB over the same Parquet tables."""
 
 import os
 from collections import Counter
@@ -29,7 +29,7 @@ def _duckdb_rows(data_dir: str, sql: str) -> Counter:
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_oracle_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     got = QUERIES[name](spark, data_dir)
     want = _duckdb_rows(data_dir, ORACLE_SQL[name])
@@ -38,5 +38,5 @@ def test_query_matches_reference_sql(spark, name, folder):
     assert rows == want
 
 
-def test_every_reference_sql_is_tested():
+def test_every_oracle_sql_is_tested():
     assert set(ORACLE_SQL) == set(QUERIES)

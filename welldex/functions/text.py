@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # true, i.e. the Unicode White_Space set plus the ASCII separators \x1c-\x1f.
 WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
 
-# The same set as a DuckDB string expression, for reference SQL that strips text.
+# The same set as a DuckDB string expression, for oracle SQL that strips text.
 WHITESPACE_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
 
 

@@ -13,7 +13,7 @@ from ..sources.catalog import read_bound_catalog, whitelist_ids
 from ..sources.sinks import write_catalog, write_whitelist
 from . import tables
 
-# Reference SQL (DuckDB, tables as views named after them) for the catalog readers.
+# Oracle SQL (DuckDB, tables as views named after them) for the catalog readers.
 READ_CATALOG_SQL = """
 SELECT coalesce(path, '') AS path, coalesce(name, '') AS name, coalesce(type, '') AS type,
        coalesce(ext_norm, '') AS ext_norm, coalesce(top_folder, '') AS top_folder,

@@ -13,7 +13,7 @@ from ..functions import rules
 from ..functions.text import WHITESPACE_SQL
 from . import tables
 
-# Reference SQL (DuckDB) for score_paths: the normalized name and the summed
+# Oracle SQL (DuckDB) for score_paths: the normalized name and the summed
 # folder preference of every catalog row.
 _PATH_SCORE_SQL = " + ".join(
     f"(CASE WHEN contains(lower(replace(path, '\\', '/')), '{fragment}') THEN {score} ELSE 0 END)"

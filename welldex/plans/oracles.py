@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL states directly.
+"""Oracle SQL (DuckDB dialect) for queries whose result SQL states directly.
 
 Each statement reads the tables as views named after them and returns the same
 columns as the query.  The statements live beside their queries; this module

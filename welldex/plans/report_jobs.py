@@ -13,7 +13,7 @@ from ..sources.reports import parse_report_nodes as decode
 from ..functions import rules
 from . import tables
 
-# Reference SQL (DuckDB) for assign_event_dates: eligible report files, dated one
+# Oracle SQL (DuckDB) for assign_event_dates: eligible report files, dated one
 # day before the first _YYYY_MM_DD. in their base name.
 ASSIGN_EVENT_DATES_SQL = f"""
 WITH f AS (
