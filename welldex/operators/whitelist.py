@@ -28,17 +28,20 @@ def trusted_evidence(bound: DataFrame, folders=rules.TRUSTED_FOLDERS) -> DataFra
     return bound.where(_trusted_flag(folders)).select(*_SIX, "well_final")
 
 
-def trusted_counts(bound: DataFrame, folders=rules.TRUSTED_FOLDERS) -> DataFrame:
+def trusted_counts(bound: DataFrame, folders=rules.TRUSTED_FOLDERS,
+                   keep_unbound: bool = False) -> DataFrame:
     """Trusted rows per stripped well: ``well_id, trusted_rows``.
 
-    Rows are filtered on the stored folder only and grouped by well; the group of
-    unbound rows (``""``) is dropped after the aggregation.  A filter on the
-    well itself would be pushed into the scan and re-run the binding rules there.
+    Rows are filtered on the stored folder only and grouped by well.  The group
+    of unbound rows (``""``) is dropped afterwards unless ``keep_unbound``; over
+    a lazily bound input, the optimizer moves that filter below the aggregation
+    and into the binding, so callers binding on the fly keep the group and drop
+    it from the (small) result themselves.
     """
-    return (bound.where(F.col("top_folder").isin(list(folders)))
-            .groupBy(strip("well_final").alias("well_id"))
-            .agg(F.count(F.lit(1)).alias("trusted_rows"))
-            .where(F.col("well_id") != ""))
+    counts = (bound.where(F.col("top_folder").isin(list(folders)))
+              .groupBy(strip("well_final").alias("well_id"))
+              .agg(F.count(F.lit(1)).alias("trusted_rows")))
+    return counts if keep_unbound else counts.where(F.col("well_id") != "")
 
 
 def build_whitelist(bound: DataFrame, min_rows: int = rules.MIN_TRUSTED_ROWS,

@@ -73,10 +73,11 @@ def start_whitelist_stream(rows: DataFrame, out_path: str, checkpoint: str,
     The counts live in the state store (one entry per well); a replayed batch
     rewrites the same table, so a restart never double counts.
     """
-    counts = whitelist.trusted_counts(binding.bind_catalog(rows))
+    # The unbound group stays in the state (one entry) and is dropped on publishing.
+    counts = whitelist.trusted_counts(binding.bind_catalog(rows), keep_unbound=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.where(F.col("trusted_rows") >= min_rows)
+        (batch.where((F.col("well_id") != "") & (F.col("trusted_rows") >= min_rows))
          .write.mode("overwrite").parquet(out_path))
 
     w, _ = _start(counts, checkpoint, available_now)
