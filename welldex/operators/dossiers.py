@@ -173,6 +173,14 @@ def bucket_counts_by_folder(items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.countDistinct("well").alias("wells"))
 
 
+def extension_mix_by_well(items: DataFrame) -> DataFrame:
+    """Kept files per (well, extension), the extension stripped and lower-cased
+    (``""`` when none), to check that each well holds logs, reports and data files."""
+    ext = F.lower(strip("ext_norm")).alias("ext")
+    files = items.where(F.lower(strip("type")) == "file")
+    return files.groupBy("well", ext).agg(F.count(F.lit(1)).alias("n"))
+
+
 def foreign_ref_pairs(items: DataFrame, well_list: DataFrame) -> DataFrame:
     """Per (well, mentioned well): kept items naming it; is the mentioned well listed."""
     mentions = items.select("well", F.explode("foreign_ref_wells").alias("mentioned_well"))

@@ -163,3 +163,21 @@ def verification_recall_by_label(generated: DataFrame, truth: DataFrame) -> Data
 def operation_confusion(generated: DataFrame, truth: DataFrame) -> DataFrame:
     pairs = compare_events(generated, truth)
     return pairs.groupBy("gen_operation", "truth_operation").agg(F.count(F.lit(1)).alias("n"))
+
+
+def truth_coverage_by_wellbore(generated: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per wellbore: dated report days, how many have a truth event, and the share.
+
+    Guides further hand labelling: wellbores with many reported but unlabelled
+    days are where scores say least.
+    """
+    days = generated.where(F.col("date") != "unknown").select("wellbore", "date").distinct()
+    labelled = truth.select(F.col("well").alias("wellbore"), "date").distinct() \
+        .withColumn("has_truth", F.lit(True))
+    j = days.join(labelled, ["wellbore", "date"], "left")
+    out = j.groupBy("wellbore").agg(F.count(F.lit(1)).alias("reported_days"),
+                                    F.count_if(F.col("has_truth").isNotNull()).alias("labelled_days"))
+    return out.select("wellbore", "reported_days", "labelled_days",
+                      (F.col("reported_days") - F.col("labelled_days")).alias("unlabelled_days"),
+                      F.try_divide(F.col("labelled_days").cast("double"), F.col("reported_days"))
+                      .alias("coverage"))

@@ -233,3 +233,34 @@ def report_day_gaps(events: DataFrame) -> DataFrame:
                     F.date_format(F.date_add("d", 1), "yyyy-MM-dd").alias("gap_start"),
                     F.date_format(F.date_sub("n", 1), "yyyy-MM-dd").alias("gap_end"),
                     (F.datediff("n", "d") - 1).cast("int").alias("days"))
+
+
+def rig_days_by_rig(events: DataFrame) -> DataFrame:
+    """Per (rig, wellbore): reports, distinct reported days, first and last day.
+
+    Shows how long each rig worked on each wellbore.  A report whose rig was not
+    found falls in the null-rig group; undated reports count as reports only.
+    """
+    ev = generated_events(events)
+    day = F.when(F.col("date") != "unknown", F.col("date"))
+    return ev.groupBy("rig", "wellbore").agg(
+        F.count(F.lit(1)).alias("reports"), F.countDistinct(day).alias("days"),
+        F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+
+
+LATE_REPORT_DAYS = 365
+
+
+def report_latency(events: DataFrame, late_days: int = LATE_REPORT_DAYS) -> DataFrame:
+    """Per wellbore: how long after the event day its report files were last modified.
+
+    ``events`` must carry the file's ``modified`` time.  Delays are whole days
+    from the event day to the modification day; ``late_reports`` counts delays
+    over ``late_days``, which marks files exported long after the fact.
+    """
+    ev = generated_events(events).where(F.col("date") != "unknown")
+    delay = F.datediff(F.to_date("modified"), F.to_date("date"))
+    return ev.select("wellbore", delay.alias("delay")).groupBy("wellbore").agg(
+        F.count(F.lit(1)).alias("reports"), F.min("delay").alias("min_delay_days"),
+        F.avg("delay").alias("avg_delay_days"), F.max("delay").alias("max_delay_days"),
+        F.count_if(F.col("delay") > late_days).alias("late_reports"))

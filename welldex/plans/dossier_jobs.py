@@ -88,6 +88,10 @@ def foreign_ref_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dossiers.foreign_ref_pairs(dossier_items(spark, data_dir), tables.well_list(spark, data_dir))
 
 
+def extension_mix_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dossiers.extension_mix_by_well(dossier_items(spark, data_dir))
+
+
 def bucket_counts_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return dossiers.bucket_counts_by_folder(dossier_items(spark, data_dir))
 

@@ -144,3 +144,11 @@ def daily_depth_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_day_gaps(report_events(spark, data_dir))
+
+
+def rig_days_by_rig(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rig_days_by_rig(report_events(spark, data_dir))
+
+
+def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_latency(report_events(spark, data_dir, keep=("modified",)))

@@ -66,6 +66,10 @@ def verification_recall_by_label(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.verification_recall_by_label(*_inputs(spark, data_dir))
 
 
+def truth_coverage_by_wellbore(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.truth_coverage_by_wellbore(*_inputs(spark, data_dir))
+
+
 def operation_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.operation_confusion(*_inputs(spark, data_dir))
 
