@@ -9,7 +9,7 @@ from ..functions import rules
 from ..functions.text import WHITESPACE_SQL
 from ..operators import binding, dossiers, whitelist
 from ..session import run_folder
-from ..sources.catalog import read_bound_catalog, whitelist_ids
+from ..sources.catalog import read_bound_catalog, read_written_bound_catalog, whitelist_ids
 from ..sources.sinks import write_catalog, write_whitelist
 from . import tables
 
@@ -43,7 +43,7 @@ def bound_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "bound-catalog")
     write_catalog(binding.bind_catalog(tables.catalog(spark, data_dir)), out)
-    return read_bound_catalog(spark, out)
+    return read_written_bound_catalog(spark, out)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def bind_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the binding job into a fresh folder and return the written bound catalog."""
     out = run_folder(spark, "bound-catalog")
     bind_catalog_job(spark, tables.table_path(data_dir, "catalog"), out)
-    return read_bound_catalog(spark, out)
+    return read_written_bound_catalog(spark, out)
 
 
 def binding_summary(spark: SparkSession, data_dir: str) -> DataFrame:

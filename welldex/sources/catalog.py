@@ -54,6 +54,17 @@ def read_bound_catalog(spark: SparkSession, path: str, fmt: str | None = None) -
     return clean_catalog(_read_table(spark, path, fmt), BOUND_COLUMNS)
 
 
+def read_written_bound_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read a bound catalog that this package wrote as Parquet.
+
+    Its columns hold no nulls by construction, so they are read as stored: a
+    filter on them (a folder list, a join with the well list) then reaches the
+    Parquet reader and skips row groups by their statistics, which a filter
+    over ``coalesce`` cannot.
+    """
+    return spark.read.parquet(path).select(*BOUND_COLUMNS)
+
+
 def read_well_list(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read a curated well list as it is stored (``well_id`` and any other columns)."""
     df = _read_table(spark, path, fmt)
