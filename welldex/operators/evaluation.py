@@ -131,14 +131,33 @@ def _rates(df: DataFrame, *keys) -> DataFrame:
 
 
 def score_events(generated: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row: input sizes, matched count, correct counts, recall; rates null on zero."""
+    """One row: input sizes, matched count, correct counts, recall; rates null on zero.
+
+    The generated events, the truth events and the matched pairs are tagged and
+    stacked, and one global aggregation counts all three, so no join is needed to
+    put the sizes next to the scores.
+    """
     verif = compare_verifications(compare_events(generated, truth))
-    scores = _rates(verif.agg(*_score_columns()))
-    # Three global aggregates, one row each, joined on a constant key.
-    one = F.lit(0).alias("_one")
-    gen = generated.agg(F.count(F.lit(1)).alias("generated")).select(one, "generated")
-    tru = truth.agg(F.count(F.lit(1)).alias("truth")).select(one, "truth")
-    return gen.join(tru, "_one").join(scores.select(one, "*"), "_one").drop("_one")
+    null_bool, null_int = F.lit(None).cast("boolean"), F.lit(None).cast("int")
+
+    def tagged(df: DataFrame, src: str) -> DataFrame:
+        return df.select(F.lit(src).alias("src"), null_bool.alias("op_equal"),
+                         null_bool.alias("depth_equal"), null_int.alias("verif_match"),
+                         null_int.alias("verif_total"))
+
+    pairs = verif.select(F.lit("pair").alias("src"), "op_equal", "depth_equal",
+                         "verif_match", "verif_total")
+    stacked = tagged(generated, "generated").unionByName(tagged(truth, "truth")).unionByName(pairs)
+    is_pair = F.col("src") == "pair"
+    counts = stacked.agg(
+        F.count_if(F.col("src") == "generated").alias("generated"),
+        F.count_if(F.col("src") == "truth").alias("truth"),
+        F.count_if(is_pair).alias("compared"),
+        F.count_if(is_pair & F.col("op_equal")).alias("op_correct"),
+        F.count_if(is_pair & F.col("depth_equal")).alias("depth_correct"),
+        F.coalesce(F.sum("verif_match"), F.lit(0)).cast("bigint").alias("verif_match"),
+        F.coalesce(F.sum("verif_total"), F.lit(0)).cast("bigint").alias("verif_total"))
+    return _rates(counts, "generated", "truth")
 
 
 def score_events_by_well(generated: DataFrame, truth: DataFrame) -> DataFrame:
