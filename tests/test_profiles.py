@@ -82,3 +82,60 @@ def test_truth_coverage_by_wellbore(spark, folder):
         r = got[w]
         assert (r["reported_days"], r["labelled_days"], r["unlabelled_days"]) == (len(ds), n_lab, len(ds) - n_lab)
         assert r["coverage"] == pytest.approx(n_lab / len(ds))
+
+
+def _python_section_summary(content: str):
+    """The summary of one YAML document, decoded here with PyYAML on its own."""
+    import yaml
+    try:
+        doc = yaml.safe_load(content)
+    except yaml.YAMLError:
+        return None
+    if not isinstance(doc, dict) or not isinstance(doc.get("events"), list) or not doc["events"]:
+        return None
+    section = doc.get("section") if isinstance(doc.get("section"), dict) else {}
+    well = doc.get("well") if isinstance(doc.get("well"), dict) else {}
+    days, ends = set(), []
+    for ev in doc["events"]:
+        if not isinstance(ev, dict):
+            continue
+        d = ev.get("date")
+        text = d.isoformat() if isinstance(d, dt.date) else d
+        if isinstance(text, str):
+            try:
+                dt.date.fromisoformat(text)
+                if len(text) == 10:
+                    days.add(text)
+            except ValueError:
+                pass
+        e = ev.get("depth_end_md")
+        if isinstance(e, (int, float)) and not isinstance(e, bool) and e != -999.99:
+            ends.append(float(e))
+    planned = section.get("planned_td_md")
+    planned = float(planned) if isinstance(planned, (int, float)) and not isinstance(planned, bool) else None
+    name = well.get("name")
+    return {"well": name.strip() if isinstance(name, str) else None,
+            "section": section.get("name") if isinstance(section.get("name"), str) else None,
+            "planned_td_md": planned, "events": len(doc["events"]), "labelled_days": len(days),
+            "first_date": min(days) if days else None, "last_date": max(days) if days else None,
+            "deepest_end_md": max(ends) if ends else None}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_section_depth_summary(spark, folder):
+    d = os.path.join(data_root(), folder)
+    got = {r["path"]: r for r in _rows(truth_jobs.section_depth_summary(spark, d))}
+    docs = _rows(spark.read.parquet(os.path.join(d, "section_docs.parquet")))
+    want = {}
+    for doc in docs:
+        s = _python_section_summary(doc["content"])
+        if s is not None:
+            want[doc["path"]] = s
+    assert set(got) == set(want)
+    for path, w in want.items():
+        r = got[path]
+        for k, v in w.items():
+            assert r[k] == (pytest.approx(v) if isinstance(v, float) else v), (path, k)
+        reaches = None if w["planned_td_md"] is None or w["deepest_end_md"] is None \
+            else w["deepest_end_md"] >= w["planned_td_md"]
+        assert r["reaches_td"] == reaches

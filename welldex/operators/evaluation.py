@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import rules
 from ..functions.text import strip
 
 NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -200,3 +201,32 @@ def truth_coverage_by_wellbore(generated: DataFrame, truth: DataFrame) -> DataFr
                       (F.col("reported_days") - F.col("labelled_days")).alias("unlabelled_days"),
                       F.try_divide(F.col("labelled_days").cast("double"), F.col("reported_days"))
                       .alias("coverage"))
+
+
+_ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
+
+
+def section_depth_summary(decoded: DataFrame,
+                          sentinel: float = rules.MISSING_DEPTH_SENTINEL) -> DataFrame:
+    """Per readable truth document: its well and section, how many events and
+    distinct real days it labels, the first and last such day, the deepest stated
+    end depth (the missing-depth sentinel ignored) and whether that reaches the
+    section's planned TD.  Profiles what the hand-labelled truth covers."""
+    ev = document_events(decoded)
+    v = F.col("ev")
+    date = variant_text(v, "$.date")
+    day = F.when(date.rlike(_ISO_DAY) & F.try_to_date(date, "yyyy-MM-dd").isNotNull(), date)
+    end = variant_number(v, "$.depth_end_md")
+    doc = F.parse_json("doc")
+    rows = ev.select(
+        "path", strip(F.get_json_object("doc", "$.well.name")).alias("well"),
+        variant_text(doc, "$.section.name").alias("section"),
+        variant_number(doc, "$.section.planned_td_md").alias("planned_td_md"),
+        day.alias("day"), F.when(end != sentinel, end).alias("end"))
+    per_doc = rows.groupBy("path").agg(
+        F.first("well").alias("well"), F.first("section").alias("section"),
+        F.first("planned_td_md").alias("planned_td_md"),
+        F.count(F.lit(1)).alias("events"), F.countDistinct("day").alias("labelled_days"),
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"),
+        F.max("end").alias("deepest_end_md"))
+    return per_doc.withColumn("reaches_td", F.col("deepest_end_md") >= F.col("planned_td_md"))

@@ -70,6 +70,10 @@ def truth_coverage_by_wellbore(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.truth_coverage_by_wellbore(*_inputs(spark, data_dir))
 
 
+def section_depth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.section_depth_summary(decoded_documents(spark, data_dir))
+
+
 def operation_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.operation_confusion(*_inputs(spark, data_dir))
 
