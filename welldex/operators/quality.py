@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from .evaluation import NUMERIC_TYPES, document_events, variant_number, variant_text, variant_type
+from .ranking import previous_within_groups
 
 VIOLATION_COLUMNS = ("path", "event_pos", "rule", "severity", "detail")
 
@@ -175,8 +176,8 @@ def check_depth_progression(decoded: DataFrame) -> DataFrame:
     """Warn when a drilling event ends shallower than the well's previous drilling
     event, or any non-trip event ends above its start.
 
-    The per-well window runs over truth events, one or a few per report day, so a
-    well's partition is bounded by its number of days.
+    The previous event of a well is found over range partitions, so a well with
+    most of the events is spread over many tasks.
     """
     ev = _events(decoded).select(
         "path", "pos", F.regexp_replace(F.get_json_object("doc", "$.well.name"),
@@ -186,8 +187,7 @@ def check_depth_progression(decoded: DataFrame) -> DataFrame:
         variant_number(F.col("ev"), "$.depth_start_md").alias("start"),
         variant_number(F.col("ev"), "$.depth_end_md").alias("end"))
     drilling = ev.where(F.col("operation").isin(*rules.PROGRESSION_OPERATIONS) & F.col("end").isNotNull())
-    w = Window.partitionBy("well").orderBy("date", "path", "pos")
-    regress = drilling.withColumn("prev_end", F.lag("end").over(w))
+    regress = previous_within_groups(drilling, ["well"], ["date", "path", "pos"], "end", "prev_end")
     regress_v = _violations(regress, [
         ("depth_regress", "warning", F.col("end") < F.col("prev_end"),
          F.concat(F.lit("end depth "), F.col("end").cast("string"), F.lit(" below previous "),

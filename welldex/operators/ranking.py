@@ -35,6 +35,38 @@ def number_within_groups(df: DataFrame, group_cols, order_cols, out_col: str = "
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = tagged.join(stats.drop("_n"), ["_pid", *group_cols])
+    # A null group is a group too, so its keys are matched null-safely.
+    cond = [tagged["_pid"] == stats["_pid"]] + [tagged[g].eqNullSafe(stats[g]) for g in group_cols]
+    out = tagged.join(stats, cond).select(tagged["*"], stats["_first"], stats["_offset"])
     pos = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
     return out.withColumn(out_col, pos).drop("_pid", "_mid", "_first", "_offset")
+
+
+def previous_within_groups(df: DataFrame, group_cols, order_cols, value_col: str,
+                           out_col: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the row before each row in its group.
+
+    Rows are range-partitioned on (group, order) keys, so a large group spans
+    many partitions.  The previous value is taken inside each partition's slice
+    of a group; the first row of a slice takes the last value of the group's
+    slice in the nearest earlier partition, from a table with one row per
+    (partition, group).  ``order_cols`` must order a group's rows totally.
+    """
+    group_cols = list(group_cols)
+    order_cols = list(order_cols)
+    keys = group_cols + order_cols
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # The partition ids are used twice below, so fix them once.
+    tagged = reliable_checkpoint(tagged)
+    in_slice = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
+    local = (tagged.withColumn("_prev", F.lag(value_col).over(in_slice))
+             .withColumn("_is_first", F.row_number().over(in_slice) == 1))
+    last = tagged.groupBy("_pid", *group_cols).agg(
+        F.max_by(value_col, F.struct(*order_cols)).alias("_last"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid")
+    carry = last.select("_pid", *group_cols, F.lag("_last").over(before).alias("_carry"))
+    cond = [local["_pid"] == carry["_pid"]] + [local[g].eqNullSafe(carry[g]) for g in group_cols]
+    joined = local.join(carry, cond, "left").select(local["*"], carry["_carry"])
+    prev = F.when(F.col("_is_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn(out_col, prev).drop("_pid", "_prev", "_is_first", "_carry")
