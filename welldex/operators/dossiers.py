@@ -21,19 +21,31 @@ _SIX = ("path", "name", "type", "ext_norm", "top_folder", "tags")
 ITEM_FIELDS = ("path", "name", "type", "ext_norm", "top_folder", "tags", "foreign_ref_wells")
 
 
-def bucket_expr(path="path", name="name", tags="tags", top_folder="top_folder",
-                ext_norm="ext_norm") -> Column:
-    """The lifecycle bucket of a catalog row; the first matching rule wins.
+_BUCKET_INPUTS = ("_b_top", "_b_tag_l", "_b_tag_u", "_b_name", "_b_ext", "_b_blob")
 
-    Fields are stripped; ``blob`` is path, name, tags and top folder, lower-cased and
-    joined by spaces; every keyword test is a plain substring test.
+
+def _with_bucket_inputs(df: DataFrame, path="path", name="name", tags="tags",
+                        top_folder="top_folder", ext_norm="ext_norm") -> DataFrame:
+    """Add the stripped and lower-cased fields the bucket rules test, once per row.
+
+    ``_b_blob`` is path, name, tags and top folder, stripped, lower-cased and joined
+    by spaces.  Computed in their own projection, these are read by every rule
+    instead of being rebuilt inside each branch of the rule chain.
     """
-    top = strip(top_folder)
     tag = strip(tags)
-    tag_l = F.lower(tag)
-    nm = strip(name)
-    ext = F.lower(strip(ext_norm))
-    blob = F.concat_ws(" ", F.lower(strip(path)), F.lower(nm), tag_l, F.lower(top))
+    return df.select(
+        "*", strip(top_folder).alias("_b_top"), F.lower(tag).alias("_b_tag_l"),
+        F.upper(tag).alias("_b_tag_u"), strip(name).alias("_b_name"),
+        F.lower(strip(ext_norm)).alias("_b_ext"),
+        F.concat_ws(" ", F.lower(strip(path)), F.lower(strip(name)), F.lower(tag),
+                    F.lower(strip(top_folder))).alias("_b_blob"))
+
+
+def _bucket_rules() -> Column:
+    """The lifecycle bucket over the columns of ``_with_bucket_inputs``; the first
+    matching rule wins and every keyword test is a plain substring test."""
+    top, tag_l, tag_u = F.col("_b_top"), F.col("_b_tag_l"), F.col("_b_tag_u")
+    nm, ext, blob = F.col("_b_name"), F.col("_b_ext"), F.col("_b_blob")
     tech = (top == rules.TECHNICAL_FOLDER) | tag_l.contains("well_tech")
     chain = (
         F.when(tag_l.contains("ddr_xml") | blob.contains("daily drilling report - xml"), "DDR_XML")
@@ -41,7 +53,7 @@ def bucket_expr(path="path", name="name", tags="tags", top_folder="top_folder",
         .when(contains_any(blob, rules.CONSTRUCTION_KEYWORDS), "Well_Construction_Reports")
         .when(contains_any(blob, rules.DDR_PDF_KEYWORDS), "DDR_PDF")
         .when(top.isin(rules.LOGS_PER_WELL_FOLDER, rules.LOGS_FOLDER), "Logs")
-        .when(ext.isin(*rules.LOG_EXTENSIONS) | F.upper(tag).isin(*rules.LOG_TAGS), "Logs")
+        .when(ext.isin(*rules.LOG_EXTENSIONS) | tag_u.isin(*rules.LOG_TAGS), "Logs")
         .when(tech & ((ext == "wcd") | blob.contains("wellcat")), "WellCat")
     )
     for bucket, keywords in rules.TECHNICAL_RULES:
@@ -51,7 +63,8 @@ def bucket_expr(path="path", name="name", tags="tags", top_folder="top_folder",
 
 def classify_artifacts(bound: DataFrame) -> DataFrame:
     """Add ``bucket`` to every row (directories included)."""
-    return bound.withColumn("bucket", bucket_expr())
+    return (_with_bucket_inputs(bound).withColumn("bucket", _bucket_rules())
+            .drop(*_BUCKET_INPUTS))
 
 
 def dedupe_key_expr(name="name", path="path") -> Column:
