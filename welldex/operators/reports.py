@@ -106,8 +106,10 @@ def extract_depths(fields: DataFrame) -> DataFrame:
 
 
 def operation_expr(summary: str = "summary", rules_=rules.OPERATION_RULES,
-                   default: str = rules.DEFAULT_OPERATION) -> Column:
-    s = F.lower(F.col(summary))
+                   default: str = rules.DEFAULT_OPERATION, lowered: bool = False) -> Column:
+    """The first operation whose keywords the summary holds.  With ``lowered`` the
+    column is already lower-cased, computed once for all three rule sets."""
+    s = F.col(summary) if lowered else F.lower(F.col(summary))
     chain = None
     for label, any_of, also in rules_:
         cond = contains_any(s, any_of)
@@ -117,16 +119,17 @@ def operation_expr(summary: str = "summary", rules_=rules.OPERATION_RULES,
     return chain.otherwise(default)
 
 
-def verification_expr(summary: str = "summary", rules_=rules.VERIFICATION_RULES) -> Column:
+def verification_expr(summary: str = "summary", rules_=rules.VERIFICATION_RULES,
+                      lowered: bool = False) -> Column:
     """Every matching label in rule order, each once; null when none matches."""
-    s = F.lower(F.col(summary))
+    s = F.col(summary) if lowered else F.lower(F.col(summary))
     labels = F.array_compact(F.array(*[F.when(contains_any(s, kws), label) for label, kws in rules_]))
     return F.when(F.size(labels) > 0, labels)
 
 
 def issue_expr(summary: str = "summary", rules_=rules.ISSUE_RULES,
-               default: str = rules.DEFAULT_ISSUE) -> Column:
-    s = F.lower(F.col(summary))
+               default: str = rules.DEFAULT_ISSUE, lowered: bool = False) -> Column:
+    s = F.col(summary) if lowered else F.lower(F.col(summary))
     chain = None
     for label, kws in rules_:
         cond = contains_any(s, kws)
@@ -143,7 +146,8 @@ EVENT_COLUMNS = (
 def extract_report_events(decoded: DataFrame, keep=()) -> DataFrame:
     """One labelled event per decoded report; unreadable files keep only path, file
     and error."""
-    fields = report_fields(decoded)
+    # The lower-cased summary gets its own projection, read by every keyword rule.
+    fields = report_fields(decoded).withColumn("_summary_l", F.lower(F.col("summary")))
     date, _ = name_date_exprs()
     start, end = depth_exprs()
     ok = F.col("error").isNull()
@@ -152,12 +156,12 @@ def extract_report_events(decoded: DataFrame, keep=()) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in
           ("wellbore", "operator", "rig", "spud_date", "hole_size_in", "md")],
         F.when(ok, date).alias("date"),
-        F.when(ok, operation_expr()).alias("operation"),
+        F.when(ok, operation_expr("_summary_l", lowered=True)).alias("operation"),
         F.when(ok, start).alias("depth_start_md"),
         F.when(ok, end).alias("depth_end_md"),
         F.when(ok, F.col("summary")).alias("summary"),
-        F.when(ok, issue_expr()).alias("issue"),
-        F.when(ok, verification_expr()).alias("verification"),
+        F.when(ok, issue_expr("_summary_l", lowered=True)).alias("issue"),
+        F.when(ok, verification_expr("_summary_l", lowered=True)).alias("verification"),
         "error", *keep,
     )
     return out
