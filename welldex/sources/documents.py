@@ -32,13 +32,27 @@ def _plain(value):
     return value
 
 
+# libyaml's parser when PyYAML was built with it; it builds the same values with the
+# same safe constructors, several times faster than the pure-Python parser.
+_FAST_LOADER = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+
+
+def _load(text: str):
+    """Parse one YAML text.  A text the fast parser rejects is parsed again by the
+    pure-Python parser, so a reported error reads the same either way."""
+    try:
+        return yaml.load(text, Loader=_FAST_LOADER)
+    except yaml.YAMLError:
+        return yaml.safe_load(text)
+
+
 def _decode(batches):
     for batch in batches:
         texts = batch.column("content").to_pylist()
         docs, errors = [], []
         for text in texts:
             try:
-                value = yaml.safe_load(text if text is not None else "")
+                value = _load(text if text is not None else "")
                 if not isinstance(value, dict):
                     raise ValueError(f"document is a {type(value).__name__}, not a mapping")
                 docs.append(json.dumps(_plain(value), ensure_ascii=False))

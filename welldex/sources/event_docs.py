@@ -21,6 +21,9 @@ from ..functions import rules
 from ..session import local_path
 from ..shipping import ship_by_value
 
+# libyaml's emitter when PyYAML was built with it (same text, several times faster).
+_DUMPER = getattr(yaml, "CSafeDumper", yaml.SafeDumper)
+
 _DOC_INPUT = ("path", "file", "wellbore", "operator", "rig", "spud_date", "hole_size_in", "date",
               "operation", "depth_start_md", "depth_end_md", "summary", "issue", "verification")
 
@@ -60,7 +63,7 @@ def _render(batches):
     for batch in batches:
         rows = batch.to_pylist()
         names = [document_name(r["file"]) for r in rows]
-        texts = [yaml.safe_dump(event_document(r), sort_keys=False, allow_unicode=True)
+        texts = [yaml.dump(event_document(r), Dumper=_DUMPER, sort_keys=False, allow_unicode=True)
                  for r in rows]
         yield pa.RecordBatch.from_pydict({
             "path": pa.array([r["path"] for r in rows], pa.string()),
