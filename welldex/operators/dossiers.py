@@ -119,10 +119,13 @@ def flag_foreign_refs(df: DataFrame, well_col: str = "well_final") -> DataFrame:
 
     Only rows whose lower-cased type is exactly ``file`` are scanned; others get [].
     """
-    found = mentioned_wells(F.concat(F.col("name"), F.lit(" "), F.col("path")))
+    # The searched text gets its own projection; both token scans read it.
+    with_text = df.withColumn("_ref_text", F.concat(F.col("name"), F.lit(" "), F.col("path")))
+    found = mentioned_wells(F.col("_ref_text"))
     refs = F.when(F.lower("type") == "file", F.array_remove(found, strip(well_col)))
-    return df.withColumn("foreign_ref_wells",
-                         F.coalesce(refs, F.array().cast("array<string>")))
+    return (with_text.withColumn("foreign_ref_wells",
+                                 F.coalesce(refs, F.array().cast("array<string>")))
+            .drop("_ref_text"))
 
 
 def listed_classified(bound: DataFrame, well_list: DataFrame) -> DataFrame:

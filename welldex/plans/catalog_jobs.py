@@ -112,7 +112,8 @@ def bind_rate_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_wells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return binding.top_wells(bound_catalog(spark, data_dir), k=30)
+    # Counting and ranking put no filter on the well, so the binding stays lazy.
+    return binding.top_wells(binding.bind_catalog(tables.catalog(spark, data_dir)), k=30)
 
 
 def binding_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
