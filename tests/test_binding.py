@@ -6,6 +6,7 @@ from welldex.operators import binding
 from welldex.sources.catalog import BOUND_COLUMNS, MissingColumnError, clean_catalog
 from welldex.plans import catalog_jobs
 
+# The declared well spellings and paths below are made up for the tests.
 DECLARED = [
     ("15_9-F-12", "15/9-F-12"), ("15 9 F 12", "15/9-F-12"), ("15_9_F_12", "15/9-F-12"),
     ("15/9F12", "15/9-F-12"), ("15\\9-F-12", "15/9-F-12"), ("15/9--F--12", "15/9-F-12"),

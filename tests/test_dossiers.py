@@ -12,6 +12,7 @@ from welldex.sources.sinks import write_manifests
 
 SIX = ("path", "name", "type", "ext_norm", "top_folder", "tags")
 
+# The archive paths and well ids below are made up for the tests.
 BUCKETS = [
     ("/v/Well_logs_pr_WELL/x/14.DIV.REPORTS/COMPLETION_REPORT_1.PDF", "COMPLETION_REPORT_1.PDF", "pdf", "Well_logs_pr_WELL", "", "Well_Construction_Reports"),
     ("/v/Well_technical_data/Daily Drilling Report - HTML Version/15_9_F_12_2007_06_14.html", "15_9_F_12_2007_06_14.html", "html", "Well_technical_data", "", "DDR_HTML"),
