@@ -139,3 +139,18 @@ def test_section_depth_summary(spark, folder):
         reaches = None if w["planned_td_md"] is None or w["deepest_end_md"] is None \
             else w["deepest_end_md"] >= w["planned_td_md"]
         assert r["reaches_td"] == reaches
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bucket_mix_by_year(spark, folder):
+    import re
+    d = os.path.join(data_root(), folder)
+    items = dossier_jobs.dossier_items(spark, d)
+    got = {(r["well"], r["bucket"], r["year"]): r["n"] for r in _rows(dossiers.bucket_mix_by_year(items))}
+    year_re = re.compile(r"(?<![0-9])(19[5-9][0-9]|20[0-4][0-9])(?![0-9])")
+    want = Counter()
+    for i in _rows(items):
+        m = year_re.search(i["path"].replace("\\", "/"))
+        want[(i["well"], i["bucket"], int(m.group(1)) if m else None)] += 1
+    assert got == dict(want)
+    assert any(k[2] is not None for k in got)

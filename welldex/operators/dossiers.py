@@ -197,6 +197,18 @@ def extension_mix_by_well(items: DataFrame) -> DataFrame:
     return files.groupBy("well", ext).agg(F.count(F.lit(1)).alias("n"))
 
 
+# A year named in a path: 1950 to 2049, not part of a longer number.
+PATH_YEAR = r"(?<![0-9])(19[5-9][0-9]|20[0-4][0-9])(?![0-9])"
+
+
+def bucket_mix_by_year(items: DataFrame) -> DataFrame:
+    """Kept items per (well, bucket, year), the year being the first one the path
+    names (null when none), to see how a well's documentation accumulated."""
+    found = F.regexp_extract(F.translate(F.col("path"), "\\", "/"), PATH_YEAR, 1)
+    year = F.when(found != "", found.cast("int")).alias("year")
+    return items.groupBy("well", "bucket", year).agg(F.count(F.lit(1)).alias("n"))
+
+
 def foreign_ref_pairs(items: DataFrame, well_list: DataFrame) -> DataFrame:
     """Per (well, mentioned well): kept items naming it; is the mentioned well listed."""
     mentions = items.select("well", F.explode("foreign_ref_wells").alias("mentioned_well"))

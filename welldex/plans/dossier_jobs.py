@@ -92,6 +92,10 @@ def extension_mix_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
     return dossiers.extension_mix_by_well(dossier_items(spark, data_dir))
 
 
+def bucket_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dossiers.bucket_mix_by_year(dossier_items(spark, data_dir))
+
+
 def bucket_counts_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return dossiers.bucket_counts_by_folder(dossier_items(spark, data_dir))
 
