@@ -154,3 +154,25 @@ def test_bucket_mix_by_year(spark, folder):
         want[(i["well"], i["bucket"], int(m.group(1)) if m else None)] += 1
     assert got == dict(want)
     assert any(k[2] is not None for k in got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rig_move_timeline(spark, folder):
+    d = os.path.join(data_root(), folder)
+    events = report_jobs.report_events(spark, d)
+    got = sorted((r["rig"], r["move"], r["wellbore"], r["first_date"], r["last_date"], r["days"],
+                  r["previous_wellbore"]) for r in _rows(reports.rig_move_timeline(events)))
+    stays = defaultdict(set)
+    for e in _rows(events):
+        if e["error"] is None and e["rig"] != "unknown" and e["date"] != "unknown":
+            stays[(e["rig"], e["wellbore"])].add(e["date"])
+    per_rig = defaultdict(list)
+    for (rig, wb), days in stays.items():
+        per_rig[rig].append((min(days), wb, max(days), len(days)))
+    want = []
+    for rig, rows in per_rig.items():
+        rows.sort(key=lambda r: (r[0], r[1]))
+        for i, (first, wb, last, n) in enumerate(rows):
+            want.append((rig, i + 1, wb, first, last, n, rows[i - 1][1] if i else None))
+    assert got == sorted(want)
+    assert want

@@ -268,3 +268,23 @@ def report_latency(events: DataFrame, late_days: int = LATE_REPORT_DAYS) -> Data
         F.count(F.lit(1)).alias("reports"), F.min("delay").alias("min_delay_days"),
         F.avg("delay").alias("avg_delay_days"), F.max("delay").alias("max_delay_days"),
         F.count_if(F.col("delay") > late_days).alias("late_reports"))
+
+
+UNKNOWN_RIG = "unknown"
+
+
+def rig_move_timeline(events: DataFrame) -> DataFrame:
+    """Per rig, the wellbores it reported on in order of their first reported day:
+    first and last day, days reported, the move number and the wellbore before.
+
+    Reports without a found rig or a date are left out.  The window runs over one
+    row per (rig, wellbore), so a rig's partition is bounded by its wellbores.
+    """
+    ev = generated_events(events).where((F.col("rig") != UNKNOWN_RIG) & (F.col("date") != "unknown"))
+    stays = ev.groupBy("rig", "wellbore").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.countDistinct("date").alias("days"))
+    order = Window.partitionBy("rig").orderBy("first_date", "wellbore")
+    return stays.select("rig", F.row_number().over(order).cast("int").alias("move"), "wellbore",
+                        "first_date", "last_date", "days",
+                        F.lag("wellbore").over(order).alias("previous_wellbore"))

@@ -152,3 +152,7 @@ def rig_days_by_rig(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_latency(report_events(spark, data_dir, keep=("modified",)))
+
+
+def rig_move_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rig_move_timeline(report_events(spark, data_dir))
