@@ -176,3 +176,23 @@ def test_rig_move_timeline(spark, folder):
             want.append((rig, i + 1, wb, first, last, n, rows[i - 1][1] if i else None))
     assert got == sorted(want)
     assert want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_folder_depth_profile(spark, folder):
+    from welldex.plans import catalog_jobs
+    d = os.path.join(data_root(), folder)
+    got = {r["top_folder"]: r for r in _rows(catalog_jobs.catalog_folder_depth_profile(spark, d))}
+    per = defaultdict(list)
+    for r in _rows(catalog_jobs.exclude_folders(spark, d)):
+        p = r["path"].replace("\\", "/")
+        if p.endswith("/"):
+            p = p[:-1]
+        per[r["top_folder"]].append((p.count("/"), len(r["name"])))
+    assert set(got) == set(per)
+    for top, vals in per.items():
+        r, depths, names = got[top], [v[0] for v in vals], [v[1] for v in vals]
+        assert (r["rows"], r["min_depth"], r["max_depth"], r["max_name_len"]) == (
+            len(vals), min(depths), max(depths), max(names))
+        assert r["avg_depth"] == pytest.approx(sum(depths) / len(depths))
+        assert r["avg_name_len"] == pytest.approx(sum(names) / len(names))

@@ -131,3 +131,16 @@ def top_wells(bound: DataFrame, k: int = 30) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "well", "n")
 
 
+
+
+def catalog_folder_depth_profile(catalog: DataFrame) -> DataFrame:
+    """Per stored top folder: rows, the smallest, mean and largest path depth (folder
+    separators after backslashes become slashes, a trailing one not counted) and
+    the mean and longest name, to spot crawl anomalies such as runaway nesting."""
+    p = F.regexp_replace(F.translate(F.col("path"), "\\", "/"), "/$", "")
+    depth = (F.length(p) - F.length(F.replace(p, F.lit("/"), F.lit("")))).alias("depth")
+    name_len = F.length("name").alias("name_len")
+    return catalog.select("top_folder", depth, name_len).groupBy("top_folder").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("depth").alias("min_depth"),
+        F.avg("depth").alias("avg_depth"), F.max("depth").alias("max_depth"),
+        F.avg("name_len").alias("avg_name_len"), F.max("name_len").alias("max_name_len"))

@@ -149,3 +149,7 @@ def well_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_artifacts_per_well(spark: SparkSession, data_dir: str) -> DataFrame:
     return dossiers.approx_distinct_names(bound_catalog(spark, data_dir))
+
+
+def catalog_folder_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return binding.catalog_folder_depth_profile(binding.exclude_folders(tables.catalog(spark, data_dir)))
