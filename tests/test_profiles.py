@@ -196,3 +196,44 @@ def test_catalog_folder_depth_profile(spark, folder):
             len(vals), min(depths), max(depths), max(names))
         assert r["avg_depth"] == pytest.approx(sum(depths) / len(depths))
         assert r["avg_name_len"] == pytest.approx(sum(names) / len(names))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_report_field_completeness(spark, folder):
+    import xml.etree.ElementTree as ET
+    d = os.path.join(data_root(), folder)
+    got = {r["wellbore"]: r for r in _rows(report_jobs.report_field_completeness(spark, d))}
+    events = {e["path"]: e for e in _rows(report_jobs.report_events(spark, d)) if e["error"] is None}
+    files = _rows(spark.read.parquet(os.path.join(d, "report_files.parquet")).select("path", "content"))
+    per = defaultdict(list)
+    for f in files:
+        e = events.get(f["path"])
+        if e is None:
+            continue
+        texts = {}
+        for el in ET.fromstring(bytes(f["content"])).iter():
+            tag = el.tag.lower() if isinstance(el.tag, str) else ""
+            text = (el.text or "").strip()
+            if text:
+                texts.setdefault(tag, text)
+
+        def first(suffix):
+            return next((t for tag, t in texts.items() if tag.endswith(suffix.lower())), None)
+
+        def number(t):
+            try:
+                return float(t.strip())
+            except (AttributeError, ValueError):
+                return None
+
+        per[e["wellbore"]].append({
+            "operator": first("nameOperator") is not None or first("operator") is not None,
+            "rig": e["rig"] != "unknown", "spud_date": first("dTimSpud") is not None,
+            "hole_size": number(first("diaHole")) is not None, "md": e["md"] is not None,
+            "summary": e["summary"] != ""})
+    assert set(got) == set(per)
+    for wb, flags in per.items():
+        r = got[wb]
+        assert r["reports"] == len(flags)
+        for k in flags[0]:
+            assert r[f"{k}_found"] == pytest.approx(sum(f[k] for f in flags) / len(flags)), (wb, k)

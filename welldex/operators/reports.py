@@ -288,3 +288,21 @@ def rig_move_timeline(events: DataFrame) -> DataFrame:
     return stays.select("rig", F.row_number().over(order).cast("int").alias("move"), "wellbore",
                         "first_date", "last_date", "days",
                         F.lag("wellbore").over(order).alias("previous_wellbore"))
+
+
+def report_field_completeness(decoded: DataFrame) -> DataFrame:
+    """Per wellbore: readable reports and the share in which each header field was
+    found in the XML (before any default is filled in), to rate report quality."""
+    ok = report_fields(decoded.where(F.col("error").isNull()))
+    found = {
+        "operator": F.coalesce(first_text("nameOperator"), first_text("operator")).isNotNull(),
+        "rig": F.col("rig") != "unknown",
+        "spud_date": first_text("dTimSpud").isNotNull(),
+        "hole_size": lenient_float(first_text("diaHole")).isNotNull(),
+        "md": F.col("md").isNotNull(),
+        "summary": F.col("summary") != "",
+    }
+    flags = ok.select("wellbore", *[c.cast("int").alias(k) for k, c in found.items()])
+    return flags.groupBy("wellbore").agg(
+        F.count(F.lit(1)).alias("reports"),
+        *[F.avg(k).alias(f"{k}_found") for k in found])

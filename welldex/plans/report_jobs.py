@@ -156,3 +156,7 @@ def report_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rig_move_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rig_move_timeline(report_events(spark, data_dir))
+
+
+def report_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_field_completeness(decoded_reports(spark, data_dir))
