@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, credentials, mixing, near_text, near_vectors, quality, sharding
+from . import bpe, credentials, mixing, near_text, near_vectors, pages, quality, sharding
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link embeddings of one label with a cosine of 0.93 or more, and keep the first of each group."""
     return near_vectors.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = pages.extract_articles(table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
