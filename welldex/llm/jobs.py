@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, credentials, mixing, near_text, near_vectors, pages, quality, sharding
+from . import (bpe, credentials, mixing, near_text, near_vectors, pages, quality, sharding, suffixes,
+               word_runs)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +70,15 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     texts = pages.extract_articles(table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove strings of 400 bytes that occur twice or more in the corpus, as digests of what is left."""
+    left = suffixes.remove_repeated_strings(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_later_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove runs of 50 words from all documents but the first that holds them, as digests of what is left."""
+    left = word_runs.remove_repeated_words(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

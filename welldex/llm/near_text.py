@@ -142,7 +142,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Returns one row per input row: ``id_col``, ``n_shingles``, ``component_id`` (the
     smallest id reachable through links) and ``kept`` (whether that is its own).  A
-    null text, or one without words, has an empty set and links with nothing.  Rows
+    null text, or one without words, has an empty set and links with nothing, and
+    so does a row without an id.  Rows
     with one id but different texts count as one node of the graph, and rows
     equal in both stay apart only as rows.  ``percent`` should be 80 or more, for which the
     signatures are made.  ``limit`` bounds the rows that one task compares.
@@ -151,9 +152,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     only the texts of a family are read again to compare full sets.
     """
     body = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     signed = written(body.mapInArrow(_signatures("id", "text", width),
                                      "id long, n_shingles long, set_hash long, signature binary"), "signatures")
-    reps = (signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles")
+    reps = (signed.where(linkable).groupBy("set_hash", "n_shingles")
             .agg(F.min(F.struct("id", "signature")).alias("r")).select("r.signature", F.col("r.id").alias("rep")))
     reps = written(reps, "distinct-sets")
     shared = in_block_pairs(reps.mapInArrow(_keys, "key long, rep long"), "key", "rep", limit).select("block", "rep")
@@ -164,14 +166,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     texts = (body.join(blocks, F.col("id") == F.col("node")).select("id", "text", "block")
              .repartition(n, "block").sortWithinPartitions("block", "id"))
     linked = texts.mapInArrow(_exact_links(width, percent), "a long, b long")
-    same = (signed.where("n_shingles > 0").join(
-        signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("id").alias("b")), ["set_hash", "n_shingles"])
+    same = (signed.where(linkable).join(
+        signed.where(linkable).groupBy("set_hash", "n_shingles").agg(F.min("id").alias("b")), ["set_hash", "n_shingles"])
         .where("id != b").select(F.col("id").alias("a"), "b"))
     found = components(linked.union(same))
     component = F.coalesce("component", "id")
     return (signed.join(found, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                    (F.col("id") == component).alias("kept")))
+                    F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
 
 
 ship_by_value(__name__)

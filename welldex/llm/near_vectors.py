@@ -150,13 +150,13 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str = "embeddi
     Returns one row per input row: ``id_col``, ``n_links``, ``component_id`` (the smallest
     id reachable) and ``kept`` (whether that is its own).  Vectors that are null, empty,
     zero or hold a null or a non-finite number, those of another length than most, and
-    rows without a label link with nothing.  Ids should be unique.
+    rows without a label or an id link with nothing.  Ids should be unique.
     """
     numbers = F.transform(F.col(vector), lambda x: x.cast("double"))
     spark = rows.sparkSession
     fine = lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
     all_rows = rows.select(F.col(id_col).alias("id"), F.col(label).alias("label"), numbers.alias("vector"))
-    good = all_rows.where(F.col("label").isNotNull() & F.forall("vector", fine) & F.exists("vector", lambda x: x != 0))
+    good = all_rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", fine) & F.exists("vector", lambda x: x != 0))
     shape = good.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
     if shape is None:
         return rows.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"), F.lit(True).alias("kept"))
@@ -177,7 +177,7 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str = "embeddi
     component = F.coalesce("component", "id")
     return (all_rows.join(counted, F.col("id") == F.col("_id"), "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-                    component.alias("component_id"), (component == F.col("id")).alias("kept")))
+                    component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
 
 
 ship_by_value(__name__)
