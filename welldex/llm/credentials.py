@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .text import settled
+
 #: Kind, pattern, and the least length of the pattern's group.
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FORMS = (
@@ -123,7 +125,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     random = _spans(F.filter(_located(body, CANDIDATE), lambda m: _is_random(m["value"])), len(FORMS), "entropy")
     random = F.when(body.rlike(CANDIDATE), random).otherwise(none)
     new = F.filter(random, lambda r: ~F.exists("base_spans", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"])))
-    return found.withColumn("secret_spans", F.array_sort(F.concat("base_spans", new)))
+    return found.withColumn("secret_spans", settled(F.array_sort(F.concat("base_spans", new))))
 
 
 def span_list(spans: Column) -> Column:

@@ -21,6 +21,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..shipping import ship_by_value
 
@@ -106,7 +107,9 @@ class PageParser(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-@F.pandas_udf("array<struct<place:string,n:int,chars:long,linked:long,content:long>>")
+@F.pandas_udf(ArrayType(StructType([
+    StructField("place", StringType()), StructField("n", IntegerType()), StructField("chars", LongType()),
+    StructField("linked", LongType()), StructField("content", LongType())])))
 def place_counts(html: pd.Series) -> pd.Series:
     """For each place on a page: how often it stands there, the characters right in it, those in links, and a text hash."""
     def counts(page: str | None) -> list[dict]:
@@ -121,7 +124,7 @@ def place_counts(html: pd.Series) -> pd.Series:
     return html.map(counts, na_action=None)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def slot_text(html: pd.Series, slots: pd.Series, frame: pd.Series) -> pd.Series:
     """The text of a page in its article, or else in ``slots`` and not in ``frame``, its pieces joined by an empty line."""
     def kept(place: str, slots: set[str], frame: set[str]) -> bool:

@@ -101,4 +101,4 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
                               F.lit(r.name)) for r in rules))
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (counted.withColumns({"base_failed": base, "failed_rules": F.array_compact(broken)})
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
+            .withColumn("kept", T.settled(~F.col("base_failed") & (F.size("failed_rules") == 0))))

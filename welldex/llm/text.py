@@ -19,3 +19,13 @@ def word_count(text: Column) -> Column:
     """How many words ``text`` has, without building them: the marks left of all runs."""
     squeezed = F.regexp_replace(F.coalesce(text, F.lit("")), WORD, "w")
     return F.length(F.translate(squeezed, WHITE_SPACE, "")).cast("long")
+
+
+def settled(value: Column) -> Column:
+    """``value``, worked out once per row.
+
+    Spark moves a filter on a column below the projections that make it, and there
+    repeats every expression as often as it is used.  It leaves columns that depend on a
+    row's number where they are.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
