@@ -51,8 +51,9 @@ def repeated_contents(segments: DataFrame) -> DataFrame:
     ``owner`` the key of a document that holds it.  ``open`` tells whether the anchor has
     other contents too, and ``alone`` whether any of these occurs once.
     """
-    contents = segments.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min("key").alias("owner"), F.min("width").alias("width"))
+    contents = segments.groupBy("content").agg(
+        F.min("anchor").alias("anchor"), F.count(F.lit(1)).alias("n"), F.min("id").alias("low"),
+        F.min("key").alias("owner"), F.min("width").alias("width"))
     anchors = (contents.groupBy(F.col("anchor").alias("_anchor"))
                .agg(F.sum("n").alias("_all"), (F.count(F.lit(1)) > 1).alias("open"), (F.min("n") == 1).alias("alone"))
                .where("_all > 1"))
@@ -60,22 +61,24 @@ def repeated_contents(segments: DataFrame) -> DataFrame:
 
 
 def read_again(body: DataFrame, contents: DataFrame, cut: Cutter, read: Callable, schema: str) -> DataFrame:
-    """Call ``read`` on the segments that hold ``contents`` (``owner``, ``anchor``, ``content``), in their owner's text.
+    """Call ``read`` on the segments that hold ``contents`` (``owner``, ``content``, ``low``), in their owner's text.
 
-    ``read`` gets the bytes and ends of one document, its segments and the wanted ones'
-    numbers, and returns arrays for ``schema``.
+    ``read`` gets the bytes and ends of one document, its segments, the wanted ones'
+    numbers and their ``low``, and returns batches of ``schema``.
     """
-    wanted = contents.groupBy("owner").agg(F.collect_list("content").alias("wanted"))
-    texts = body.join(wanted, F.col("key") == F.col("owner")).select("text", "wanted")
+    wanted = contents.groupBy("owner").agg(F.collect_list(F.struct("content", "low")).alias("wanted"))
+    # All columns are kept, so that the texts are dealt out once for this join and for the last one.
+    texts = body.join(wanted, F.col("key") == F.col("owner")).select("id", "text", "key", "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
+                asked = batch["wanted"][row].values
                 for _, data, ends in slices(batch["text"].slice(row, 1)):
                     found = cut(data, ends)
-                    _, first = np.unique(found["content"], return_index=True)
-                    mine = first[np.isin(found["content"][first], batch["wanted"][row].values.to_numpy())]
-                    yield from read(data, ends, found, mine)
+                    content, first = np.unique(found["content"], return_index=True)
+                    _, mine, which = np.intersect1d(content, asked.field("content").to_numpy(), return_indices=True)
+                    yield from read(data, ends, found, first[mine], asked.field("low").to_numpy()[which])
     return texts.mapInArrow(run, schema)
 
 
@@ -85,13 +88,17 @@ def spans(segments: DataFrame, cover: DataFrame, where: Column | None = None) ->
     ``cover`` tells for contents which starts, from ``begin`` to ``end`` and counted from the
     segment's first, are repeated.  ``where`` may compare a segment's ``id`` with columns of ``cover``.
     """
-    cover = cover.withColumnsRenamed({"anchor": "_anchor", "content": "_content"})
-    same = (F.col("anchor") == F.col("_anchor")) & (F.col("content") == F.col("_content"))
-    hits = segments.join(cover, same if where is None else same & where)
+    same = F.col("content") == F.col("_content")
+    hits = segments.join(cover.withColumnRenamed("content", "_content"), same if where is None else same & where)
     return hits.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct(
         (F.col("first") + F.col("begin")).alias("start"), (F.col("first") + F.col("end")).alias("end"))).alias("spans"))
 
 
+def with_spans(body: DataFrame, found: DataFrame) -> DataFrame:
+    """All rows of ``body`` with their ``spans``, null where nothing is repeated."""
+    return body.join(found, F.col("key") == F.col("_key"), "left").select("id", "text", "key", "spans")
+
+
 def covered(spans_of_row: pa.Scalar, window: int, size: int) -> np.ndarray:
     """Marks the symbols of a document that lie in a repeated window."""
     depth = np.zeros(size + 1, np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
 from .groups import in_block_pairs, whole_blocks
-from .repeats import covered, keyed, read_again, repeated_contents, segment_table, spans
+from .repeats import covered, keyed, read_again, repeated_contents, segment_table, spans, with_spans
 from .segments import byte_values, cut_segments, slices
 
 
@@ -102,7 +102,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str =
     gram = min(32, length)
     cut = lambda data, ends: cut_segments(byte_values()[data], ends, length, gram)
 
-    def strings(data, ends, found, mine) -> Iterator[pa.RecordBatch]:
+    def strings(data, ends, found, mine, low) -> Iterator[pa.RecordBatch]:
         raw = data.tobytes()
         first, last = found["first"][mine], found["last"][mine]
         yield pa.RecordBatch.from_arrays(
@@ -128,7 +128,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str =
                         begins.append(start + skip)
                         ends.append(start + skip + run - 1)
                         start, bits = start + skip + run, bits >> run
-            own = table.select(["anchor", "content"]).take(pa.array(rows, pa.int64())).combine_chunks()
+            own = table.select(["content"]).take(pa.array(rows, pa.int64())).combine_chunks()
             yield from own.append_column("begin", pa.array(begins, pa.int32())).append_column("end", pa.array(ends, pa.int32())).to_batches()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +153,11 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text: str =
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = read_again(body, contents.where("open and alone"), cut, strings, "anchor long, content long, at int, string binary")
     parts = (in_block_pairs(parts, "anchor", "content", limit).repartition(n, "block").sortWithinPartitions("block", "content")
-             .mapInArrow(compare, "anchor long, content long, begin int, end int"))
-    whole = contents.where("n > 1").select("anchor", "content", F.lit(0).alias("begin"), (F.col("width") - 1).alias("end"))
+             .mapInArrow(compare, "content long, begin int, end int"))
+    whole = contents.where("n > 1").select("content", F.lit(0).alias("begin"), (F.col("width") - 1).alias("end"))
     found = spans(segments, whole.union(parts))
-    return (body.join(found, F.col("key") == F.col("_key"), "left").select("id", "text", "spans")
-            .mapInArrow(remove, f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return with_spans(body, found).mapInArrow(
+        remove, f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 ship_by_value(__name__)

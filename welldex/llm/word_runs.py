@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
-from .repeats import covered, keyed, read_again, repeated_contents, segment_table, spans
+from .repeats import covered, keyed, read_again, repeated_contents, segment_table, spans, with_spans
 from .segments import RollingHash, cut_segments, slices, words
 
 
@@ -34,14 +34,13 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text: str = "
         hashes, _, _, stops = words(data, ends)
         return cut_segments(hashes, stops, window, gram)
 
-    def hashes(data, ends, found, mine) -> Iterator[pa.RecordBatch]:
+    def hashes(data, ends, found, mine, low) -> Iterator[pa.RecordBatch]:
         runs = RollingHash(words(data, ends)[0]).windows(window)
         width = found["last"][mine] - found["first"][mine] + 1
         offset = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(found["anchor"][mine], width)), pa.array(np.repeat(found["content"][mine], width)),
-             pa.array(offset.astype(np.int32)), pa.array(runs[np.repeat(found["first"][mine], width) + offset].view(np.int64))],
-            ["anchor", "content", "begin", "run"])
+            [pa.array(np.repeat(found["content"][mine], width)), pa.array(offset.astype(np.int32)), pa.array(np.repeat(low, width)),
+             pa.array(runs[np.repeat(found["first"][mine], width) + offset].view(np.int64))], ["content", "begin", "own", "run"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,14 +64,16 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text: str = "
     body = keyed(docs, id_col, text)
     segments = segment_table(body, cut)
     contents = repeated_contents(segments)
-    runs = read_again(body, contents.where("open"), cut, hashes, "anchor long, content long, begin int, run long")
-    runs = runs.join(contents.select("anchor", "content", "low"), ["anchor", "content"])
-    first = runs.groupBy("run").agg(F.min("low").alias("low"))
-    parts = runs.drop("low").join(first, "run").select("anchor", "content", "begin", F.col("begin").alias("end"), "low")
-    whole = contents.where("not open").select("anchor", "content", F.lit(0).alias("begin"), (F.col("width") - 1).alias("end"), "low")
+    runs = read_again(body, contents.where("open"), cut, hashes, "content long, begin int, own long, run long")
+    # A run that recurs within one content only is covered where the whole content is.
+    first = (runs.groupBy(F.col("run").alias("_run")).agg(F.min("own").alias("low"), F.max("own").alias("_high"))
+             .where("low < _high").drop("_high"))
+    parts = (runs.join(first, F.col("run") == F.col("_run")).where("low < own")
+             .select("content", "begin", F.col("begin").alias("end"), "low"))
+    whole = contents.where("n > 1").select("content", F.lit(0).alias("begin"), (F.col("width") - 1).alias("end"), "low")
     found = spans(segments, whole.union(parts), F.col("low") < F.col("id"))
-    return (body.join(found, F.col("key") == F.col("_key"), "left").select("id", "text", "spans")
-            .mapInArrow(remove, f"{id_col} long, n_words long, n_removed long, text string, removed array<struct<start:int,end:int>>"))
+    return with_spans(body, found).mapInArrow(
+        remove, f"{id_col} long, n_words long, n_removed long, text string, removed array<struct<start:int,end:int>>")
 
 
 ship_by_value(__name__)
