@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from ..session import written
 from ..shipping import ship_by_value
 
 #: Elements that never hold an article's text.
@@ -171,7 +172,8 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url: str = "url"
     """
     site = F.regexp_extract(F.coalesce(F.lower(F.col(url)), F.lit("")), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
     own = pages.select(F.col(id_col), F.col(url), F.col(html).alias("html"), site.alias("site"))
-    templates = site_templates(own.select("site", F.col(id_col).alias("page"), "html"))
+    # Read back from a table, whose size Spark knows, so that pages move only when it is too large to broadcast.
+    templates = written(site_templates(own.select("site", F.col(id_col).alias("page"), "html")), "templates")
     return (own.join(templates, "site", "left")
             .select(id_col, url, slot_text("html", "slots", "frame").alias("text")))
 
