@@ -186,7 +186,8 @@ def check_depth_progression(decoded: DataFrame) -> DataFrame:
         variant_text(F.col("ev"), "$.operation").alias("operation"),
         variant_number(F.col("ev"), "$.depth_start_md").alias("start"),
         variant_number(F.col("ev"), "$.depth_end_md").alias("end"))
-    drilling = ev.where(F.col("operation").isin(*rules.PROGRESSION_OPERATIONS) & F.col("end").isNotNull())
+    drilling = ev.where(F.col("operation").isin(*rules.PROGRESSION_OPERATIONS) & F.col("end").isNotNull()
+                        & F.col("well").isNotNull())
     regress = previous_within_groups(drilling, ["well"], ["date", "path", "pos"], "end", "prev_end")
     regress_v = _violations(regress, [
         ("depth_regress", "warning", F.col("end") < F.col("prev_end"),

@@ -92,12 +92,13 @@ DEPTH_END_PATTERNS = (
 def depth_exprs(summary: str = "summary", md: str = "md") -> tuple[Column, Column]:
     """(depth_start_md, depth_end_md): the first matching pattern wins at its leftmost
     match; only the from/to pattern sets a start; with no match the end is ``md``."""
-    s = F.col(summary)
-    start = F.when(s.rlike(DEPTH_FROM_TO), F.regexp_extract(s, DEPTH_FROM_TO, 1).cast("double"))
+    # Full-width digits count as digits; numbers in other scripts are read as missing.
+    s = F.translate(F.col(summary), "０１２３４５６７８９", "0123456789")
+    start = F.when(s.rlike(DEPTH_FROM_TO), F.regexp_extract(s, DEPTH_FROM_TO, 1).try_cast("double"))
     end = F.when(s.rlike(DEPTH_FROM_TO), F.regexp_extract(s, DEPTH_FROM_TO, 2))
     for p in DEPTH_END_PATTERNS:
         end = end.when(s.rlike(p), F.regexp_extract(s, p, 1))
-    return start, F.coalesce(end.cast("double"), F.col(md))
+    return start, F.coalesce(end.try_cast("double"), F.col(md))
 
 
 def extract_depths(fields: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import pyarrow as pa
 import yaml
@@ -27,6 +28,8 @@ def _plain(value):
         return [_plain(v) for v in value]
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
+    if isinstance(value, float) and not math.isfinite(value):
+        return None  # JSON has no such number, and one would hide the whole document
     if isinstance(value, bytes):
         return value.decode("utf-8", "replace")
     return value

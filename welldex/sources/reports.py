@@ -49,7 +49,8 @@ def _slashed(c: Column) -> Column:
 def in_report_folder(path: str | Column = "path", folder: str = rules.DDR_XML_FOLDER) -> Column:
     """True when the file sits directly inside a folder with the report folder's name."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.element_at(F.split(_slashed(p), "/"), -2) == folder
+    parent = F.try_element_at(F.split(_slashed(p), "/"), F.lit(-2))  # a bare file name has none
+    return F.coalesce(parent == folder, F.lit(False))
 
 
 def report_status(files: DataFrame, folder: str = rules.DDR_XML_FOLDER) -> Column:
