@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from .text import settled
 
+#: One of these, in lower case, is part of every name that ``ASSIGNED`` looks for.
+NAMES = ("passw", "secret", "token", "api")
 #: Kind, pattern, and the least length of the pattern's group.
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FORMS = (
@@ -23,7 +25,8 @@ FORMS = (
 )
 
 WINDOW = 20
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Long strings with a digit, which every class below asks for.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: For each class of characters, the pattern of its strings and the entropy, in
@@ -120,7 +123,11 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         spans = _spans(_long_enough(_located(body, pattern), pattern, least), rank, kind)
         # Most texts hold no such string at all; a plain search passes over them.
         quick = pattern.replace("]+)", "]{%d})" % (least - len("AKIA") * (kind == "access")))
-        known.append(F.when(body.rlike(quick), spans).otherwise(none))
+        likely = body.rlike(quick)
+        if kind == "assign":
+            named = [F.contains(F.lower(body), F.lit(name)) for name in NAMES]
+            likely = (named[0] | named[1] | named[2] | named[3]) & likely
+        known.append(F.when(likely, spans).otherwise(none))
     found = docs.withColumn("base_spans", F.array_sort(F.concat(*known)))
     random = _spans(F.filter(_located(body, CANDIDATE), lambda m: _is_random(m["value"])), len(FORMS), "entropy")
     random = F.when(body.rlike(CANDIDATE), random).otherwise(none)
