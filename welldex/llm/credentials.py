@@ -16,12 +16,15 @@ from .text import settled
 
 #: One of these, in lower case, is part of every name that ``ASSIGNED`` looks for.
 NAMES = ("passw", "secret", "token", "api")
-#: Kind, pattern, and the least length of the pattern's group.
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: A shorter value than this is no secret, but its text is still taken: no later match starts in it.
+LEAST_ASSIGNED = 12
+#: Kinds and their patterns.  The last two ask for their least length themselves: a run too
+#: short holds no longer one, and matching every short run costs far more than the search.
 FORMS = (
-    ("assign", ASSIGNED, 12),
-    ("access", r"(AKIA[A-Z0-9]+)", 18),
-    ("hex", r"([0-9a-f]+)", 16),
+    ("assign", ASSIGNED),
+    ("access", r"AKIA[A-Z0-9]{14,}"),
+    ("hex", r"[0-9a-f]{16,}"),
 )
 
 WINDOW = 20
@@ -64,8 +67,8 @@ def _spans(located: Column, rank: int, kind: str) -> Column:
         (m["start"] + F.length(m["value"])).alias("end"), F.lit(kind).alias("kind")))
 
 
-def _long_enough(located: Column, pattern: str, least: int) -> Column:
-    return F.filter(located, lambda m: F.length(F.regexp_extract(m["value"], pattern, 1)) >= least)
+def _long_enough(located: Column) -> Column:
+    return F.filter(located, lambda m: F.length(F.regexp_extract(m["value"], ASSIGNED, 1)) >= LEAST_ASSIGNED)
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -119,15 +122,16 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     known = []
-    for rank, (kind, pattern, least) in enumerate(FORMS):
-        spans = _spans(_long_enough(_located(body, pattern), pattern, least), rank, kind)
+    for rank, (kind, pattern) in enumerate(FORMS):
+        located = _located(body, pattern)
         # Most texts hold no such string at all; a plain search passes over them.
-        quick = pattern.replace("]+)", "]{%d})" % (least - len("AKIA") * (kind == "access")))
-        likely = body.rlike(quick)
+        likely = body.rlike(pattern)
         if kind == "assign":
+            located = _long_enough(located)
             named = [F.contains(F.lower(body), F.lit(name)) for name in NAMES]
-            likely = (named[0] | named[1] | named[2] | named[3]) & likely
-        known.append(F.when(likely, spans).otherwise(none))
+            likely = (named[0] | named[1] | named[2] | named[3]) & body.rlike(
+                pattern.replace("]+)", "]{%d})" % LEAST_ASSIGNED))
+        known.append(F.when(likely, _spans(located, rank, kind)).otherwise(none))
     found = docs.withColumn("base_spans", F.array_sort(F.concat(*known)))
     random = _spans(F.filter(_located(body, CANDIDATE), lambda m: _is_random(m["value"])), len(FORMS), "entropy")
     random = F.when(body.rlike(CANDIDATE), random).otherwise(none)
