@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..session import written
 from ..shipping import ship_by_value
 from .groups import components, in_block_pairs, pairs, unite, whole_blocks
+from .membership import likely_members
 from .segments import RollingHash, mixed, slices, words
 
 SLOTS, CHUNK, DISTANCE = 32, 4, 15
@@ -163,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     families = components(shared.join(reps, "rep").repartition(n, "block").sortWithinPartitions("block")
                           .mapInArrow(_close_signatures, "a long, b long"))
     blocks = written(in_block_pairs(families, "component", "node", limit).select("node", "block"), "families")
-    texts = (body.join(blocks, F.col("id") == F.col("node")).select("id", "text", "block")
+    texts = (likely_members(body, "id", blocks, "node").join(blocks, F.col("id") == F.col("node")).select("id", "text", "block")
              .repartition(n, "block").sortWithinPartitions("block", "id"))
     linked = texts.mapInArrow(_exact_links(width, percent), "a long, b long")
     same = (signed.where(linkable).join(
