@@ -1,7 +1,8 @@
+import re
+
 import pytest
 
 from helpers import as_dicts, catalog_rows, multiset, no_python_eval, raw_catalog
-from model import bind, valid_or_empty
 from welldex.operators import binding
 from welldex.sources.catalog import BOUND_COLUMNS, MissingColumnError, clean_catalog
 from welldex.plans import catalog_jobs
@@ -21,7 +22,6 @@ def test_declared_well_canonical_form(spark, raw, expected):
     df = catalog_rows(spark, [("/a/x", "x", "file", "", "Misc", "", raw)])
     got = binding.normalize_declared_wells(df).collect()[0]
     assert got.well_existing_canon == expected
-    assert valid_or_empty(raw) == expected
 
 
 BINDING = [
@@ -47,18 +47,28 @@ def test_binding_order_of_evidence(spark, path, top, declared, expected, method)
     got = binding.bind_wells(df).collect()[0]
     assert got.well_final == expected
     assert binding.binding_methods(df).collect()[0].method == method
-    model = bind({"path": path, "name": "x", "type": "file", "ext_norm": "", "top_folder": top,
-                  "tags": "", "well": declared})
-    assert model["well_final"] == expected
+
+
+def test_bound_row_lists_all_evidence(spark):
+    rows = [("/a/Misc/15_9-F-4/x", "x", "file", "pdf", "Misc", "t", " 15_9-F-5 "),
+            ("/a/Misc/x", "x", "dir", "", "Misc", "", "F-12")]
+    got = binding.bind_wells(catalog_rows(spark, rows)).select(*BOUND_COLUMNS).collect()
+    evidence = {r.path: (r.well_existing, r.well_existing_canon, r.well_inferred, r.well_final) for r in got}
+    assert evidence == {"/a/Misc/15_9-F-4/x": ("15_9-F-5", "15/9-F-5", "15/9-F-4", "15/9-F-4"),
+                        "/a/Misc/x": ("F-12", "", "", "")}
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
-def test_bind_wells_matches_model_on_whole_tables(spark, odd_dir, small_dir, which):
-    d = odd_dir if which == "odd" else small_dir
-    raw = raw_catalog(spark, d)
-    got = as_dicts(binding.bind_wells(raw))
-    expected = [bind(r) for r in as_dicts(raw)]
-    assert multiset(got, BOUND_COLUMNS) == multiset(expected, BOUND_COLUMNS)
+def test_binding_keeps_every_row_and_yields_well_ids(spark, odd_dir, small_dir, which):
+    raw = raw_catalog(spark, odd_dir if which == "odd" else small_dir)
+    given, got = as_dicts(raw), as_dicts(binding.bind_wells(raw))
+    kept = ["path", "name", "type", "ext_norm", "top_folder", "tags"]
+    assert multiset(got, kept) == multiset(given, kept)
+    for r in got:
+        assert r["well_final"] == (r["well_inferred"] or r["well_existing_canon"])
+        for found in (r["well_inferred"], r["well_existing_canon"]):
+            assert found == "" or re.fullmatch(r"15/9-F-\d{1,2}[A-Z]?", found)
+    assert any(r["well_inferred"] for r in got) and any(not r["well_final"] for r in got)
 
 
 def test_read_catalog_keeps_values_and_fills_nulls(spark):

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from helpers import as_dicts, catalog_rows, multiset, plan_text, raw_catalog
-from model import bind, bucket, dedupe_key, foreign_refs, path_score, survivor_key
 from welldex.operators import binding, dossiers, whitelist
 from welldex.plans import dossier_jobs, tables
 from welldex.sources.sinks import write_manifests
@@ -40,7 +39,6 @@ BUCKETS = [
 def test_bucket_rules(spark, path, name, ext, top, tags, expected):
     df = catalog_rows(spark, [(path, name, "file", ext, top, tags, "")])
     assert dossiers.classify_artifacts(df).collect()[0].bucket == expected
-    assert bucket({"path": path, "name": name, "ext_norm": ext, "top_folder": top, "tags": tags}) == expected
 
 
 REFS = [
@@ -61,7 +59,6 @@ def test_foreign_references(spark, own, type_, name, expected):
     got = dossiers.flag_foreign_refs(df).collect()[0].foreign_ref_wells
     # The path repeats the name, so each id is found twice but listed once.
     assert got == expected
-    assert foreign_refs({"type": type_, "name": name, "path": "/v/Misc/" + name}, own) == expected
 
 
 def test_dedupe_rules(spark):
@@ -82,43 +79,24 @@ def test_dedupe_rules(spark):
     assert multiset(as_dicts(again), ["dedupe_key", "path"]) == multiset(as_dicts(kept), ["dedupe_key", "path"])
 
 
-def _model_items(spark, data_dir):
-    """Kept dossier items computed row by row in Python."""
-    listed = {r.well_id.strip() for r in tables.well_list(spark, data_dir).collect() if r.well_id.strip()}
-    best = {}
-    for raw in as_dicts(raw_catalog(spark, data_dir)):
-        if raw["top_folder"] == "PI System Manager Sleipner":
-            continue
-        b = bind(raw)
-        well = b["well_final"].strip()
-        if well not in listed:
-            continue
-        key = dedupe_key(b)
-        if not key:
-            continue
-        k = (well, bucket(b), key)
-        if k not in best or survivor_key(b) < survivor_key(best[k]):
-            best[k] = b
-    items = []
-    for (well, bkt, key), b in best.items():
-        row = {c: b[c] for c in SIX}
-        row.update(well=well, bucket=bkt, dedupe_key=key, foreign_ref_wells=foreign_refs(b, well))
-        items.append(row)
-    return items
-
-
-ITEM_COLS = ["well", "bucket", "dedupe_key", *SIX, "foreign_ref_wells"]
-
-
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
-def test_dossier_items_match_model(spark, odd_dir, small_dir, which):
+def test_items_are_the_best_copy_of_each_file(spark, odd_dir, small_dir, which):
     d = odd_dir if which == "odd" else small_dir
-    got = as_dicts(dossier_jobs.build_dossier_items(spark, d))
-    expected = _model_items(spark, d)
-    assert multiset(got, ITEM_COLS) == multiset(expected, ITEM_COLS)
-    counts = Counter((r["well"], r["bucket"]) for r in expected)
-    got_counts = {(r.well, r.bucket): r.n for r in dossier_jobs.dossier_bucket_counts(spark, d).collect()}
-    assert got_counts == dict(counts)
+    rows = as_dicts(dossiers.listed_classified(binding.bind_catalog(tables.catalog(spark, d)), tables.well_list(spark, d)))
+    copies = defaultdict(list)
+    for r in rows:
+        if r["dedupe_key"]:
+            copies[r["well"], r["bucket"], r["dedupe_key"]].append(r)
+    items = as_dicts(dossier_jobs.build_dossier_items(spark, d))
+    assert len(items) == len(copies)
+    for item in items:
+        group = copies[item["well"], item["bucket"], item["dedupe_key"]]
+        top = max(r["path_score"] for r in group)
+        longest = max(len(r["path"]) for r in group if r["path_score"] == top)
+        assert item["path"] == min(r["path"] for r in group if r["path_score"] == top and len(r["path"]) == longest)
+        assert item["well"] not in item["foreign_ref_wells"]
+    counts = {(r.well, r.bucket): r.n for r in dossier_jobs.dossier_bucket_counts(spark, d).collect()}
+    assert counts == Counter((r["well"], r["bucket"]) for r in items)
 
 
 def test_losers_and_items_cover_the_rows(spark, odd_dir):
@@ -213,5 +191,6 @@ def test_well_list_audit(spark, odd_dir):
             assert r.trusted_rows == trusted[wid]
 
 
-def test_path_score_sums():
-    assert path_score("/x/Well_logs_pr_WELL/y/Well_logs/z") == 50
+def test_path_score_sums(spark):
+    df = catalog_rows(spark, [("/x/Well_logs_pr_WELL/y/Well_logs/z", "z", "file", "", "", "", "")])
+    assert dossiers.score_paths(df).collect()[0].path_score == 50

@@ -251,7 +251,7 @@ def build_manifests(items: DataFrame) -> DataFrame:
 
 
 MANIFEST_DESCRIPTION = (
-    "Well dossier manifest (v1.3): lifecycle buckets + dedupe + strict foreign-ref detection."
+    "Files of this well by lifecycle stage, one copy of each, with the other wells that they name."
 )
 
 
