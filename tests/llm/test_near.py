@@ -4,8 +4,11 @@ import math
 import random
 import re
 
+import numpy as np
+
+from welldex.llm.groups import unite
 from welldex.llm.near_text import near_duplicates
-from welldex.llm.near_vectors import near_vectors
+from welldex.llm.near_vectors import leaves, near_vectors, unit
 
 
 def groups(ids, linked):
@@ -46,6 +49,31 @@ def test_vectors_link_by_cosine_within_a_label(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (count[i], low[i], low[i] == i) for i in low}
 
 
+def test_links_beside_a_vector_with_many_copies(spark):
+    rng = random.Random(2)
+    draw = lambda: [rng.gauss(0, 1) for _ in range(16)]
+    hot, pairs = draw(), []
+    for _ in range(200):
+        one = draw()
+        pairs += [one, [x + rng.gauss(0, 0.02) for x in one]]
+    vectors = pairs[::2] + [hot] * 2000 + pairs[1::2]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(
+        [(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {i: (1999, 200) if 200 <= i < 2200 else (1, i % 2200 if i < 200 else i - 2200) for i in range(2400)}
+
+
+def test_rows_that_no_direction_parts_are_compared_in_full():
+    rng = np.random.default_rng(3)
+    dense = rng.standard_normal(16) + 0.001 * rng.standard_normal((1500, 16))
+    single = rng.standard_normal((100, 16))
+    vectors = unit(np.concatenate([single, dense, single + 0.02 * rng.standard_normal((100, 16))]))
+    root = np.arange(len(vectors))
+    for rows, others in leaves(vectors, root.copy(), 64, 0.93, rng):
+        i, j = np.nonzero(vectors[rows] @ vectors[others].T >= 0.93)
+        unite(root, rows[i], others[j])
+    assert root.tolist() == [*range(100), *[100] * 1500, *range(100)]
+
+
 def test_empty_tables(spark, no_docs):
     assert near_duplicates(no_docs).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

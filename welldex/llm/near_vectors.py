@@ -1,10 +1,11 @@
 """Near-duplicate vectors: a forest of random-projection trees, then exact cosines.
 
-Every tree splits the vectors by random directions at the median, over and over,
+Equal vectors of a label are one row with a count until the end.  Every tree splits the vectors by random directions at the median, over and over,
 and copies those close to a split to both sides.  Similar vectors share a leaf
 in almost every tree.  The upper splits are fitted on a bounded sample, as they
 only deal rows to tasks; a task goes on splitting its own rows to leaves of
-bounded size, in which all vectors are compared.
+bounded size, in which all vectors are compared.  Rows that no direction parts, as
+most of them lie close together, are compared with each other in full.
 """
 
 from __future__ import annotations
@@ -42,20 +43,35 @@ def split(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator):
     return direction, middle, margin, rows[at <= middle + margin], rows[at >= middle - margin]
 
 
-def leaves(vectors: np.ndarray, rows: np.ndarray, size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    """The leaves of one tree over ``rows``; equal vectors, which no direction parts, are cut in runs that overlap."""
+def half_angle(least: float) -> float:
+    """Vectors with this cosine to one direction have a cosine of ``least`` or more with each other."""
+    return float(np.cos(np.arccos(least) / 2)) + 1e-9
+
+
+def leaves(vectors: np.ndarray, rows: np.ndarray, size: int, least: float,
+           rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What one tree over ``rows`` compares: pairs of sets of up to ``size`` rows, or of one row and many.
+
+    In a node that no direction parts, the vectors around its middle are all linked
+    with each other, so one of them stands for all; the others are compared with every row.
+    """
+    cut = lambda rows: [rows[at:at + size] for at in range(0, len(rows), size)]
     todo = [rows]
     while todo:
         rows = todo.pop()
         if len(rows) <= size:
-            yield rows
+            yield rows, rows
             continue
         _, _, _, low, high = split(vectors, rows, rng)
-        if max(len(low), len(high)) > 0.9 * len(rows):
-            for at in range(0, len(rows), size - 1):
-                yield np.append(rows[at:at + size], rows[0])
-        else:
+        if max(len(low), len(high)) <= 0.9 * len(rows):
             todo += [low, high]
+            continue
+        middle = np.median(vectors[rows], axis=0)
+        core = vectors[rows] @ middle >= half_angle(least) * max(np.linalg.norm(middle), 1e-300)
+        yield rows[core][:1], rows[core]
+        for some in cut(rows[~core]):
+            for others in cut(rows):
+                yield some, others
 
 
 def fit_tree(sample: np.ndarray, total: int, seed: int) -> list[tuple]:
@@ -106,9 +122,10 @@ def _compare(least: float):
             cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
             for begin, end in zip(cuts, cuts[1:]):
                 vectors = unit(np.stack(column[begin:end]))
-                for rows in leaves(vectors, np.arange(end - begin), LEAF, np.random.default_rng(int(blocks[begin]) & 0xFFFFFFFF)):
-                    i, j = np.nonzero(np.triu(vectors[rows] @ vectors[rows].T >= least, 1))
-                    unite(root, begin + rows[i], begin + rows[j])
+                rng = np.random.default_rng(int(blocks[begin]) & 0xFFFFFFFF)
+                for rows, others in leaves(vectors, np.arange(end - begin), LEAF, least, rng):
+                    i, j = np.nonzero(vectors[rows] @ vectors[others].T >= least)
+                    unite(root, begin + rows[i], begin + others[j])
             linked = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
     return run
@@ -120,25 +137,26 @@ def cosine(a: Column, b: Column) -> Column:
 
 
 def count_links(members: DataFrame, least: float, dimensions: int) -> DataFrame:
-    """Add ``n_links`` to ``members`` (``id``, ``component``, ``unit``): others of the component with a cosine of ``least``.
+    """Add ``n_links`` to ``members`` (``id``, ``component``, ``unit``, ``copies``): others of the component with a cosine of ``least``.
 
+    A member stands for ``copies`` equal vectors, which are linked with each other.
     Vectors within half the greatest angle of the component's mean are all linked
     with each other, so they are only counted.  The others are compared one by one.
     """
     mean = members.groupBy("component").agg(
         F.array(*(F.avg(F.col("unit")[k]) for k in range(dimensions))).alias("_mean"))
-    half = float(np.cos(np.arccos(least) / 2)) + 1e-9
     length = F.sqrt(F.greatest(cosine(F.col("_mean"), F.col("_mean")), F.lit(1e-300)))
     placed = written(members.join(mean, "component")
-                     .withColumn("core", cosine(F.col("unit"), F.col("_mean")) >= half * length).drop("_mean"), "members")
-    core = placed.where("core").groupBy("component").agg(F.count(F.lit(1)).alias("_core"))
-    outer = placed.where("not core").select(F.col("component").alias("_c"), F.col("id").alias("_id"), F.col("unit").alias("_unit"))
+                     .withColumn("core", cosine(F.col("unit"), F.col("_mean")) >= half_angle(least) * length).drop("_mean"), "members")
+    core = placed.where("core").groupBy("component").agg(F.sum("copies").alias("_core"))
+    outer = placed.where("not core").select(F.col("component").alias("_c"), F.col("id").alias("_id"), F.col("unit").alias("_unit"),
+                                           F.col("copies").alias("_copies"))
     pairs = (placed.join(outer, (F.col("component") == F.col("_c")) & (F.col("id") != F.col("_id"))
-                         & (cosine(F.col("unit"), F.col("_unit")) >= least)).select("id", "_id", "core"))
+                         & (cosine(F.col("unit"), F.col("_unit")) >= least)).select("id", "copies", "_id", "_copies", "core"))
     # A link between a core and an outer vector counts for both; one between outer vectors is found from either side.
-    extra = (pairs.select("id").union(pairs.where("core").select("_id"))
-             .groupBy(F.col("id").alias("_e")).agg(F.count(F.lit(1)).alias("_extra")))
-    inside = F.when(F.col("core"), F.col("_core") - 1).otherwise(0)
+    extra = (pairs.select("id", "_copies").union(pairs.where("core").select("_id", "copies"))
+             .groupBy(F.col("id").alias("_e")).agg(F.sum("_copies").alias("_extra")))
+    inside = F.when(F.col("core"), F.col("_core")).otherwise(F.col("copies")) - 1
     return (placed.join(core, "component", "left").join(extra, F.col("id") == F.col("_e"), "left")
             .select("id", "component", (inside + F.coalesce("_extra", F.lit(0))).cast("long").alias("n_links")))
 
@@ -161,21 +179,30 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str = "embeddi
     if shape is None:
         return rows.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"), F.lit(True).alias("kept"))
     good = good.where(F.size("vector") == shape["d"])
-    sample = good.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toPandas()["vector"]
+    # Equal vectors count as one, known by their smallest id, so that no leaf or task fills up with copies.
+    groups = written(good.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    sample = groups.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toPandas()["vector"]
     sample = unit(np.stack(sample.to_numpy()))
-    trees = [fit_tree(sample, shape["count"], seed) for seed in range(TREES)]
-    dealt = good.mapInArrow(_deal(trees), f"leaf long, id long, label {dict(good.dtypes)['label']}, vector array<double>")
+    total = groups.count()
+    trees = [fit_tree(sample, total, seed) for seed in range(TREES)]
+    dealt = (groups.select("id", "label", "vector")
+             .mapInArrow(_deal(trees), f"leaf long, id long, label {dict(good.dtypes)['label']}, vector array<double>")
+             .select(F.xxhash64("leaf", "label").alias("key"), "id", "vector"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (dealt.select(F.xxhash64("leaf", "label").alias("block"), "id", "vector")
-             .repartition(n, "block").sortWithinPartitions("block", "id")
+    links = (dealt.select(F.col("key").alias("block"), "id", "vector").repartition(n, "block").sortWithinPartitions("block", "id")
              .mapInArrow(_compare(least), "a long, b long"))
     found = components(links)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    members = (good.withColumn("_norm", norm).join(found, F.col("id") == F.col("node"))
-               .select("id", "component", F.transform("vector", lambda x: x / F.col("_norm")).alias("unit")))
+    members = (groups.withColumn("_norm", norm).join(found, F.col("id") == F.col("node"), "left")
+               .where("component is not null or copies > 1")
+               .select("id", F.coalesce("component", "id").alias("component"), "copies",
+                       F.transform("vector", lambda x: x / F.col("_norm")).alias("unit")))
     counted = count_links(members, least, shape["d"]).withColumnRenamed("id", "_id")
+    linked = (groups.join(counted, F.col("id") == F.col("_id"))
+              .select(F.col("label").alias("_label"), F.col("vector").alias("_vector"), "component", "n_links"))
     component = F.coalesce("component", "id")
-    return (all_rows.join(counted, F.col("id") == F.col("_id"), "left")
+    return (all_rows.join(linked, F.col("id").isNotNull() & (F.col("label") == F.col("_label"))
+                          & (F.col("vector") == F.col("_vector")), "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                     component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
 
