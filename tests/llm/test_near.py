@@ -8,7 +8,7 @@ import numpy as np
 
 from welldex.llm.groups import unite
 from welldex.llm.near_text import near_duplicates
-from welldex.llm.near_vectors import leaves, near_vectors, unit
+from welldex.llm.near_vectors import in_parts, leaves, near_vectors, unit
 
 
 def groups(ids, linked):
@@ -74,6 +74,16 @@ def test_rows_that_no_direction_parts_are_compared_in_full():
     assert root.tolist() == [*range(100), *[100] * 1500, *range(100)]
 
 
+def test_parts_of_a_large_leaf_all_meet(spark):
+    dealt = spark.createDataFrame([(k, i, [1.0]) for k, n in ((1, 9), (2, 3)) for i in range(n)], "key long, id long, vector array<double>")
+    blocks = {}
+    for r in in_parts(dealt, 3).collect():
+        blocks.setdefault(r.block, []).append(r.id)
+    for n in (9, 3):
+        assert all(any(i in b and j in b for b in blocks.values()) for i in range(n) for j in range(i))
+    assert sorted(blocks[2]) == [0, 1, 2] and max(map(len, blocks.values())) < 9
+
+
 def test_empty_tables(spark, no_docs):
     assert near_duplicates(no_docs).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

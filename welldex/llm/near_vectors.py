@@ -26,6 +26,8 @@ TREES = 5
 SAMPLE = 20_000
 #: Rows that one task should get from a tree, and rows of a leaf.
 DEALT, LEAF = 4096, 512
+#: Numbers in the vectors of one part of a larger leaf; each two parts meet in a task.
+PART = 1 << 23
 #: Share of a node's spread around the median that goes to both sides.
 SPILL = 0.15
 
@@ -131,6 +133,17 @@ def _compare(least: float):
     return run
 
 
+def in_parts(dealt: DataFrame, limit: int) -> DataFrame:
+    """Add ``block`` to ``dealt`` (``key``, ``id``, ``vector``): a key, or two parts of one with more than ``limit`` rows."""
+    large = written(dealt.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+                    .select("_key", F.ceil(F.col("_n") / limit).cast("int").alias("_parts")), "large-leaves")
+    part = F.pmod(F.xxhash64("id"), F.col("_parts")).cast("int")
+    others = F.when(F.col("_parts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_parts") - 1))
+    return (dealt.join(large, F.col("key") == F.col("_key"), "left").withColumn("_part", part).withColumn("_other", F.explode(others))
+            .select(F.when(F.col("_parts").isNull(), F.col("key")).otherwise(
+                F.xxhash64("key", F.least("_part", "_other"), F.greatest("_part", "_other"))).alias("block"), "id", "vector"))
+
+
 def cosine(a: Column, b: Column) -> Column:
     """The cosine of two arrays of doubles of length one."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
@@ -189,7 +202,7 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str = "embeddi
              .mapInArrow(_deal(trees), f"leaf long, id long, label {dict(good.dtypes)['label']}, vector array<double>")
              .select(F.xxhash64("leaf", "label").alias("key"), "id", "vector"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (dealt.select(F.col("key").alias("block"), "id", "vector").repartition(n, "block").sortWithinPartitions("block", "id")
+    links = (in_parts(dealt, max(LEAF, PART // shape["d"])).repartition(n, "block").sortWithinPartitions("block", "id")
              .mapInArrow(_compare(least), "a long, b long"))
     found = components(links)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
