@@ -33,3 +33,17 @@ def test_articles_are_extracted(spark):
     found = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {0: "A & B\n\nOne two three bold\n\nLast", 1: "", 2: "", **{10 + n: f"Text number {n}" for n in range(4)}}
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def texts_of(spark, pages):
+    rows = [(n, f"http://c.example/{n}", f"<html><body>{page}</body></html>") for n, page in enumerate(pages)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id")
+    return [r.text for r in found.collect()]
+
+
+def test_the_template_decides_on_every_page(spark):
+    names = ["red", "green", "blue", "white"]
+    story = "<div class='story'><p>A long text about the colour {0} and all that it means</p></div><article><a href='/x'>Next: {0}</a></article>"
+    assert texts_of(spark, [story.format(n) for n in names]) == [f"A long text about the colour {n} and all that it means" for n in names]
+    noted = "<main><p>Read our rules first</p><p>Text on {0}</p><div class='end'>Thanks for reading</div></main>"
+    assert texts_of(spark, [noted.format(n) for n in names]) == [f"Text on {n}" for n in names]

@@ -1,11 +1,11 @@
 """Main text of web pages by deducing each site's template.
 
-Tokens of a site, here the places of block elements in its pages, that occur
-equally often on every page form an equivalence class.  Classes whose tokens
-stand once on a page are the fixed frame of the template, and they nest by
-place.  The text between the frame's tokens lies in *slots*.  A slot that
-holds an article is kept; menus, notices and text that a whole site repeats are
-left out.
+Tokens of a site are the places of block elements in its pages and the texts in
+them.  Tokens that stand on the same pages, equally often, form an equivalence
+class.  A text in the class of the place around it stands wherever that place does,
+so it belongs to the template, and so do places that hold mostly links.  What is
+left of a page lies in the template's *slots*.  An ``article`` or ``main`` element is
+a hint among these: it is the page's text if it holds at least half of what is left.
 
 The vector of a token's counts over all pages of a site is never built: a sum of
 hashes of (page, count) tells vectors apart, and adds up in any order.
@@ -14,8 +14,8 @@ hashes of (page, count) tells vectors apart, and adds up in any order.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -108,60 +108,76 @@ class PageParser(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-@F.pandas_udf(ArrayType(StructType([
-    StructField("place", StringType()), StructField("n", IntegerType()), StructField("chars", LongType()),
-    StructField("linked", LongType()), StructField("content", LongType())])))
-def place_counts(html: pd.Series) -> pd.Series:
-    """For each place on a page: how often it stands there, the characters right in it, those in links, and a text hash."""
-    def counts(page: str | None) -> list[dict]:
+def token(*parts: str) -> int:
+    """A place, or a place and a text in it, as a number."""
+    digest = blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+@F.pandas_udf(StructType([
+    StructField("page", LongType()), StructField("texts", ArrayType(LongType())),
+    StructField("places", ArrayType(StructType([
+        StructField("token", LongType()), StructField("n", IntegerType()),
+        StructField("chars", LongType()), StructField("linked", LongType())])))]))
+def page_tokens(html: pd.Series) -> pd.DataFrame:
+    """A number for all texts of a page, the tokens of its texts, and its places: how often each stands there, its characters and those in links."""
+    def tokens(page: str | None) -> tuple:
         parsed = PageParser(page)
-        found = {p: {"place": p, "n": n, "chars": 0, "linked": 0, "content": 0} for p, n in parsed.places.items()}
+        found = {p: {"token": token(p), "n": n, "chars": 0, "linked": 0} for p, n in parsed.places.items()}
         for place, text, linked in parsed.pieces:
             if at := found.get(place):
                 at["chars"] += len(text)
                 at["linked"] += linked
-                at["content"] = zlib.crc32(text.encode("utf-8", "replace"), at["content"])
-        return list(found.values())
-    return html.map(counts, na_action=None)
+        texts = {token(place, text) for place, text, _ in parsed.pieces}
+        return token(*(text for _, text, _ in parsed.pieces)), sorted(texts), list(found.values())
+    return pd.DataFrame([tokens(page) for page in html], columns=["page", "texts", "places"])
+
+
+def slots_of(page: str | None, template: dict[int, tuple[int, bool]]) -> str:
+    """The text in a page's slots, its pieces joined by an empty line; ``template`` has the class of each token and whether it holds links."""
+    left = []
+    for place, text, _ in PageParser(page).pieces:
+        around = place
+        while around and token(around) not in template:
+            around = around.rpartition("/")[0]
+        own, links = template.get(token(around), (None, False))
+        if own is None or template.get(token(place, text), (None, False))[0] != own:
+            left.append((text, bool(ARTICLE.search(place)), links))
+    hinted = [text for text, hint, _ in left if hint]
+    others = [text for text, hint, links in left if not hint and not links]
+    if sum(map(len, hinted)) >= sum(map(len, others)):
+        return "\n\n".join(hinted)
+    return "\n\n".join(text for text, _, links in left if not links)
 
 
 @F.pandas_udf(StringType())
-def slot_text(html: pd.Series, slots: pd.Series, frame: pd.Series) -> pd.Series:
-    """The text of a page in its article, or else in ``slots`` and not in ``frame``, its pieces joined by an empty line."""
-    def kept(place: str, slots: set[str], frame: set[str]) -> bool:
-        while place and place not in slots and place not in frame:
-            place = place.rpartition("/")[0]
-        return place not in frame
-
-    def text(page: str | None, slots: set[str], frame: set[str]) -> str:
-        pieces = PageParser(page).pieces
-        article = [t for place, t, _ in pieces if ARTICLE.search(place)]
-        return "\n\n".join(article or [t for place, t, _ in pieces if kept(place, slots, frame)])
-
-    known = lambda places: set() if places is None else set(places)
-    return pd.Series([text(p, known(s), known(f)) for p, s, f in zip(html, slots, frame)], dtype=object)
+def slot_text(html: pd.Series, template: pd.Series) -> pd.Series:
+    known = lambda tokens: {} if tokens is None else {t["token"]: (t["class"], t["links"]) for t in tokens}
+    return pd.Series([slots_of(page, known(tokens)) for page, tokens in zip(html, template)], dtype=object)
 
 
 def site_templates(pages: DataFrame, least_share: float = 0.1) -> DataFrame:
-    """One row per ``site`` with the places of its template: ``slots`` for varying text, and ``frame``.
+    """One row per ``site`` with its ``template``: tokens, the class of each and whether it is a place of links.
 
-    ``pages`` has ``site``, ``page`` and ``html``.  A class is valid if its tokens stand at most
-    once on a page and on ``least_share`` of the site's pages, so a template has few
-    places however many pages a site has.  The text right in a place belongs to the
-    frame if it is the same on all pages of the class, three or more, or mostly links.
+    ``pages`` has ``site`` and ``html``.  A token is valid if it stands on ``least_share`` of the
+    site's pages, so a template has few tokens however many pages a site has.
+    A place must stand at most once on a page, and a text on three pages.
     """
-    tokens = pages.select("site", "page", F.explode(place_counts("html")).alias("t")).select("site", "page", "t.*")
-    sizes = pages.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
-    fixed = (F.min("content") == F.max("content")) & (F.count(F.lit(1)) >= 3) & (F.sum("chars") > 0)
-    seen = tokens.groupBy("site", "place").agg(
+    parsed = pages.select("site", page_tokens("html").alias("t")).select("site", "t.*")
+    distinct = written(parsed.withColumn("page", F.monotonically_increasing_id()), "pages")
+    sizes = distinct.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
+    places = distinct.select("site", "page", F.explode("places").alias("t")).select("site", "page", "t.*", F.lit(1).alias("least"))
+    nothing = F.lit(0).cast("long")
+    texts = distinct.select("site", "page", F.explode("texts").alias("token"), F.lit(1).alias("n"), nothing.alias("chars"),
+                            nothing.alias("linked"), F.lit(3).alias("least"))
+    seen = places.union(texts).groupBy("site", "token").agg(
         F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"),
-        F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"),
-        (fixed | (2 * F.sum("linked") > F.sum("chars"))).alias("is_frame"))
-    valid = seen.join(sizes, "site").where((F.col("most") == 1) & (F.col("pages") >= least_share * F.col("site_pages")))
-    classes = valid.groupBy("site", "vector").agg(F.collect_list(F.struct("place", "is_frame")).alias("tokens"))
-    nested = classes.groupBy("site").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    places = lambda frame: F.transform(F.filter("tokens", lambda t: t["is_frame"] == frame), lambda t: t["place"])
-    return nested.select("site", places(False).alias("slots"), places(True).alias("frame"))
+        F.count(F.lit(1)).alias("pages"), F.max("n").alias("most"), F.max("least").alias("least"),
+        (2 * F.sum("linked") > F.sum("chars")).alias("links"))
+    valid = (seen.where("most = 1 and pages >= least").join(sizes, "site")
+             .where(F.col("pages") >= least_share * F.col("site_pages")))
+    return valid.groupBy("site").agg(F.collect_list(
+        F.struct("token", F.xxhash64("vector").alias("class"), "links")).alias("template"))
 
 
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -173,9 +189,9 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url: str = "url"
     site = F.regexp_extract(F.coalesce(F.lower(F.col(url)), F.lit("")), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
     own = pages.select(F.col(id_col), F.col(url), F.col(html).alias("html"), site.alias("site"))
     # Read back from a table, whose size Spark knows, so that pages move only when it is too large to broadcast.
-    templates = written(site_templates(own.select("site", F.col(id_col).alias("page"), "html")), "templates")
+    templates = written(site_templates(own.select("site", "html")), "templates")
     return (own.join(templates, "site", "left")
-            .select(id_col, url, slot_text("html", "slots", "frame").alias("text")))
+            .select(id_col, url, slot_text("html", "template").alias("text")))
 
 
 ship_by_value(__name__)
