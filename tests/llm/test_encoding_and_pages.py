@@ -47,3 +47,7 @@ def test_the_template_decides_on_every_page(spark):
     assert texts_of(spark, [story.format(n) for n in names]) == [f"A long text about the colour {n} and all that it means" for n in names]
     noted = "<main><p>Read our rules first</p><p>Text on {0}</p><div class='end'>Thanks for reading</div></main>"
     assert texts_of(spark, [noted.format(n) for n in names]) == [f"Text on {n}" for n in names]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    assert texts_of(spark, ["<div class='story'><p>One text</p></div>"] * 4) == ["One text"] * 4

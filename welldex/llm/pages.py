@@ -7,6 +7,7 @@ so it belongs to the template, and so do places that hold mostly links.  What is
 left of a page lies in the template's *slots*.  An ``article`` or ``main`` element is
 a hint among these: it is the page's text if it holds at least half of what is left.
 
+Pages of a site with equal texts count as one, so copies of a page make no template.
 The vector of a token's counts over all pages of a site is never built: a sum of
 hashes of (page, count) tells vectors apart, and adds up in any order.
 """
@@ -160,11 +161,11 @@ def site_templates(pages: DataFrame, least_share: float = 0.1) -> DataFrame:
     """One row per ``site`` with its ``template``: tokens, the class of each and whether it is a place of links.
 
     ``pages`` has ``site`` and ``html``.  A token is valid if it stands on ``least_share`` of the
-    site's pages, so a template has few tokens however many pages a site has.
-    A place must stand at most once on a page, and a text on three pages.
+    site's distinct pages, so a template has few tokens however many pages a site has.
+    A place must stand at most once on a page, and a text on three distinct pages.
     """
     parsed = pages.select("site", page_tokens("html").alias("t")).select("site", "t.*")
-    distinct = written(parsed.withColumn("page", F.monotonically_increasing_id()), "pages")
+    distinct = written(parsed.groupBy("site", "page").agg(F.min(F.struct("places", "texts")).alias("t")).select("site", "page", "t.*"), "pages")
     sizes = distinct.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
     places = distinct.select("site", "page", F.explode("places").alias("t")).select("site", "page", "t.*", F.lit(1).alias("least"))
     nothing = F.lit(0).cast("long")
