@@ -65,3 +65,11 @@ def test_mix_meets_its_targets(docs, rows, no_docs):
     for source, target in targets.items():
         assert abs(sum(r.taken for r in out if r.source == source) - target) <= 2 + total / 5000
     assert mixing.mix_sources(no_docs).count() == 0
+
+
+def test_small_sources_of_a_large_mix_meet_their_targets(spark):
+    sizes = {"a": 3, "b": 40, "c": 2_000_000, "d": 7, None: 2}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())]
+    out = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(abs(r.taken - r.target) < 1 and r.taken > 0 for r in out) and len(out) == 5
+    assert sum(r.taken for r in out) == round(sum(r.target for r in out))

@@ -1,10 +1,10 @@
-"""Mix sources to target weights by handing out equal blocks of words.
+"""Mix sources to target weights, exact to the word.
 
-The mix is cut into equal blocks.  Each block goes to the source with the
-highest quotient ``target / (2 * blocks so far + 1)``, so that after any number
-of blocks every source is within about one block of its share, and each output
-shard, a run of consecutive blocks, has whole-number quotas that keep the mix.
-A source's blocks are then taken from its documents in a seeded order.
+The words of the mix go to the sources by the highest quotient
+``target / (2 * words so far + 1)``.  As every source gets at least the whole part of
+its target, only the last few words are handed out one by one, and each source
+is within a word of its target, however small it is beside the corpus.
+A source's words are then taken from its documents in a seeded order.
 """
 
 from __future__ import annotations
@@ -42,26 +42,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
             .drop("_cap", "_level"))
 
 
-def block_quotas(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """One row per source and shard with its quota: ``source``, ``shard``, ``n_blocks``.
+def word_quotas(targets: DataFrame) -> DataFrame:
+    """Add ``quota``, the whole number of words that each source gives, to ``targets``.
 
-    ``blocks`` is the number of blocks in the whole mix, however large the corpus is.
+    Every source gets the whole part of its target.  The few words left go one each to
+    the sources with the highest quotient among those whose target has a fraction.
     """
     everything = Window.partitionBy()
-    share = F.col("target") / F.sum("target").over(everything) * blocks
-    # No source gets more than one block above its share, so further quotients cannot win.
-    entries = (targets.where("target > 0").withColumn("_most", F.ceil(share).cast("int") + 1)
-               .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_most"))))
-               .withColumn("_quotient", F.col("target") / (2 * F.col("_k") + 1)))
-    order = Window.orderBy(F.col("_quotient").desc(), F.col("source").asc_nulls_last(), "_k")
-    won = entries.withColumn("_turn", F.row_number().over(order) - 1).where(F.col("_turn") < blocks)
-    return (won.groupBy("source", F.floor(F.col("_turn") * shards / blocks).cast("int").alias("shard"))
-            .agg(F.count(F.lit(1)).alias("n_blocks")))
+    whole = F.floor("target")
+    left = F.round(F.sum("target").over(everything)) - F.sum(whole).over(everything)
+    order = Window.orderBy((F.col("target") > whole).desc(), (F.col("target") / (2 * whole + 1)).desc(),
+                           F.col("source").asc_nulls_last())
+    return targets.withColumn("quota", (whole + (F.row_number().over(order) <= left).cast("int")).cast("long"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: int = 2,
-                blocks: int = 16384, shards: int = 16, seed: int = 7) -> DataFrame:
+                seed: int = 7) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``id_col``, ``source``, ``size`` (words), ``source_size``, ``target`` and
@@ -73,15 +70,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     thin = docs.select(F.col(id_col), F.col(source).alias("source"), T.word_count(F.col(text)).alias("size"),
                        F.xxhash64(F.lit(seed), F.col(id_col)).alias("_seeded"))
     placed = running_total(thin, ["source", "_seeded", id_col, "size"], "size", "_start")
-    sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("_start").alias("_first"),
-                                         F.max("_start_all").alias("_all"))
-    targets = source_targets(sizes, weights, share, most)
-    quotas = (block_quotas(targets.select("source", "target"), blocks, shards)
-              .groupBy(F.col("source").alias("_source")).agg(F.sum("n_blocks").alias("_blocks")))
-    quota = F.least(F.round(F.coalesce("_blocks", F.lit(0)) * share * F.col("_all") / blocks),
-                    most * F.col("source_size")).cast("long")
-    per_source = (targets.join(quotas, F.col("source").eqNullSafe(F.col("_source")), "left")
-                  .select(F.col("source").alias("_source"), "source_size", "target", "_first", quota.alias("_quota")))
+    sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("_start").alias("_first"))
+    targets = word_quotas(source_targets(sizes, weights, share, most))
+    per_source = targets.select(F.col("source").alias("_source"), "source_size", "target", "_first", F.col("quota").alias("_quota"))
     at = F.col("_start") - F.col("_first")
     rounds = F.expr("_quota div greatest(source_size, 1)")
     rest = F.expr("_quota % greatest(source_size, 1)")
