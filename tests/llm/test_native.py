@@ -34,6 +34,16 @@ def test_secrets_are_found_and_masked(spark, no_docs):
     assert credentials.find_secrets(no_docs).count() == 0
 
 
+def test_random_keys_of_one_case_are_found(spark):
+    # All keys are made up for this test.
+    lower, upper = "q7x2mz9k4vt1hw8p3rj6", "K7QX2MZ4VTH5WPR3JGN6YBDU"
+    texts = [f"see {lower} here", f"see {upper} here", f"id={lower}", f"{upper}====", "see internationalisation2020",
+             "a-walk-through-the-old-town-in-2020", "REPORT2020REPORT2020REPORT"]
+    found = credentials.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    out = found.select("doc_id", credentials.span_list(F.col("secret_spans")).alias("s")).orderBy("doc_id").collect()
+    assert [r.s for r in out] == ["entropy:4:24", "entropy:4:28", "entropy:0:23", "entropy:0:28", "", "", ""]
+
+
 def test_entropy_window_keeps_its_counts(spark):
     texts = ["aB3" * 9, "f9Kz3LqP0xVt7RbW2mYc5HsDaaaaaaaaaaaa", "Z" * 30]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(credentials.peak_entropy(F.col("t"))).collect()

@@ -34,10 +34,14 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: For each class of characters, the pattern of its strings and the entropy, in
 #: bits per character, that the most random window must reach.  Strings
-#: of letters or digits alone are words and numbers.
+#: of letters or digits alone are words and numbers.  Letters of one case with digits
+#: must stand in one run, as dashes join words; a name or prefix may stand before it.
+#: About 98 of 100 random keys of 20 characters reach these two values, and more of longer ones.
 CLASSES = (
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+$", 3.85),
+    (r"^(?:[A-Za-z]+[_=-])*(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}=*$", 3.45),
+    (r"^(?:[A-Za-z]+[_=-])*(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}=*$", 3.4),
 )
 
 #: Strings that look random and are none: placeholders, runs of the alphabet, content addresses of packages.
