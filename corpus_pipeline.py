@@ -41,10 +41,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Repeat or drop documents so that the sources reach their target weights.
 
     A document appears as many times as the mix takes it, rounded to whole copies.
+    Documents without an id are told apart by source and text.
     """
-    copies = (mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max(F.round(F.try_divide("taken", "size"))).cast("int").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
+    known = docs.withColumn("_key", F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).alias("text")))
+    copies = (mixing.mix_sources(known, "_key").groupBy(F.col("_key").alias("_id"))
+              .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_copies")).where("_copies > 0"))
+    return (known.join(copies, F.col("_key") == F.col("_id"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
 
 

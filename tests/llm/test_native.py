@@ -7,6 +7,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from welldex.llm import credentials, mixing, quality, sharding
 
 
@@ -83,3 +84,10 @@ def test_small_sources_of_a_large_mix_meet_their_targets(spark):
     out = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert all(abs(r.taken - r.target) < 1 and r.taken > 0 for r in out) and len(out) == 5
     assert sum(r.taken for r in out) == round(sum(r.target for r in out))
+
+
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    rows = [(None, "one two three", "a"), (None, "four five", "a"), (3, "six seven", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    assert {r.text for r in whole if r.doc_id is None} == {"one two three", "four five"}
