@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, credentials, mixing, near_text, near_vectors, pages, quality, sharding, suffixes,
-               word_runs)
+from . import (bpe, centroids, compression, credentials, mixing, near_text, near_vectors, pages, quality,
+               sharding, suffixes, word_runs)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,20 @@ def remove_later_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove runs of 50 words from all documents but the first that holds them, as digests of what is left."""
     left = word_runs.remove_repeated_words(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from three quarters of the labelled ones."""
+    quarter = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(quarter != 2)
+    scored = compression.score(docs, compression.fit(docs, labels))
+    return scored.select("doc_id", (quarter == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every embedding of 64 numbers to one of 40 centroids, with a digest of the centroid."""
+    found = centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
