@@ -6,13 +6,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
+for folder in (ROOT, os.path.join(ROOT, "tests")):
+    if folder not in sys.path:
+        sys.path.insert(0, folder)
 
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (and ``odd``)."""
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")

@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -5,6 +6,11 @@ from pyspark.sql import functions as F
 CATALOG_SCHEMA = "path string, name string, type string, ext_norm string, top_folder string, tags string, well string"
 
 
+def data_root() -> str:
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (and ``odd``)."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def catalog_rows(spark, rows):
     """A raw catalog DataFrame from tuples (path, name, type, ext_norm, top_folder, tags, well)."""
     return spark.createDataFrame(rows, CATALOG_SCHEMA)
@@ -41,4 +47,4 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-__all__ = ["F", "catalog_rows", "as_dicts", "multiset", "raw_catalog", "no_python_eval", "plan_text"]
+__all__ = ["F", "data_root", "catalog_rows", "as_dicts", "multiset", "raw_catalog", "no_python_eval", "plan_text"]

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from welldex.plans import catalog_jobs, dossier_jobs, report_jobs
 from welldex.plans.oracles import ORACLE_SQL
 

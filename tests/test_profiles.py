@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from welldex.operators import dossiers, evaluation, reports
 from welldex.plans import dossier_jobs, report_jobs, truth_jobs
 
