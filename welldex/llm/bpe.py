@@ -1,12 +1,15 @@
-"""Byte-pair encoding by an automaton compiled from the merge list.
-
-The automaton reads tokens.  Its states are the last token read, and it accepts
-exactly the sequences that merging in order of priority would give.  Each merge
-``(u, v)`` adds one gadget: ``v`` no longer follows ``u``, and the new token
-``uv`` may stand where ``u`` could and be followed by what could follow ``v``.
-Later merges do not change what a gadget copied.  The arcs out of a state are
-filled into the transition table when a word first needs them, because the whole
-table has the square of the vocabulary's size.
+"""Byte-pair encoding by a deterministic automaton compiled from the merge list.
+
+Merging in order of priority gives one sequence of tokens for a word, and the tokens up to
+any place in it are those of the part before that place.  So a state only needs to know the
+last token at each place that a longer token may still start from.  A word takes one step of
+the transition table per character and then reads its tokens off the states it went through.
+
+Which tokens may follow each other is built up merge by merge.  Each merge ``(u, v)`` adds one
+gadget: ``v`` no longer follows ``u``, and the new token ``uv`` may stand where ``u`` could and
+be followed by what could follow ``v``.  Later merges do not change what a gadget copied.  States
+and steps are added to the table when a word first needs them, because the whole table is far
+larger than the part that texts use.
 """
 
 from __future__ import annotations
@@ -21,14 +24,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from ..shipping import ship_by_value
+from ..shipping import kept_in_worker, ship_by_value
 
 BASE = -1
+#: Rows encoded at a time.
+ROWS = 500
+LETTERS = [c for c in map(chr, range(ord("A"), 0x100)) if c.isalpha() and c not in "ªµº"]
+PLAIN = re.compile("([%s]+)([.,;:!?]*)" % "".join(LETTERS)).fullmatch
+NOTHING = re.compile("(?!)").fullmatch
+
+
+class State(dict):
+    """A row of the transition table: the next state for each character.
+
+    ``text`` is the end of what was read that a token may still begin with, and ``tokens`` the
+    last token at its start and after each of its characters.
+    """
+
+    __slots__ = ("automaton", "text", "tokens", "token", "size")
+
+    def __init__(self, automaton: MergeAutomaton, text: str, tokens: tuple, size: int):
+        self.automaton, self.text, self.tokens = automaton, text, tokens
+        self.token, self.size = tokens[-1], size
+
+    def __missing__(self, symbol: str) -> State:
+        after = self[symbol] = self.automaton.step(self, symbol)
+        return after
 
 
 class MergeAutomaton:
     """Encodes words, strings of the vocabulary's characters, and emits labels of token ids."""
 
+    #: States kept; the table is then built anew.
+    STATES = 300_000
+
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str):
         self.ids, self.word_end = vocab, word_end
         self.prefixes = {token[:k] for token in vocab for k in range(1, len(token) + 1)}
@@ -38,10 +67,10 @@ class MergeAutomaton:
             u, v = vocab[left], vocab[right]
             self.rule.setdefault((u, v), rank)
             self.merged.setdefault(vocab[left + right], (rank, u, v))
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.restart()
 
     def follows(self, x: int, y: int) -> bool:
-        """Whether the automaton has an arc labelled ``y`` out of state ``x``."""
+        """Whether token ``y`` may stand after token ``x``."""
         known = self.arcs.get((x, y))
         if known is None:
             known = self.arcs[x, y] = self._compile(x, y)
@@ -64,35 +93,45 @@ class MergeAutomaton:
             if born_y == before:
                 y = y_start
 
-    def encode(self, word: str) -> list[int]:
-        """The one path through the automaton that spells ``word``.
+    def restart(self) -> None:
+        self.arcs: dict[tuple[int, int], bool] = {}
+        self.states: dict[tuple | int, State] = {}
+        self.start = State(self, "", (None,), 0)
+
+    def step(self, state: State, symbol: str) -> State:
+        """The state after ``symbol``, a character or the last one with the mark of a word's end."""
+        text = state.text + symbol
+        width = len(text) - len(symbol)
+        for start in range(width + 1):
+            token, before = self.ids.get(text[start:]), state.tokens[start]
+            if token is not None and (before is None or self.follows(before, token)):
+                break
+        else:
+            raise ValueError(f"the vocabulary has no token for {symbol!r}")
+        if len(symbol) > 1:  # the word ends here
+            return self.states.setdefault(token, State(self, "", (token,), width + 1 - start))
+        tokens = (*state.tokens, token)
+        keep = next((k for k in range(width + 1) if text[k:] in self.prefixes), width + 1)
+        text, tokens, size = text[keep:], tokens[keep:], width + 1 - start
+        return self.states.setdefault((text, tokens, size), State(self, text, tokens, size))
 
-        Every path to a position ends in the same state, so each position is entered
-        once; long tokens are tried first, as they mostly lead to the end.
-        """
-        n = len(word)
-        came: dict[int, tuple[int | None, int]] = {}  # the token that ends at a position, and its start
-        ways: list[tuple[int, int, int | None]] = [(0, 0, None)]
-        while n not in came:
-            end, start, token = ways.pop()
-            if end in came:
-                continue
-            came[end] = (token, start)
-            for stop in range(end + 1, n):
-                piece = word[end:stop]
-                if piece not in self.prefixes:
-                    break
-                step = self.ids.get(piece)
-                if step is not None and (token is None or self.follows(token, step)):
-                    ways.append((stop, end, step))
-            step = self.ids.get(word[end:] + self.word_end) if end < n else None
-            if step is not None and (token is None or self.follows(token, step)):
-                ways.append((n, end, step))
-        path, at = [], n
+    def encode(self, word: str) -> list[int]:
+        """The tokens of ``word``, read back from the states that it leads through."""
+        if not word:
+            return []
+        if len(self.states) > self.STATES:
+            self.restart()
+        state, path = self.start, []
+        for symbol in word[:-1]:
+            state = state[symbol]
+            path.append(state)
+        state = state[word[-1] + self.word_end]
+        tokens, at = [state.token], len(word) - state.size
         while at:
-            token, at = came[at]
-            path.append(token)
-        return path[::-1]
+            state = path[at - 1]
+            tokens.append(state.token)
+            at -= state.size
+        return tokens[::-1]
 
 
 class WordCodec:
@@ -102,8 +141,8 @@ class WordCodec:
     applied by the automaton.
     """
 
-    #: Encoded chunks kept per task; the memory is then reused.
-    REMEMBERED = 400_000
+    #: Encoded chunks kept; the memory is then reused.
+    REMEMBERED = 150_000
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -116,26 +155,30 @@ class WordCodec:
         tokenizer = Tokenizer.from_str(definition)
         self.normalize = tokenizer.normalizer.normalize_str
         self.words = tokenizer.pre_tokenizer.pre_tokenize_str
+        # How the file spells each letter, for chunks of letters and closing marks, which it may cut in just two.
+        self.spelt = {ord(c): "".join(self._cut(c)) for c in LETTERS}
+        self.simple = PLAIN if self._cut("Ab.,") == ["ab", ".,"] else NOTHING
         self.chunks: dict[str, bytes] = {}
-        self.known: dict[str, array] = {}
+
+    def _cut(self, text: str) -> list[str]:
+        return [word for word, _ in self.words(self.normalize(text))]
+
+    def _word(self, word: str) -> bytes:
+        return array("I", self.automaton.encode(word)).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = array("I")
+        plain = self.simple(chunk)
+        if plain:
+            word, marks = plain.groups()
+            word = word.lower() if word.isascii() else word.translate(self.spelt)
+            return self._word(word) + self._word(marks) if marks else self._word(word)
+        out = []
         for part in self.split.split(chunk) if self.special else [chunk]:
             if part in self.special:
-                ids.append(self.special[part])
-            elif part.isascii() and part.isalpha():  # one word, which only needs its case changed
-                ids.extend(self._word(part.lower()))
+                out.append(array("I", [self.special[part]]).tobytes())
             elif part:
-                for word, _ in self.words(self.normalize(part)):
-                    ids.extend(self._word(word))
-        return ids.tobytes()
-
-    def _word(self, word: str) -> array:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.known[word] = array("I", self.automaton.encode(word))
-        return ids
+                out.extend(map(self._word, self._cut(part)))
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers.
@@ -148,7 +191,6 @@ class WordCodec:
             if ids is None:
                 if len(self.chunks) >= self.REMEMBERED:
                     self.chunks.clear()
-                    self.known.clear()
                 ids = self.chunks[chunk] = self._chunk(chunk)
             out.append(ids)
         return b"".join(out)
@@ -168,8 +210,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decod
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(definition.value)
-        for batch in batches:
+        codec = kept_in_worker("codec", definition.value, lambda: WordCodec(definition.value))
+        # A few rows at a time, as a batch can hold long texts, and ids and decoded texts come on top.
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             ids = [codec.encode(t or "") for t in batch[text].to_pylist()]
             new = {"token_ids": pa.array(ids, pa.binary())}
             if decode:
