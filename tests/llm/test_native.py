@@ -45,6 +45,16 @@ def test_random_keys_of_one_case_are_found(spark):
     assert [r.s for r in out] == ["entropy:4:24", "entropy:4:28", "entropy:0:23", "entropy:0:28", "", "", ""]
 
 
+def test_no_string_is_too_long_for_the_search(spark):
+    # Random strings made up for this test; a real text may hold an embedded image as long as these.
+    letters = credentials.SYMBOLS[:62]
+    image = "".join(letters[k * k * 7919 % 61 + k % 2] for k in range(2_000_000))
+    texts = ["ab-" * 200_000 + "1", "ab-" * 20_000 + "q7x2mz9k4vt1hw8p3rj6", image, "Zz1" * 500_000 + "Q7x2mZ9k4vT1hw8P3rj6"]
+    found = credentials.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    out = found.select("doc_id", credentials.span_list(F.col("secret_spans")).alias("s")).orderBy("doc_id").collect()
+    assert [r.s for r in out] == ["", f"entropy:0:{len(texts[1])}", f"entropy:0:{len(image)}", f"entropy:0:{len(texts[3])}"]
+
+
 def test_entropy_window_keeps_its_counts(spark):
     texts = ["aB3" * 9, "f9Kz3LqP0xVt7RbW2mYc5HsDaaaaaaaaaaaa", "Z" * 30]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(credentials.peak_entropy(F.col("t"))).collect()

@@ -49,6 +49,19 @@ def test_vectors_link_by_cosine_within_a_label(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (count[i], low[i], low[i] == i) for i in low}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = random.Random(6)
+    rows = []
+    for size, n in ((16, 40), (5, 12), (3, 2)):
+        base = [[rng.gauss(0, 1) for _ in range(size)] for _ in range(n // 2)]
+        rows += base + [[x * 1.5 for x in v] for v in base]
+    found = near_vectors(spark.createDataFrame([(i, v, 0) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")).collect()
+    cos = lambda a, b: len(a) == len(b) and sum(x * y for x, y in zip(a, b)) / math.sqrt(sum(x * x for x in a) * sum(y * y for y in b))
+    links = [(i, j) for i, v in enumerate(rows) for j, w in enumerate(rows) if i < j and cos(v, w) >= 0.93]
+    low = groups(range(len(rows)), links)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (sum(i in p for p in links), low[i]) for i in low}
+
+
 def test_links_beside_a_vector_with_many_copies(spark):
     rng = random.Random(2)
     draw = lambda: [rng.gauss(0, 1) for _ in range(16)]

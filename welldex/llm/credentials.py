@@ -31,17 +31,22 @@ WINDOW = 20
 #: Long strings with a digit, which every class below asks for.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Windows that start within so many characters are measured in one go.
+STRETCH = 1000
+#: The counts of so many symbols share a whole number, with 5 bits each.
+PACKED = 12
 
 #: For each class of characters, the pattern of its strings and the entropy, in
 #: bits per character, that the most random window must reach.  Strings
 #: of letters or digits alone are words and numbers.  Letters of one case with digits
-#: must stand in one run, as dashes join words; a name or prefix may stand before it.
+#: must stand in one run, as dashes join words; a name or prefix may stand before it, which is
+#: read without a way back, so that no string is too long.
 #: About 98 of 100 random keys of 20 characters reach these two values, and more of longer ones.
 CLASSES = (
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+$", 3.85),
-    (r"^(?:[A-Za-z]+[_=-])*(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}=*$", 3.45),
-    (r"^(?:[A-Za-z]+[_=-])*(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}=*$", 3.4),
+    (r"^(?:[A-Za-z]++[_=-])*+(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}=*$", 3.45),
+    (r"^(?:[A-Za-z]++[_=-])*+(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}=*$", 3.4),
 )
 
 #: Strings that look random and are none: placeholders, runs of the alphabet, content addresses of packages.
@@ -78,25 +83,28 @@ def _long_enough(located: Column) -> Column:
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy of any ``window`` consecutive characters of ``value``.
 
-    The window keeps a count per symbol.  A step adds one character and drops one,
-    and corrects the sum of ``n * log2(n)`` by these two counts alone.
+    The window keeps a count per symbol, several of them packed into one whole number.  A
+    step adds one character and drops one, and corrects the sum of ``n * log2(n)`` by these two
+    counts alone.  ``window`` is 30 at most.
     """
     weight = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)))
+    units = F.array(*(F.lit(1 << 5 * k).cast("long") for k in range(PACKED)))
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
-    zero = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS) + 1).alias("counts"),
+    zero = F.struct(F.array_repeat(F.lit(0).cast("long"), len(SYMBOLS) // PACKED + 1).alias("counts"),
                     F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+    symbol = lambda code: F.struct((code / PACKED).cast("int").alias("at"), F.get(units, (code % PACKED).cast("int")).alias("unit"))
 
     def slide(all_codes: Column) -> Column:
         steps = F.transform(all_codes, lambda c, i: F.struct(
-            c.alias("new"), F.when(i >= window, F.get(all_codes, i - window)).alias("old"), i.alias("i")))
+            symbol(c).alias("new"), F.when(i >= window, symbol(F.get(all_codes, i - window))).alias("old"), i.alias("i")))
+        part = lambda c, k: F.when(k == c["at"], c["unit"]).otherwise(0)
 
         def step(s: Column, p: Column) -> Column:
-            same = p["new"].eqNullSafe(p["old"])
-            gain = lambda code, by: F.get(weight, F.get(s["counts"], code) + by) - F.get(weight, F.get(s["counts"], code))
-            total = F.when(same, s["sum"]).otherwise(
-                s["sum"] + gain(p["new"], 1) + F.coalesce(gain(p["old"], -1), F.lit(0.0)))
-            counts = F.transform(s["counts"], lambda n, c: n + (c == p["new"]).cast("int")
-                                 - F.coalesce((c == p["old"]).cast("int"), F.lit(0)))
+            new, old = p["new"], p["old"]
+            count = lambda c: F.call_function("div", F.get(s["counts"], c["at"]), c["unit"]).bitwiseAND(31).cast("int")
+            gain = lambda c, by: F.get(weight, count(c) + by) - F.get(weight, count(c))
+            total = F.when(new.eqNullSafe(old), s["sum"]).otherwise(s["sum"] + gain(new, 1) + F.coalesce(gain(old, -1), F.lit(0.0)))
+            counts = F.transform(s["counts"], lambda n, k: n + part(new, k) - part(old, k))
             return F.struct(counts.alias("counts"), total.alias("sum"), F.when(
                 p["i"] >= window - 1, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
 
@@ -106,14 +114,27 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _is_random(value: Column) -> Column:
-    """Whether a string of one character class reaches that class's entropy and is on no allow-list."""
+    """Whether a string of one character class reaches that class's entropy and is on no allow-list.
+
+    A long string is measured stretch by stretch until one is random enough; a stretch goes on
+    far enough for the windows that start in it.  With n different characters it has an entropy of
+    log2(n) at most, which passes over long patterns.
+    """
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    return F.when(least.isNull() | allowed, F.lit(False)).otherwise(peak_entropy(value) >= least)
+    ahead = f"(?=(.{{{WINDOW},{STRETCH + WINDOW - 1}}})).{{1,{STRETCH}}}"
+    stretches = F.regexp_extract_all(value, F.lit(ahead), F.lit(1))
+
+    def reached(bits: Column) -> Column:
+        varied = lambda s: F.size(F.array_distinct(F.split(s, ""))) >= F.pow(F.lit(2), bits)
+        return F.exists(stretches, lambda s: F.when(varied(s), peak_entropy(s) >= bits).otherwise(False))
+
+    # The transform works out the class of the whole string once, not once a stretch.
+    return F.when(least.isNull() | allowed, F.lit(False)).otherwise(F.transform(F.array(least), reached)[0])
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
