@@ -94,24 +94,35 @@ def fit_tree(sample: np.ndarray, total: int, seed: int) -> list[tuple]:
     return nodes
 
 
-def _deal(trees: list[list]):
+def by_length(vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length among ``vectors``: the length, the places of its vectors, and these as unit vectors."""
+    sizes = np.array([len(v) for v in vectors])
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        yield int(size), rows, unit(np.stack(vectors[rows]))
+
+
+def _deal(trees: dict[int, list[list]]):
+    """Send each row to its leaf in every tree for vectors of its length; a length without trees has one node in each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            vectors = unit(np.stack(batch["vector"].to_numpy(zero_copy_only=False)))
-            for number, nodes in enumerate(trees):
-                todo = [(0, np.arange(len(vectors)))]
-                while todo:
-                    node, rows = todo.pop()
-                    if nodes[node] is not None:
-                        direction, middle, margin, low, high = nodes[node]
-                        at = vectors[rows] @ direction
-                        todo += [(low, rows[at <= middle + margin]), (high, rows[at >= middle - margin])]
-                    elif len(rows):
-                        own = batch.take(pa.array(rows))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(rows), number << 32 | node)), *own.columns], ["leaf", *own.schema.names])
+        for whole in batches:
+            for size, places, vectors in by_length(whole["vector"].to_numpy(zero_copy_only=False)):
+                batch = whole.take(pa.array(places))
+                yield from _dealt(batch, vectors, trees.get(size, [[None]] * TREES))
+
+    def _dealt(batch: pa.RecordBatch, vectors: np.ndarray, trees: list[list]) -> Iterator[pa.RecordBatch]:
+        for number, nodes in enumerate(trees):
+            todo = [(0, np.arange(len(vectors)))]
+            while todo:
+                node, rows = todo.pop()
+                if nodes[node] is not None:
+                    direction, middle, margin, low, high = nodes[node]
+                    at = vectors[rows] @ direction
+                    todo += [(low, rows[at <= middle + margin]), (high, rows[at >= middle - margin])]
+                elif len(rows):
+                    own = batch.take(pa.array(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), number << 32 | node)), *own.columns], ["leaf", *own.schema.names])
     return run
 
 
@@ -149,15 +160,16 @@ def cosine(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
-def count_links(members: DataFrame, least: float, dimensions: int) -> DataFrame:
+def count_links(members: DataFrame, least: float, longest: int) -> DataFrame:
     """Add ``n_links`` to ``members`` (``id``, ``component``, ``unit``, ``copies``): others of the component with a cosine of ``least``.
 
     A member stands for ``copies`` equal vectors, which are linked with each other.
     Vectors within half the greatest angle of the component's mean are all linked
     with each other, so they are only counted.  The others are compared one by one.
+    A component's vectors have one length, ``longest`` at most.
     """
-    mean = members.groupBy("component").agg(
-        F.array(*(F.avg(F.col("unit")[k]) for k in range(dimensions))).alias("_mean"))
+    mean = members.groupBy("component").agg(F.filter(
+        F.array(*(F.avg(F.get("unit", F.lit(k))) for k in range(longest))), F.isnotnull).alias("_mean"))
     length = F.sqrt(F.greatest(cosine(F.col("_mean"), F.col("_mean")), F.lit(1e-300)))
     placed = written(members.join(mean, "component")
                      .withColumn("core", cosine(F.col("unit"), F.col("_mean")) >= half_angle(least) * length).drop("_mean"), "members")
@@ -180,29 +192,27 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str = "embeddi
 
     Returns one row per input row: ``id_col``, ``n_links``, ``component_id`` (the smallest
     id reachable) and ``kept`` (whether that is its own).  Vectors that are null, empty,
-    zero or hold a null or a non-finite number, those of another length than most, and
-    rows without a label or an id link with nothing.  Ids should be unique.
+    zero or hold a null or a non-finite number, and rows without a label or an id link with
+    nothing.  Vectors of different lengths are never linked.  Ids should be unique.
     """
     numbers = F.transform(F.col(vector), lambda x: x.cast("double"))
     spark = rows.sparkSession
     fine = lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
     all_rows = rows.select(F.col(id_col).alias("id"), F.col(label).alias("label"), numbers.alias("vector"))
     good = all_rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", fine) & F.exists("vector", lambda x: x != 0))
-    shape = good.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if shape is None:
-        return rows.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"), F.lit(True).alias("kept"))
-    good = good.where(F.size("vector") == shape["d"])
     # Equal vectors count as one, known by their smallest id, so that no leaf or task fills up with copies.
     groups = written(good.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    sample = groups.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toPandas()["vector"]
-    sample = unit(np.stack(sample.to_numpy()))
-    total = groups.count()
-    trees = [fit_tree(sample, total, seed) for seed in range(TREES)]
+    total, longest = groups.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    if not total:
+        return rows.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"), F.lit(True).alias("kept"))
+    sample = groups.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toPandas()["vector"].to_numpy()
+    trees = {size: [fit_tree(vectors, total * len(vectors) // len(sample), seed) for seed in range(TREES)]
+             for size, _, vectors in by_length(sample)}
     dealt = (groups.select("id", "label", "vector")
              .mapInArrow(_deal(trees), f"leaf long, id long, label {dict(good.dtypes)['label']}, vector array<double>")
-             .select(F.xxhash64("leaf", "label").alias("key"), "id", "vector"))
+             .select(F.xxhash64("leaf", "label", F.size("vector")).alias("key"), "id", "vector"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = (in_parts(dealt, max(LEAF, PART // shape["d"])).repartition(n, "block").sortWithinPartitions("block", "id")
+    links = (in_parts(dealt, max(LEAF, PART // longest)).repartition(n, "block").sortWithinPartitions("block", "id")
              .mapInArrow(_compare(least), "a long, b long"))
     found = components(links)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
@@ -210,7 +220,7 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str = "embeddi
                .where("component is not null or copies > 1")
                .select("id", F.coalesce("component", "id").alias("component"), "copies",
                        F.transform("vector", lambda x: x / F.col("_norm")).alias("unit")))
-    counted = count_links(members, least, shape["d"]).withColumnRenamed("id", "_id")
+    counted = count_links(members, least, longest).withColumnRenamed("id", "_id")
     linked = (groups.join(counted, F.col("id") == F.col("_id"))
               .select(F.col("label").alias("_label"), F.col("vector").alias("_vector"), "component", "n_links"))
     component = F.coalesce("component", "id")
