@@ -43,11 +43,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A document appears as many times as the mix takes it, rounded to whole copies.
     Documents without an id are told apart by source and text.
     """
-    known = docs.withColumn("_key", F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).alias("text")))
-    copies = (mixing.mix_sources(known, "_key").groupBy(F.col("_key").alias("_id"))
-              .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_copies")).where("_copies > 0"))
-    return (known.join(copies, F.col("_key") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).alias("text"))
+    known = docs.select(F.struct("*").alias("doc"), key.alias("key"), "text", "source")
+    copies = (mixing.mix_sources(known.select("key", "text", "source"), "key").groupBy(F.col("key").alias("id"))
+              .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")).where("copies > 0"))
+    return (known.join(copies, F.col("key") == F.col("id"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
