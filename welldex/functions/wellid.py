@@ -16,12 +16,10 @@ from .text import WHITESPACE, col_of, full_match, strip
 # A valid canonical id, matched against the whole value.
 CANONICAL_ID = r"15/9-F-\d{1,2}[A-Za-z]?"
 
-# The loose token used to find ids in paths (case-insensitive, no boundaries).
-# It takes a following letter, so "15_9_F_27_Drilling" yields "15_9_F_27_D".
-LOOSE_TOKEN = r"15[ _/\\]9[ _-]?F[ _-]?\d{1,2}(?:[ _]?[A-Za-z])?"
-
-# The loose token with Python's Unicode digits, for Java regexes.
-LOOSE_TOKEN_U = r"15[ _/\\]9[ _-]?F[ _-]?\p{Nd}{1,2}(?:[ _]?[A-Za-z])?"
+# The loose token used to find ids in paths (case-insensitive, no boundaries), with
+# ``\p{Nd}`` for any decimal digit.  It takes a following letter, so "15_9_F_27_Drilling"
+# yields "15_9_F_27_D".
+LOOSE_TOKEN = r"15[ _/\\]9[ _-]?F[ _-]?\p{Nd}{1,2}(?:[ _]?[A-Za-z])?"
 
 # The strict token used to find wells named in a file name or path
 # (case-insensitive); group 1 is the number and group 2 the optional letter.
@@ -42,26 +40,6 @@ def _canonical_steps(c: Column) -> Column:
     return F.regexp_replace(s, r"(?U)(15/9-F-\d{1,2})[ _]([A-Za-z])\z", "$1$2")
 
 
-def _upper_final_letter(s: Column) -> Column:
-    # A final lower-case letter after the number is upper-cased.  Written without
-    # a conditional so that ``s`` is computed once.
-    head = F.regexp_replace(s, r"(?U)(15/9-F-\d{1,2})[a-z]\z", "$1")
-    letter = F.regexp_extract(s, r"(?U)15/9-F-\d{1,2}([a-z])\z", 1)
-    return F.concat(head, F.upper(letter))
-
-
-def canonical_form(c: str | Column) -> Column:
-    """Rewrite a raw id into canonical spelling, without checking validity.
-
-    Steps, in order: strip and turn backslashes into slashes; a leading ``15_9`` or
-    ``15 9`` becomes ``15/9``; every capital ``F`` with at most one space, ``_`` or
-    ``-`` on each side becomes ``F-``; ``15/9F-`` becomes ``15/9-F-``; runs of
-    hyphens collapse; one space or ``_`` before a final letter is removed and a
-    final lower-case letter is upper-cased.
-    """
-    return _upper_final_letter(_canonical_steps(col_of(c)))
-
-
 def is_canonical(c: str | Column) -> Column:
     """True when the value is wholly a canonical well id."""
     return full_match(c, CANONICAL_ID, "U")
@@ -71,12 +49,14 @@ _VALID = rf"(?U)\A({CANONICAL_ID})\z"
 
 
 def canonical_or_empty(c: str | Column) -> Column:
-    """The canonical form of ``c`` when it is a valid id, else ``""``.
+    """The canonical spelling of a raw id if that is a valid id, else ``""``.
 
-    Same result as validating ``canonical_form(c)``: a valid value holds no
-    letters besides its ``F`` and the final letter, so upper-casing the whole
-    extracted id only upper-cases that letter.  Written this way, the rewrite
-    steps appear once in the expression and run once per row.
+    Steps, in order: strip and turn backslashes into slashes; a leading ``15_9`` or
+    ``15 9`` becomes ``15/9``; every capital ``F`` with at most one space, ``_`` or
+    ``-`` on each side becomes ``F-``; ``15/9F-`` becomes ``15/9-F-``; runs of
+    hyphens collapse; one space or ``_`` before a final letter is removed and a
+    final lower-case letter is upper-cased.  A valid id holds no other lower-case letter, so
+    all of it is upper-cased, and the steps run once per row.
     """
     return F.upper(F.regexp_extract(_canonical_steps(col_of(c)), _VALID, 1))
 
@@ -130,7 +110,7 @@ def layout_well(path: str | Column, top_folder: str | Column,
 
 def text_well(path: str | Column) -> Column:
     """Canonical id of the first loose token anywhere in the path, if that one is valid."""
-    first = F.regexp_extract(slashed(path), rf"(?iu)({LOOSE_TOKEN_U})", 1)
+    first = F.regexp_extract(slashed(path), rf"(?iu)({LOOSE_TOKEN})", 1)
     # Valid tokens are rewritten behind a NUL marker; anything else yields "".
     marked = F.regexp_replace(first, rf"\A{VALID_TOKEN}\z", "\u0000$1$2")
     rest = F.upper(F.regexp_extract(marked, r"\A\u0000(.+)\z", 1))

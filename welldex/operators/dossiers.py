@@ -260,7 +260,7 @@ def safe_folder_expr(well="well") -> Column:
     return F.replace(F.col(well), F.lit("/"), F.lit("_"))
 
 
-def _item_line(item: Column) -> Column:
+def item_line(item: Column) -> Column:
     refs = item["foreign_ref_wells"]
     note = F.when(F.size(refs) > 0,
                   F.concat(F.lit(" (foreign-ref: "), F.array_join(refs, ", "), F.lit(")")))
@@ -277,7 +277,7 @@ def render_manifest_markdown(items: DataFrame, description: str = MANIFEST_DESCR
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_list(_item_struct())).alias("items"))
     section = F.concat(F.lit("## "), F.col("bucket"), F.lit("\n\n"),
-                       F.array_join(F.transform("items", _item_line), "\n"), F.lit("\n\n"))
+                       F.array_join(F.transform("items", item_line), "\n"), F.lit("\n\n"))
     summary_line = F.concat(F.lit("- **"), F.col("bucket"), F.lit("**: "), F.col("n").cast("string"))
     per_bucket = per_bucket.select("well", bucket_rank_expr().alias("rank"), "bucket",
                                    summary_line.alias("line"), section.alias("section"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.text import WHITESPACE_SQL
 from ..operators import binding, dossiers, whitelist
-from ..session import run_folder
-from ..sources.catalog import read_bound_catalog, read_written_bound_catalog, whitelist_ids
-from ..sources.sinks import write_catalog, write_whitelist
+from ..session import checkpoint_root, run_folder, settled
+from ..sources import versions
+from ..sources.catalog import BOUND_COLUMNS, read_written_bound_catalog, whitelist_ids
+from ..sources.catalog import read_catalog as read_raw_catalog
+from ..sources.sinks import write_whitelist
 from . import tables
 
 # Oracle SQL (DuckDB, tables as views named after them) for the catalog readers.
@@ -33,17 +35,41 @@ WHERE top_folder NOT IN ({", ".join(f"'{f}'" for f in rules.EXCLUDED_FOLDERS)})
 """
 
 
+def published_root(spark: SparkSession) -> str:
+    """Where this cluster's bound catalogs are published."""
+    return f"{checkpoint_root(spark)}/welldex-published/bound-catalog"
+
+
+def publish_bound_catalog(spark: SparkSession, bound: DataFrame, root: str, source: str = "") -> DataFrame:
+    """Publish ``bound`` as the next version under ``root`` and return it as read back.
+
+    Rows are laid out by well, a large well over many files, so that later jobs on
+    some wells skip the other files by their statistics.
+    """
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = bound.select(*BOUND_COLUMNS).repartitionByRange(files, "well_final", "path").sortWithinPartitions("well_final", "path")
+    return read_written_bound_catalog(spark, versions.publish(laid_out, root, source).folder)
+
+
 def bound_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with the excluded folder dropped and every row bound.
 
-    The binding runs once and is written to a fresh folder under the checkpoint
-    folder; the jobs that follow read that table.  Left lazy, the binding rules
-    would be copied into every filter the optimizer derives from a later join or
-    filter on the well and pushed into the raw scan, running them again there.
+    Reads the published version made from the catalog's present files, if there is one.
+    Otherwise rows are bound as they are read, and nothing is written.
     """
-    out = run_folder(spark, "bound-catalog")
-    write_catalog(binding.bind_catalog(tables.catalog(spark, data_dir)), out)
-    return read_written_bound_catalog(spark, out)
+    source = versions.source_mark(spark, tables.table_path(data_dir, "catalog"))
+    version = versions.latest(spark, published_root(spark), source)
+    if version is not None:
+        return read_written_bound_catalog(spark, version.folder)
+    bound = binding.bind_catalog(tables.catalog(spark, data_dir))
+    return bound.withColumn("well_final", settled(F.col("well_final")))
+
+
+def trusted_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bound rows of the trusted folders; only these are read and bound."""
+    rows = tables.catalog(spark, data_dir).where(F.col("top_folder").isin(list(rules.TRUSTED_FOLDERS)))
+    bound = binding.bind_catalog(rows)
+    return bound.withColumn("well_final", settled(F.col("well_final")))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,25 +107,22 @@ def bind_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return binding.bind_wells(tables.catalog(spark, data_dir))
 
 
-def bind_catalog_job(spark: SparkSession, catalog_path: str, out_path: str,
-                     fmt: str = "parquet", mode: str = "errorifexists") -> dict:
-    """Read a raw catalog, drop the excluded folder, bind, write the bound catalog.
+def bind_catalog_job(spark: SparkSession, catalog_path: str, root: str, out_dir: str) -> DataFrame:
+    """Read a raw catalog, drop the excluded folder, bind every row and publish the result under ``root``.
 
-    Returns the overall and per-folder bind rates, computed from the written table.
+    Writes the overall bind rate to ``<out_dir>/summary`` and the rates by folder to
+    ``<out_dir>/by_folder``.  Returns the bound catalog.
     """
-    from ..sources.catalog import read_catalog as read_raw
-    write_catalog(binding.bind_catalog(read_raw(spark, catalog_path)), out_path, fmt, mode)
-    bound = read_bound_catalog(spark, out_path, fmt)
-    return {"summary": binding.binding_summary(bound).collect()[0].asDict(),
-            "by_folder": [r.asDict() for r in binding.bind_rate_by_folder(bound)
-                          .orderBy(F.desc("bind_pct"), "top_folder").collect()]}
+    source = versions.source_mark(spark, catalog_path)
+    bound = publish_bound_catalog(spark, binding.bind_catalog(read_raw_catalog(spark, catalog_path)), root, source)
+    binding.binding_summary(bound).write.parquet(f"{out_dir}/summary")
+    binding.bind_rate_by_folder(bound).write.parquet(f"{out_dir}/by_folder")
+    return bound
 
 
 def bind_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the binding job into a fresh folder and return the written bound catalog."""
-    out = run_folder(spark, "bound-catalog")
-    bind_catalog_job(spark, tables.table_path(data_dir, "catalog"), out)
-    return read_written_bound_catalog(spark, out)
+    """Publish the bound catalog for the jobs that follow, with its bind rates, and return it."""
+    return bind_catalog_job(spark, tables.table_path(data_dir, "catalog"), published_root(spark), run_folder(spark, "bind-rates"))
 
 
 def binding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +144,7 @@ def binding_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trusted_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whitelist.trusted_evidence(bound_catalog(spark, data_dir))
+    return whitelist.trusted_evidence(trusted_catalog(spark, data_dir))
 
 
 def build_whitelist_job(spark: SparkSession, bound: DataFrame, out_path: str,
@@ -132,11 +155,11 @@ def build_whitelist_job(spark: SparkSession, bound: DataFrame, out_path: str,
 
 
 def build_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_whitelist_job(spark, bound_catalog(spark, data_dir), run_folder(spark, "whitelist"))
+    return build_whitelist_job(spark, trusted_catalog(spark, data_dir), run_folder(spark, "whitelist"))
 
 
 def dropped_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whitelist.dropped_candidates(bound_catalog(spark, data_dir), k=50)
+    return whitelist.dropped_candidates(trusted_catalog(spark, data_dir), k=50)
 
 
 def keep_whitelisted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -56,24 +57,10 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, key: str = "path") -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has.
+def settled(value: Column) -> Column:
+    """``value``, worked out once per row.
 
-    A small input in one large row group reads as one task, and then every
-    per-row rule runs on one core.  Hashing on ``key`` spreads the rows
-    deterministically.  A large input already has more splits than cores and is
-    returned unchanged, so no shuffle is added at scale.
+    Spark moves a filter on a column below the projection that makes it, and there works
+    the column out again.  It leaves columns that depend on a row's number where they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df
-
-
-def local_path(uri: str) -> str:
-    """A ``file:`` URI as a plain path, for writers that use Python file IO."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+    return F.when(F.monotonically_increasing_id() >= 0, value)

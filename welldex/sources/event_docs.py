@@ -2,14 +2,12 @@
 
 The document nests the report's fields with fixed constants (schema version,
 well flags, water depth, a single source citing the report file).  Rendering to
-YAML is a per-row codec that runs inside tasks; files are written by each task
-to a folder shared by all executors, through a temporary name and a rename.
+YAML is a per-row codec that runs inside tasks, which also write the files.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+import posixpath
 
 import pyarrow as pa
 import yaml
@@ -18,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import rules
-from ..session import local_path
 from ..shipping import ship_by_value
+from .files import write_files
 
 # libyaml's emitter when PyYAML was built with it (same text, several times faster).
 _DUMPER = getattr(yaml, "CSafeDumper", yaml.SafeDumper)
@@ -56,7 +54,7 @@ def event_document(row: dict, constants=rules.GENERATED_DOC_CONSTANTS) -> dict:
 
 def document_name(file: str) -> str:
     """``<stem>.generated.yaml`` for a report file name."""
-    return os.path.splitext(file)[0] + ".generated.yaml"
+    return posixpath.splitext(file)[0] + ".generated.yaml"
 
 
 def _render(batches):
@@ -82,26 +80,15 @@ def render_event_documents(events: DataFrame) -> DataFrame:
     return src.mapInArrow(_render, schema)
 
 
-def _write_files(rows, out_dir: str) -> None:
-    for r in rows:
-        target = os.path.join(out_dir, r["document"])
-        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(r["yaml"])
-        os.replace(tmp, target)
-
-
 def write_event_documents(rendered: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write each rendered document as ``out_dir/<stem>.generated.yaml``.
+    """Write each rendered document as ``<out_dir>/<folder of its report>/<stem>.generated.yaml``.
 
-    Re-running a task rewrites the same names, so a retried task leaves no
-    duplicates.  ``mode='overwrite'`` allows writing into a non-empty folder.
+    Reports of one name in different folders keep their own documents.  ``mode='overwrite'``
+    allows writing into a folder that holds files.
     """
-    target = local_path(out_dir)
-    if os.path.exists(target) and os.listdir(target) and mode != "overwrite":
-        raise FileExistsError(f"{out_dir} exists; pass mode='overwrite' to replace documents")
-    os.makedirs(target, exist_ok=True)
-    rendered.select("document", "yaml").foreachPartition(lambda part: _write_files(part, target))
+    plain = F.regexp_replace(F.translate("path", "\\", "/"), "^[a-z0-9]+:/*|^/+", "")
+    folder = F.regexp_replace(plain, "[^/]*$", "")
+    write_files(rendered.select(F.concat(folder, "document").alias("file"), F.col("yaml").alias("text")), out_dir, mode)
 
 
 ship_by_value(__name__)

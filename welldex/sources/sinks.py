@@ -1,24 +1,13 @@
-"""Writers for bound catalogs, whitelists and per-well manifest files.
-
-Tables go through Spark's own writers.  Manifest files need exact names
-(``<well>/manifest.json``), which partitioned writers cannot give, so each task
-streams its wells' sorted rows into files on a folder that all executors share,
-writing to a temporary name first and renaming when the file is complete.
-"""
+"""Writers for bound catalogs, whitelists and per-well manifest files."""
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.dossiers import MANIFEST_DESCRIPTION, bucket_rank_expr
-from ..session import local_path
+from ..operators.dossiers import MANIFEST_DESCRIPTION, bucket_rank_expr, item_line, safe_folder_expr
 from .catalog import BOUND_COLUMNS
-from ..shipping import ship_by_value
+from .files import write_lines
 
 
 def write_catalog(bound: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -33,109 +22,56 @@ def write_catalog(bound: DataFrame, path: str, fmt: str = "parquet", mode: str =
 def write_whitelist(whitelist: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``well_id,trusted_rows`` as one CSV with a header, ordered by
     ``trusted_rows`` descending then ``well_id``.  The whitelist has one row per
-    accepted well, so a single ordered partition is small."""
-    (whitelist.select("well_id", "trusted_rows")
-     .orderBy(F.desc("trusted_rows"), F.asc("well_id")).coalesce(1)
+    accepted well, so a single sorted partition is small."""
+    (whitelist.select("well_id", "trusted_rows").repartition(1)
+     .sortWithinPartitions(F.desc("trusted_rows"), F.asc("well_id"))
      .write.mode(mode).option("header", True).csv(path))
 
 
-def _atomic_write(path: str, text: str) -> None:
-    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-    with open(tmp, "w", encoding="utf-8") as f:
-        f.write(text)
-    os.replace(tmp, path)
-
-
-class _WellFiles:
-    """The two manifest files of one well, written line by line."""
-
-    def __init__(self, out_dir: str, well: str, counts: dict, ranks: dict, description: str):
-        self.folder = os.path.join(out_dir, well.replace("/", "_"))
-        os.makedirs(self.folder, exist_ok=True)
-        tag = uuid.uuid4().hex
-        self.json_tmp = os.path.join(self.folder, f".manifest.json.{tag}.tmp")
-        self.md_tmp = os.path.join(self.folder, f".manifest.md.{tag}.tmp")
-        self.js = open(self.json_tmp, "w", encoding="utf-8")
-        self.md = open(self.md_tmp, "w", encoding="utf-8")
-        order = sorted(counts, key=lambda b: (ranks.get(b, 999), b))
-        self.md.write(f"# Well {well}\n\n{description}\n\n## Bucket summary\n\n")
-        for b in order:
-            self.md.write(f"- **{b}**: {counts[b]}\n")
-        self.md.write("\n")
-        self.js.write("{\n  \"well\": " + json.dumps(well, ensure_ascii=False) + ",\n")
-        self.js.write("  \"counts\": " + json.dumps({b: counts[b] for b in order}, ensure_ascii=False))
-        self.js.write(",\n  \"buckets\": {")
-        self.bucket = None
-
-    def add(self, bucket: str, item: dict) -> None:
-        if bucket != self.bucket:
-            if self.bucket is not None:
-                self.md.write("\n")
-                self.js.write("\n    ],")
-            self.md.write(f"## {bucket}\n\n")
-            self.js.write("\n    " + json.dumps(bucket, ensure_ascii=False) + ": [")
-            self.bucket, first = bucket, True
-        else:
-            first = False
-        line = f"- `{item['path']}`"
-        if item["foreign_ref_wells"]:
-            line += f" (foreign-ref: {', '.join(item['foreign_ref_wells'])})"
-        self.md.write(line + "\n")
-        self.js.write(("" if first else ",") + "\n      " + json.dumps(item, ensure_ascii=False))
-
-    def close(self) -> None:
-        if self.bucket is not None:
-            self.md.write("\n")
-            self.js.write("\n    ]")
-        self.js.write("\n  }\n}\n")
-        self.js.close()
-        self.md.close()
-        os.replace(self.json_tmp, os.path.join(self.folder, "manifest.json"))
-        os.replace(self.md_tmp, os.path.join(self.folder, "manifest.md"))
-
-
-def _write_well_files(rows, out_dir: str, description: str) -> None:
-    """Stream a partition's rows, sorted by (well, bucket rank, bucket, path, ...),
-    into each well's files; nothing but the current line is held in memory."""
-    files = None
-    well = None
-    for r in rows:
-        if r["well"] != well:
-            if files is not None:
-                files.close()
-            well = r["well"]
-            counts = json.loads(r["well_counts"])
-            files = _WellFiles(out_dir, well, counts, json.loads(r["well_ranks"]), description)
-        item = {k: r[k] for k in ("path", "name", "type", "ext_norm", "top_folder", "tags")}
-        item["foreign_ref_wells"] = list(r["foreign_ref_wells"] or [])
-        files.add(r["bucket"], item)
-    if files is not None:
-        files.close()
+ITEM = ("path", "name", "type", "ext_norm", "top_folder", "tags")
+LINE_ORDER = ["rank", "bucket", "kind", *ITEM]
+
+
+def manifest_lines(items: DataFrame, description: str = MANIFEST_DESCRIPTION) -> DataFrame:
+    """The lines of every well's ``manifest.json`` and ``manifest.md``: ``file``, ``text`` and ``LINE_ORDER``.
+
+    Only counts are gathered per well; each item makes its own lines.
+    """
+    last = (1 << 31) - 1
+    counts = (items.groupBy("well", "bucket").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("rank", bucket_rank_expr()))
+    summary = counts.groupBy("well").agg(F.array_sort(F.collect_list(F.struct("rank", "bucket", "n"))).alias("b"))
+    number_of = lambda b: F.concat(F.lit('"'), b["bucket"], F.lit('": '), b["n"].cast("string"))
+    quoted = lambda c: F.regexp_extract(F.to_json(F.struct(F.col(c).alias("x"))), r"^\{\"x\":(.*)\}$", 1)
+    head_md = F.concat(F.lit("# Well "), F.col("well"), F.lit(f"\n\n{description}\n\n## Bucket summary\n\n"), F.array_join(F.transform(
+        "b", lambda b: F.concat(F.lit("- **"), b["bucket"], F.lit("**: "), b["n"].cast("string"), F.lit("\n"))), ""), F.lit("\n"))
+    head_json = F.concat(F.lit('{\n  "well": '), quoted("well"), F.lit(',\n  "counts": {'), F.array_join(F.transform("b", number_of), ", "),
+                         F.lit('},\n  "buckets": {'))
+    no_item = {c: F.lit("") for c in ITEM}
+
+    def lines(rows: DataFrame, rank, bucket, kind: int, md, js, item=no_item) -> DataFrame:
+        both = F.array(F.struct(F.lit("manifest.md").alias("name"), md.alias("text")), F.struct(F.lit("manifest.json").alias("name"), js.alias("text")))
+        order = [rank.cast("int").alias("rank"), bucket.alias("bucket"), F.lit(kind).alias("kind"), *(c.alias(k) for k, c in item.items())]
+        return (rows.select("well", *order, F.explode(both).alias("_line"))
+                .select(F.concat(safe_folder_expr(), F.lit("/"), F.col("_line.name")).alias("file"), "_line.text", *LINE_ORDER))
+
+    rank, bucket = F.col("rank"), F.col("bucket")
+    item = F.struct(*ITEM, F.col("foreign_ref_wells"))
+    # A comma after an opening bracket is left out when the lines are joined.
+    return (lines(summary, F.lit(0), F.lit(""), 0, head_md, head_json)
+            .union(lines(counts, rank, bucket, 0, F.concat(F.lit("## "), bucket, F.lit("\n\n")),
+                         F.concat(F.lit(",\n    "), quoted("bucket"), F.lit(": ["))))
+            .union(lines(items, bucket_rank_expr(), bucket, 1, F.concat(item_line(item), F.lit("\n")),
+                         F.concat(F.lit(",\n      "), F.to_json(item)), {c: F.col(c) for c in ITEM}))
+            .union(lines(counts, rank, bucket, 2, F.lit("\n"), F.lit("\n    ]")))
+            .union(lines(summary, F.lit(last), F.lit(""), 0, F.lit(""), F.lit("\n  }\n}\n"))))
 
 
 def write_manifests(items: DataFrame, out_dir: str, mode: str = "errorifexists",
                     description: str = MANIFEST_DESCRIPTION) -> None:
     """Write ``<well with / as _>/manifest.json`` and ``manifest.md`` for every well.
 
-    ``mode`` is ``errorifexists`` (the folder must not exist yet) or ``overwrite``
-    (files of the written wells are replaced).  Items are spread by well and
-    sorted within partitions, so no manifest is assembled on the driver.
+    ``mode`` is ``errorifexists`` (the folder must hold nothing yet) or ``overwrite``
+    (files of the written wells are replaced).  A large well's files are put together by many tasks.
     """
-    target = local_path(out_dir)
-    if os.path.exists(target) and os.listdir(target) and mode != "overwrite":
-        raise FileExistsError(f"{out_dir} exists; pass mode='overwrite' to replace manifests")
-    os.makedirs(target, exist_ok=True)
-    ranked = items.withColumn("bucket_rank", bucket_rank_expr())
-    per_well = (ranked.groupBy("well", "bucket", "bucket_rank").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("well").agg(
-                    F.to_json(F.map_from_entries(F.collect_list(F.struct("bucket", "n")))).alias("well_counts"),
-                    F.to_json(F.map_from_entries(F.collect_list(F.struct("bucket", "bucket_rank"))))
-                    .alias("well_ranks")))
-    rows = (ranked.join(per_well, "well")
-            .repartition("well")
-            .sortWithinPartitions("well", "bucket_rank", "bucket", "path", "name", "type",
-                                  "ext_norm", "top_folder", "tags"))
-    rows.foreachPartition(lambda part: _write_well_files(part, target, description))
-
-
-ship_by_value(__name__)
+    write_lines(manifest_lines(items, description), LINE_ORDER, out_dir, mode)
