@@ -7,11 +7,12 @@ generated events on wellbore and date.  Scores are sums over the matched pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.text import strip
+from ..functions.wellid import canonical_or_empty
 
 NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -73,9 +74,13 @@ def _pairs(generated: DataFrame, truth: DataFrame) -> DataFrame:
 
 def compare_events(generated: DataFrame, truth: DataFrame) -> DataFrame:
     """Each generated event with a truth partner, and whether operation and end depth agree."""
-    p = _pairs(generated, truth)
-    return p.select(
-        F.col("g.path").alias("path"), F.col("g.wellbore").alias("wellbore"),
+    return _compared(_pairs(generated, truth), "g.path", "g.summary")
+
+
+def _compared(pairs: DataFrame, path: str, *more: str) -> DataFrame:
+    """Generated (``g``) and truth (``t``) events side by side, under ``path``."""
+    return pairs.select(
+        F.col(path).alias("path"), *more, F.col("g.wellbore").alias("wellbore"),
         F.col("g.date").alias("date"), F.col("g.operation").alias("gen_operation"),
         F.col("t.operation").alias("truth_operation"),
         F.col("g.depth_end_md").alias("gen_depth_end_md"),
@@ -166,6 +171,44 @@ def score_events_by_well(generated: DataFrame, truth: DataFrame) -> DataFrame:
     return _rates(verif.groupBy("wellbore").agg(*_score_columns()), "wellbore")
 
 
+def score_documents(generated: DataFrame, truth: DataFrame) -> DataFrame:
+    """Score the generated events against each truth document by itself.
+
+    Wells are matched by canonical id, however a document spells its own, and days by date.  Of
+    events with one date in a document, the last counts.  A document without a valid well or a matching
+    report has zero counts and null rates.
+    """
+    own = truth.select("path", "date", F.nullif(canonical_or_empty(F.col("well")), F.lit("")).alias("well"), F.struct(
+        "pos", "operation", "depth_end_md", "verification").alias("e"))
+    docs = own.groupBy("path").agg(F.first("well").alias("well"), F.countDistinct("date").alias("truth"))
+    days = own.where("date is not null and well is not null").groupBy("path", "well", "date").agg(F.max("e").alias("e"))
+    t = days.select("path", "well", "date", "e.*").alias("t")
+    g = generated.withColumn("well", canonical_or_empty(F.col("wellbore"))).alias("g")
+    pairs = g.join(t, (F.col("g.well") == F.col("t.well")) & (F.col("g.date") == F.col("t.date")))
+    scored = compare_verifications(_compared(pairs, "t.path")).groupBy(F.col("path").alias("_path")).agg(*_score_columns())
+    counts = docs.join(scored, F.col("path") == F.col("_path"), "left").na.fill(0)
+    return _rates(counts, "path", "well", "truth")
+
+
+def label_phrases(pairs: DataFrame, longest: int = 3) -> DataFrame:
+    """Phrases of up to ``longest`` words in the summaries of compared events, by hand-labelled operation.
+
+    ``reports`` counts the events with the phrase, ``hits`` those with this truth label, ``missed`` the hits that
+    the present rules label otherwise, and ``precision`` is the share of hits.
+    """
+    words = F.regexp_extract_all(F.lower(F.coalesce("summary", F.lit(""))), F.lit("([a-z]+)"), F.lit(1))
+    cut = lambda w: F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda n: F.filter(
+        F.transform(w, lambda _, i: F.when(i + n <= F.size(w), F.array_join(F.slice(w, i + 1, n), " "))), F.isnotnull))))
+    known = pairs.where("truth_operation is not null").withColumn("words", words)
+    per = known.select(F.col("truth_operation").alias("operation"), "gen_operation", F.explode(cut(F.col("words"))).alias("phrase"))
+    other = ~F.col("gen_operation").eqNullSafe(F.col("operation"))
+    counts = per.groupBy("phrase", "operation").agg(F.count(F.lit(1)).alias("hits"), F.count_if(other).alias("missed"))
+    # One row per operation is left of each phrase.
+    reports = F.sum("hits").over(Window.partitionBy("phrase"))
+    return counts.select("phrase", "operation", reports.alias("reports"), "hits", "missed",
+                         (F.col("hits").cast("double") / reports).alias("precision"))
+
+
 def verification_recall_by_label(generated: DataFrame, truth: DataFrame) -> DataFrame:
     """Per truth label: pairs whose truth set has it, how many also generated it."""
     verif = compare_verifications(compare_events(generated, truth))

@@ -104,7 +104,7 @@ def check_events(decoded: DataFrame) -> DataFrame:
     return _violations(ev, checks, F.col("pos"))
 
 
-_SOURCE_TYPE = "array<struct<file:string,page:string,quote_snippet:string>>"
+_SOURCE_TYPE = "struct<file:string,page:string,quote_snippet:string>"
 
 
 def check_sources(decoded: DataFrame, max_snippet: int = rules.MAX_SNIPPET_CHARS) -> DataFrame:
@@ -112,7 +112,9 @@ def check_sources(decoded: DataFrame, max_snippet: int = rules.MAX_SNIPPET_CHARS
     ev = _events(decoded)
     src_json = F.get_json_object("ev_json", "$.sources")
     n = F.json_array_length(src_json)
-    ev = ev.withColumn("n_src", n).withColumn("src", F.from_json(src_json, _SOURCE_TYPE))
+    # Each source is read by itself: one that is no mapping lacks all keys and hides no other.
+    one = lambda s: F.coalesce(F.from_json(F.when(s.startswith("{"), s), _SOURCE_TYPE), F.from_json(F.lit("{}"), _SOURCE_TYPE))
+    ev = ev.withColumn("n_src", n).withColumn("src", F.transform(F.from_json(src_json, "array<string>"), one))
     checks = [
         ("no_source", "error", F.coalesce(F.col("n_src"), F.lit(0)) == 0, F.lit("no source cited")),
         ("source_missing:file", "error", F.exists("src", lambda s: s["file"].isNull()),

@@ -70,3 +70,34 @@ def previous_within_groups(df: DataFrame, group_cols, order_cols, value_col: str
     joined = local.join(carry, cond, "left").select(local["*"], carry["_carry"])
     prev = F.when(F.col("_is_first"), F.col("_carry")).otherwise(F.col("_prev"))
     return joined.withColumn(out_col, prev).drop("_pid", "_prev", "_is_first", "_carry")
+
+
+def number_runs(df: DataFrame, group_cols, order_cols, value_col: str, out_col: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the number, from 1, of the run of equal ``value_col`` that a row is in.
+
+    Runs are counted within each group, in the order of ``order_cols``, which must order a
+    group's rows totally.  Each task counts the changes in its slice of a group.  A table with one row
+    per (partition, group) says how many runs come before, and whether a run goes on across the border.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = reliable_checkpoint(df.repartitionByRange(n, *group_cols, *order_cols)
+                                 .withColumn("_pid", F.spark_partition_id()))
+    in_slice = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
+    change = (F.row_number().over(in_slice) > 1) & ~F.col(value_col).eqNullSafe(F.lag(value_col).over(in_slice))
+    local = (tagged.withColumn("_change", change.cast("int"))
+             .withColumn("_changes", F.sum("_change").over(in_slice)))
+    order = F.struct(*order_cols)
+    ends = tagged.groupBy("_pid", *group_cols).agg(
+        F.min_by(F.struct(value_col), order).alias("_first"), F.max_by(F.struct(value_col), order).alias("_last"))
+    inner = local.groupBy("_pid", *group_cols).agg(F.max("_changes").alias("_inner"))
+    same = lambda a, b: [a["_pid"] == b["_pid"]] + [a[g].eqNullSafe(b[g]) for g in group_cols]
+    slices = ends.join(inner, same(ends, inner)).select(ends["*"], inner["_inner"])
+    by_slice = Window.partitionBy(*group_cols).orderBy("_pid")
+    border = F.lag("_last").over(by_slice).isNotNull() & ~F.col("_first").eqNullSafe(F.lag("_last").over(by_slice))
+    before = (slices.withColumn("_border", border.cast("int") + F.coalesce(F.lag("_inner").over(by_slice), F.lit(0)))
+              .withColumn("_before", F.sum("_border").over(by_slice)).select("_pid", *group_cols, "_before"))
+    out = local.join(before, same(local, before)).select(local["*"], before["_before"])
+    return (out.withColumn(out_col, (1 + F.col("_before") + F.col("_changes")).cast("int"))
+            .drop("_pid", "_change", "_changes", "_before"))

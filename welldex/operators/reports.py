@@ -57,13 +57,12 @@ def report_fields(decoded: DataFrame) -> DataFrame:
 _NAME_DATE = r"(?U)_(\d{4})_(\d{2})_(\d{2})\."
 
 
-def name_date_exprs(path: str = "path") -> tuple[Column, Column]:
-    """(date, date_error) from the first ``_YYYY_MM_DD.`` in the file's base name.
+def name_date_exprs(name: Column) -> tuple[Column, Column]:
+    """(date, date_error) from the first ``_YYYY_MM_DD.`` in a file's name.
 
     ``date`` is that day minus one as ``YYYY-MM-DD``, or ``unknown`` when there is
     no such pattern or it is not a real day; ``date_error`` says why in the latter case.
     """
-    name = base_name(F.translate(F.col(path), "\\", "/"))
     found = F.regexp_extract(name, _NAME_DATE, 0) != ""
     text = F.concat_ws("-", *[F.regexp_extract(name, _NAME_DATE, i) for i in (1, 2, 3)])
     day = F.try_to_date(text, "yyyy-MM-dd")
@@ -73,8 +72,13 @@ def name_date_exprs(path: str = "path") -> tuple[Column, Column]:
     return date, error
 
 
+def file_name(path: str = "path") -> Column:
+    """The last component of a path with either kind of separator."""
+    return base_name(F.translate(F.col(path), "\\", "/"))
+
+
 def assign_event_dates(decoded: DataFrame) -> DataFrame:
-    date, error = name_date_exprs()
+    date, error = name_date_exprs(file_name())
     return decoded.withColumn("date", date).withColumn("date_error", error)
 
 
@@ -149,11 +153,11 @@ def extract_report_events(decoded: DataFrame, keep=()) -> DataFrame:
     and error."""
     # The lower-cased summary gets its own projection, read by every keyword rule.
     fields = report_fields(decoded).withColumn("_summary_l", F.lower(F.col("summary")))
-    date, _ = name_date_exprs()
+    date, _ = name_date_exprs(file_name())
     start, end = depth_exprs()
     ok = F.col("error").isNull()
     out = fields.select(
-        "path", base_name(F.translate(F.col("path"), "\\", "/")).alias("file"),
+        "path", file_name().alias("file"),
         *[F.when(ok, F.col(c)).alias(c) for c in
           ("wellbore", "operator", "rig", "spud_date", "hole_size_in", "md")],
         F.when(ok, date).alias("date"),
@@ -173,6 +177,18 @@ def generated_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("error").isNull())
 
 
+def activities_expr(nodes: str = "nodes") -> Column:
+    """The report's ``activity`` elements in file order: the texts of their first ``dTimStart``, ``md`` and
+    ``comments``.  Activities without a start are left out; namespaces and case do not matter."""
+    local = lambda tag: F.substring_index(tag, "}", -1)
+    inside = F.filter(nodes, lambda n: (local(n["parent_tag"]) == "activity") & local(n["tag"]).isin("dtimstart", "md", "comments"))
+    child = lambda inner, name, parent: F.get(F.filter(
+        inner, lambda n: (local(n["tag"]) == name) & (n["parent_pos"] == parent)), 0)["text"]
+    one = lambda inner: F.transform(F.array_distinct(F.transform(inner, lambda n: n["parent_pos"])), lambda p: F.struct(
+        child(inner, "dtimstart", p).alias("start"), child(inner, "md", p).alias("md"), child(inner, "comments", p).alias("comments")))
+    return F.filter(F.transform(F.array(inside), one)[0], lambda a: a["start"].isNotNull())
+
+
 def report_file_audit(files: DataFrame, decoded_errors: DataFrame) -> DataFrame:
     """Ingestion status of every file: not_in_folder, wrong_extension, empty,
     malformed or parsed.  ``decoded_errors`` holds ``path, error`` of decoded files."""

@@ -21,19 +21,19 @@ def truth_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_truth_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return truth_events(spark, data_dir)
-
-
-def unreadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that could not be decoded, with the reason."""
-    return decoded_documents(spark, data_dir).where("error is not null").select("path", "error")
+    """Write the hand-made events, and beside them the documents that cannot be read, with the reason."""
+    out = run_folder(spark, "truth-events")
+    decoded = written(decoded_documents(spark, data_dir), "decoded-documents")
+    decoded.where("error is not null").select("path", "error").write.parquet(f"{out}/unreadable")
+    evaluation.load_truth_events(decoded).write.parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/events")
 
 
 def latest_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.latest_truth(truth_events(spark, data_dir))
 
 
-def _inputs(spark, data_dir):
+def scoring_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Generated events and latest truth, each decoded once and written, since
     the scores read both sides more than once."""
     return (written(generated_events(report_events(spark, data_dir)), "generated-events"),
@@ -41,33 +41,33 @@ def _inputs(spark, data_dir):
 
 
 def compare_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.compare_events(*_inputs(spark, data_dir)).select(*evaluation.COMPARE_COLUMNS)
+    return evaluation.compare_events(*scoring_inputs(spark, data_dir)).select(*evaluation.COMPARE_COLUMNS)
 
 
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.unmatched_events(*_inputs(spark, data_dir))
+    return evaluation.unmatched_events(*scoring_inputs(spark, data_dir))
 
 
 def compare_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = evaluation.compare_events(*_inputs(spark, data_dir))
+    pairs = evaluation.compare_events(*scoring_inputs(spark, data_dir))
     return evaluation.compare_verifications(pairs).select(
         "path", "verif_equal", "verif_match", "verif_total")
 
 
 def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.score_events(*_inputs(spark, data_dir))
+    return evaluation.score_events(*scoring_inputs(spark, data_dir))
 
 
 def score_events_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.score_events_by_well(*_inputs(spark, data_dir))
+    return evaluation.score_events_by_well(*scoring_inputs(spark, data_dir))
 
 
 def verification_recall_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.verification_recall_by_label(*_inputs(spark, data_dir))
+    return evaluation.verification_recall_by_label(*scoring_inputs(spark, data_dir))
 
 
 def truth_coverage_by_wellbore(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.truth_coverage_by_wellbore(*_inputs(spark, data_dir))
+    return evaluation.truth_coverage_by_wellbore(*scoring_inputs(spark, data_dir))
 
 
 def section_depth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def section_depth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operation_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.operation_confusion(*_inputs(spark, data_dir))
+    return evaluation.operation_confusion(*scoring_inputs(spark, data_dir))
 
 
 def _checked(check):

@@ -8,6 +8,7 @@ YAML is a per-row codec that runs inside tasks, which also write the files.
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import quote
 
 import pyarrow as pa
 import yaml
@@ -26,32 +27,56 @@ _DOC_INPUT = ("path", "file", "wellbore", "operator", "rig", "spud_date", "hole_
               "operation", "depth_start_md", "depth_end_md", "summary", "issue", "verification")
 
 
-def event_document(row: dict, constants=rules.GENERATED_DOC_CONSTANTS) -> dict:
-    """The event document of one error-free report, keys in schema order."""
-    c = constants
+def _event(row: dict, c: dict) -> dict:
+    return {
+        "date": row["date"], "operation": row["operation"],
+        "depth_start_md": row["depth_start_md"], "depth_end_md": row["depth_end_md"],
+        "start_time": None, "end_time": None, "summary": row["summary"],
+        "avg_rop_mph": None, "inclination_deg": None, "azimuth_deg": None,
+        "formation": c["formation"], "issue": row["issue"], "issue_note": None, "decision": None,
+        "verification": list(row["verification"]) if row["verification"] is not None else None,
+        "sources": [{"file": row["file"], "page": c["source_page"], "quote_snippet": None}],
+    }
+
+
+def _document(wellbore: str, hole_size_in: float, header: dict, events: list[dict], c: dict) -> dict:
+    """An event document with its keys in schema order."""
     return {
         "schema_version": c["schema_version"],
-        "well": {"name": row["wellbore"], "operator": row["operator"], "rig": row["rig"],
-                 "spud_date": row["spud_date"], "hpht": c["hpht"], "tight_well": c["tight_well"],
+        "well": {"name": wellbore, "operator": header["operator"], "rig": header["rig"],
+                 "spud_date": header["spud_date"], "hpht": c["hpht"], "tight_well": c["tight_well"],
                  "water_depth_m": c["water_depth_m"], "rkb_msl_m": c["rkb_msl_m"]},
-        "section": {"hole_size_in": row["hole_size_in"], "name": c["section_name"],
-                    "planned_td_md": None},
-        "fluid_program": {"mud_system": None, "mud_density_sg": None, "ecd_sg": None,
-                          "emw_sg": None},
+        "section": {"hole_size_in": hole_size_in, "name": c["section_name"], "planned_td_md": None},
+        "fluid_program": {"mud_system": None, "mud_density_sg": None, "ecd_sg": None, "emw_sg": None},
         "context_notes": c["context_notes"],
-        "events": [{
-            "date": row["date"], "operation": row["operation"],
-            "depth_start_md": row["depth_start_md"], "depth_end_md": row["depth_end_md"],
-            "start_time": None, "end_time": None, "summary": row["summary"],
-            "avg_rop_mph": None, "inclination_deg": None, "azimuth_deg": None,
-            "formation": c["formation"], "issue": row["issue"], "issue_note": None,
-            "decision": None,
-            "verification": list(row["verification"]) if row["verification"] is not None else None,
-            "sources": [{"file": row["file"], "page": c["source_page"], "quote_snippet": None}],
-        }],
+        "events": [_event(e, c) for e in events],
     }
 
 
+def event_document(row: dict, constants=rules.GENERATED_DOC_CONSTANTS) -> dict:
+    """The event document of one error-free report."""
+    return _document(row["wellbore"], row["hole_size_in"], row, [row], constants)
+
+
+def section_document(row: dict, constants=rules.GENERATED_DOC_CONSTANTS) -> dict:
+    """The event document of one hole section; operator, rig and spud date are those of its last day."""
+    return _document(row["wellbore"], row["hole_size_in"], row["events"][-1], row["events"], constants)
+
+
+def _render_sections(batches):
+    for batch in batches:
+        rows = batch.to_pylist()
+        names = [f"{quote(r['wellbore'] or 'unknown', safe=' ')}/section_{r['section_no']:05d}.yaml" for r in rows]
+        texts = [yaml.dump(section_document(r), Dumper=_DUMPER, sort_keys=False, allow_unicode=True) for r in rows]
+        yield pa.RecordBatch.from_pydict({"file": pa.array(names, pa.string()), "text": pa.array(texts, pa.string())})
+
+
+def write_section_documents(sections: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write each hole section as ``<out_dir>/<wellbore, percent-encoded>/section_<number>.yaml``."""
+    columns = ("wellbore", "section_no", "hole_size_in", "events")
+    write_files(sections.select(*columns).mapInArrow(_render_sections, "file string, text string"), out_dir, mode)
+
+
 def document_name(file: str) -> str:
     """``<stem>.generated.yaml`` for a report file name."""
     return posixpath.splitext(file)[0] + ".generated.yaml"
