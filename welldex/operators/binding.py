@@ -54,12 +54,12 @@ def with_binding_evidence(catalog: DataFrame) -> DataFrame:
             .transform(infer_from_text))
 
 
-def bind_wells(catalog: DataFrame) -> DataFrame:
+def bind_wells(catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The bound catalog: six catalog columns plus the four well columns.
 
     ``well_inferred`` is the first non-empty of segment, layout and text wells;
     ``well_final`` is that, else the canonical declared well, else ``""``.
-    No folder is excluded here.
+    No folder is excluded here.  The ``keep`` columns come along.
     """
     # Evidence is computed in one projection and combined in the next; Spark does
     # not merge the two when that would evaluate a costly rule more than once.
@@ -71,12 +71,12 @@ def bind_wells(catalog: DataFrame) -> DataFrame:
     inferred = F.coalesce(*path_evidence, F.lit(""))
     final = F.coalesce(*path_evidence, _nonempty("well_existing_canon"), F.lit(""))
     return ev.select(*BOUND_COLUMNS[:6], "well_existing", "well_existing_canon",
-                     inferred.alias("well_inferred"), final.alias("well_final"))
+                     inferred.alias("well_inferred"), final.alias("well_final"), *keep)
 
 
-def bind_catalog(catalog: DataFrame, excluded=rules.EXCLUDED_FOLDERS) -> DataFrame:
+def bind_catalog(catalog: DataFrame, excluded=rules.EXCLUDED_FOLDERS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exclude the historian folder, then bind every remaining row."""
-    return catalog.transform(lambda df: exclude_folders(df, excluded)).transform(bind_wells)
+    return catalog.transform(lambda df: exclude_folders(df, excluded)).transform(lambda df: bind_wells(df, keep))
 
 
 def binding_methods(catalog: DataFrame) -> DataFrame:

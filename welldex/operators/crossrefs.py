@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strip
 from ..functions.wellid import canonical_or_empty
+from ..sources.catalog import BOUND_COLUMNS
 from .dossiers import dedupe_key_expr
 from .evaluation import document_events
 from .reports import file_name, generated_events, name_date_exprs
@@ -91,3 +92,20 @@ def recoverable_reports(classified: DataFrame, events: DataFrame) -> DataFrame:
     read = generated_events(events).select(canonical_or_empty(F.col("wellbore")).alias("well"), "date").distinct()
     return (named.join(read, ["well", "date"], "left_anti").groupBy("well", "date")
             .agg(F.array_sort(F.collect_list("path")).alias("files")))
+
+
+def catalog_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Paths whose set of distinct bound rows differs between two crawls: ``path, change, wells_before, wells_after``.
+
+    ``change`` is ``added``, ``removed`` or ``changed``.  Repeated rows and their order change nothing.
+    """
+    columns = list(BOUND_COLUMNS)
+    side = lambda df, old: df.select(*columns, F.lit(old).alias("_old"), F.lit(not old).alias("_new"))
+    rows = side(before, True).union(side(after, False)).groupBy(*columns).agg(
+        F.bool_or("_old").alias("_old"), F.bool_or("_new").alias("_new"))
+    wells = lambda c: F.array_sort(F.collect_set(F.when(F.col(c) & (F.col("well_final") != ""), F.col("well_final"))))
+    paths = rows.groupBy("path").agg(F.bool_or("_old").alias("_old"), F.bool_or("_new").alias("_new"),
+                                     F.bool_or(F.col("_old") != F.col("_new")).alias("_differs"),
+                                     wells("_old").alias("wells_before"), wells("_new").alias("wells_after"))
+    change = F.when(~F.col("_old"), "added").when(~F.col("_new"), "removed").otherwise("changed")
+    return paths.where("_differs").select("path", change.alias("change"), "wells_before", "wells_after")

@@ -91,27 +91,30 @@ def score_paths(catalog: DataFrame) -> DataFrame:
             .withColumn("path_score", path_score_expr()))
 
 
-def _survivor_order() -> Column:
-    # Highest score, then longer path, then the smaller path and other fields.
+def _survivor_order(order_col: str | None = None) -> Column:
+    # Highest score, then longer path, then the earlier row if rows have a place, then the smaller path and other fields.
     return F.struct(
         (-F.col("path_score")).alias("neg_score"),
         (-F.length("path")).alias("neg_len"),
+        *([F.col(order_col)] if order_col else []),
         *[F.col(c) for c in _SIX],
     )
 
 
-def dedupe_artifacts(scored: DataFrame) -> DataFrame:
+def dedupe_artifacts(scored: DataFrame, order_col: str | None = None) -> DataFrame:
     """One row per (well, bucket, dedupe_key): the best path; empty keys are dropped.
 
-    Idempotent.  Implemented as ``min(struct)`` per key: partial aggregation runs
-    before the shuffle, so a file name repeated across many folders costs one
+    Among equally good paths the first by ``order_col`` wins, a row's place in its source, if one is
+    given, and else the smallest path.  Idempotent.  Implemented as ``min(struct)`` per key: partial
+    aggregation runs before the shuffle, so a file name repeated across many folders costs one
     row per map task, not one per copy.
     """
     best = (scored.where(F.col("dedupe_key") != "")
             .groupBy("well", "bucket", "dedupe_key")
-            .agg(F.min(_survivor_order()).alias("b")))
+            .agg(F.min(_survivor_order(order_col)).alias("b")))
+    place = [F.col("b")[order_col].alias(order_col)] if order_col else []
     return best.select("well", "bucket", "dedupe_key", *[F.col("b")[c].alias(c) for c in _SIX],
-                       (-F.col("b.neg_score")).cast("int").alias("path_score"))
+                       (-F.col("b.neg_score")).cast("int").alias("path_score"), *place)
 
 
 def flag_foreign_refs(df: DataFrame, well_col: str = "well_final") -> DataFrame:
@@ -128,18 +131,22 @@ def flag_foreign_refs(df: DataFrame, well_col: str = "well_final") -> DataFrame:
             .drop("_ref_text"))
 
 
-def listed_classified(bound: DataFrame, well_list: DataFrame) -> DataFrame:
+def listed_classified(bound: DataFrame, well_list: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bound rows of listed wells with bucket, dedupe key and path score."""
-    return (keep_whitelisted(bound, well_list)
+    return (keep_whitelisted(bound, well_list, keep)
             .transform(classify_artifacts).transform(score_paths))
 
 
-def build_dossier_items(bound: DataFrame, well_list: DataFrame) -> DataFrame:
-    """Kept artifacts of listed wells: classified, de-duplicated, mentions flagged."""
-    kept = dedupe_artifacts(listed_classified(bound, well_list))
+def build_dossier_items(bound: DataFrame, well_list: DataFrame, order_col: str | None = None) -> DataFrame:
+    """Kept artifacts of listed wells: classified, de-duplicated, mentions flagged.
+
+    ``order_col``, a column of ``bound``, breaks ties between copies and is returned too.
+    """
+    place = (order_col,) if order_col else ()
+    kept = dedupe_artifacts(listed_classified(bound, well_list, place), order_col)
     # Flag after de-duplication: the result is the same and fewer rows are scanned.
     return flag_foreign_refs(kept, "well").select(
-        "well", "bucket", "dedupe_key", *_SIX, "foreign_ref_wells")
+        "well", "bucket", "dedupe_key", *place, *_SIX, "foreign_ref_wells")
 
 
 def dedupe_losers(bound: DataFrame, well_list: DataFrame) -> DataFrame:

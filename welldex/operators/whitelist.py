@@ -59,7 +59,7 @@ def dropped_candidates(bound: DataFrame, min_rows: int = rules.MIN_TRUSTED_ROWS,
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "well_id", "trusted_rows")
 
 
-def keep_whitelisted(bound: DataFrame, listed: DataFrame) -> DataFrame:
+def keep_whitelisted(bound: DataFrame, listed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bound rows whose stripped ``well_final`` is listed; ``well`` is that value.
 
     ``listed`` holds ``well_id`` values; they are stripped and de-duplicated, so a
@@ -67,7 +67,7 @@ def keep_whitelisted(bound: DataFrame, listed: DataFrame) -> DataFrame:
     """
     ids = whitelist_ids(listed)
     rows = bound.withColumn("well", strip("well_final"))
-    return rows.join(ids, rows["well"] == ids["well_id"], "left_semi").select(*_SIX, "well")
+    return rows.join(ids, rows["well"] == ids["well_id"], "left_semi").select(*_SIX, "well", *keep)
 
 
 def well_list_audit(bound: DataFrame, well_list: DataFrame, min_rows: int = rules.MIN_TRUSTED_ROWS,

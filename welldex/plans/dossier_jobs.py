@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import strip
-from ..operators import dossiers
+from ..operators import binding, dossiers
 from ..session import run_folder
+from ..sources.catalog import read_export_in_order
 from ..sources.sinks import write_manifests
 from ..functions import rules
 from ..functions.text import WHITESPACE_SQL
 from . import tables
+from .catalog_jobs import bound_catalog, build_whitelist_job
 
 # Oracle SQL (DuckDB) for score_paths: the normalized name and the summed
 # folder preference of every catalog row.
@@ -31,7 +33,6 @@ SELECT path, name, type, ext_norm, top_folder, tags,
        CAST({_PATH_SCORE_SQL} AS INTEGER) AS path_score
 FROM c
 """
-from .catalog_jobs import bound_catalog
 
 
 def _bound_wells(spark, data_dir) -> DataFrame:
@@ -122,6 +123,21 @@ def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_manifests(spark, dossier_items(spark, data_dir), run_folder(spark, "manifests"))
 
 
+def dossiers_from_export(spark: SparkSession, export: str, out_dir: str) -> DataFrame:
+    """The whole dossier workflow on a crawler's CSV export: bind, list the wells, keep the best files, publish.
+
+    Writes the bound catalog, the whitelist derived from it, the kept items and every well's manifest files
+    under ``out_dir``, and returns the items.  Of copies that are equally good, the earlier record is kept.
+    """
+    binding.bind_catalog(read_export_in_order(spark, export), keep=("record_no",)).write.parquet(f"{out_dir}/bound")
+    bound = spark.read.parquet(f"{out_dir}/bound")
+    listed = build_whitelist_job(spark, bound, f"{out_dir}/whitelist")
+    dossiers.build_dossier_items(bound, listed, "record_no").write.parquet(f"{out_dir}/items")
+    items = spark.read.parquet(f"{out_dir}/items")
+    write_manifests(items, f"{out_dir}/wells")
+    return items
+
+
 def refresh_manifests_job(spark: SparkSession, previous_table: str, items: DataFrame,
                           out_dir: str, files_dir: str | None = None) -> DataFrame:
     """Merge the current manifests into an earlier manifest table, by well.

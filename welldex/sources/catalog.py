@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_empty, strip
+from ..operators.ranking import number_within_groups
 
 CATALOG_COLUMNS = ("path", "name", "type", "ext_norm", "top_folder", "tags", "well")
 BOUND_COLUMNS = (
@@ -19,6 +20,13 @@ BOUND_COLUMNS = (
 )
 
 
+#: Cells of a CSV export that mean "no value", whole and in this spelling.
+MISSING_MARKERS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 class MissingColumnError(ValueError):
     """Raised when an input table lacks a column that a job needs."""
 
@@ -29,13 +37,16 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
         raise MissingColumnError(f"{what} lacks required column(s): {', '.join(missing)}")
 
 
+def _format(path: str, fmt: str | None) -> str:
+    return fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
+
+
 def _read_table(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
-    fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
-    if fmt == "csv":
+    if _format(path, fmt) == "csv":
         # Doubled quotes escape a quote, and every cell stays text.
         return (spark.read.option("header", True).option("escape", '"')
                 .option("multiLine", True).option("inferSchema", False).csv(path))
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(_format(path, fmt)).load(path)
 
 
 def clean_catalog(df: DataFrame, columns=CATALOG_COLUMNS) -> DataFrame:
@@ -44,9 +55,32 @@ def clean_catalog(df: DataFrame, columns=CATALOG_COLUMNS) -> DataFrame:
     return df.select(*[blank_to_empty(F.col(c).cast("string")).alias(c) for c in columns])
 
 
-def read_catalog(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a raw catalog; fails when any of the seven columns is missing."""
-    return clean_catalog(_read_table(spark, path, fmt))
+def read_catalog(spark: SparkSession, path: str, fmt: str | None = None,
+                 na_values: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
+    """Read a raw catalog; fails when any of the seven columns is missing.
+
+    In a CSV export, cells that are one of ``na_values`` are empty; all others keep every character.
+    """
+    table = _read_table(spark, path, fmt)
+    catalog = clean_catalog(table)
+    return _without_markers(catalog, na_values) if _format(path, fmt) == "csv" else catalog
+
+
+def _without_markers(catalog: DataFrame, na_values: tuple[str, ...]) -> DataFrame:
+    return catalog.select(*(F.when(F.col(c).isin(*na_values), "").otherwise(F.col(c)).alias(c) if c in CATALOG_COLUMNS else F.col(c)
+                            for c in catalog.columns))
+
+
+def read_export_in_order(spark: SparkSession, path: str, na_values: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
+    """A CSV export's catalog with ``record_no``: each record's number, from 1, over all files by name.
+
+    A quoted cell may hold line breaks, so a file is read by one task; a large export should come in many files.
+    """
+    table = _read_table(spark, path, "csv")
+    require_columns(table, CATALOG_COLUMNS, "catalog")
+    cells = [blank_to_empty(F.col(c)).alias(c) for c in CATALOG_COLUMNS]
+    placed = table.select(*cells, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    return number_within_groups(_without_markers(placed, na_values), [], ["_file", "_row"], "record_no").drop("_file", "_row")
 
 
 def read_bound_catalog(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
