@@ -153,3 +153,20 @@ def test_of_equal_copies_the_earlier_record_stays(spark, scratch):
     assert (kept.path, kept.record_no, len(items)) == ("/v/Well_logs/b/15_9-F-1/same.las", 21, 41)
     doc = json.load(open(f"{scratch}-out/wells/15_9-F-1/manifest.json", encoding="utf-8"))
     assert doc["counts"] == {"Logs": 41} and len(doc["buckets"]["Logs"]) == 41
+
+
+def test_only_changed_wells_are_refreshed(spark, scratch):
+    schema = ("well string, bucket string, dedupe_key string, path string, name string, type string, ext_norm string, "
+              "top_folder string, tags string, foreign_ref_wells array<string>")
+    item = lambda well, name, tags="": (well, "Logs", name, f"/p/{name}", name, "file", "", "Well_logs", tags, [])
+    before = [item("a/1", "x"), item("a/1", "y"), item("b", "x"), item("c", "x")]
+    after = [item("b", "x", "new"), item("a/1", "y"), item("a/1", "x"), item("d", "x")]
+    dossier_jobs.publish_manifests(spark, spark.createDataFrame(before, schema), f"{scratch}/1")
+    got = dossier_jobs.refresh_manifests_job(spark, f"{scratch}/1", spark.createDataFrame(after, schema), f"{scratch}/2").collect()
+    assert {r.well: r.action for r in spark.read.parquet(f"{scratch}/2/plan").collect()} == {
+        "a/1": "unchanged", "b": "changed", "c": "removed", "d": "added"}
+    assert {r.well: [i.tags for i in r.buckets["Logs"]] for r in got} == {"a/1": ["", ""], "b": ["new"], "d": [""]}
+    places = {r.well: r.folder for r in spark.read.parquet(f"{scratch}/2/files").collect()}
+    assert places == {"a/1": f"{scratch}/1/wells", "b": f"{scratch}/2/wells", "d": f"{scratch}/2/wells"}
+    for well, folder in places.items():
+        assert json.load(open(f"{folder}/{well.replace('/', '_')}/manifest.json", encoding="utf-8"))["well"] == well

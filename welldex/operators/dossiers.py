@@ -300,27 +300,21 @@ def render_manifest_markdown(items: DataFrame, description: str = MANIFEST_DESCR
                            text.alias("markdown"))
 
 
-def manifest_digest(manifests: DataFrame) -> DataFrame:
-    """Add ``digest``: a SHA-256 of the manifest's counts and bucket lists."""
-    body = F.to_json(F.struct("counts", "buckets"))
-    return manifests.withColumn("digest", F.sha2(body, 256))
+def well_digests(items: DataFrame) -> DataFrame:
+    """``well, digest``: a digest of each well's items that does not depend on their order.
+
+    It adds up hashes of single items, so it is a partial aggregation however large a well is.
+    """
+    item = ["bucket", *ITEM_FIELDS]
+    total = lambda *c: F.sum(F.xxhash64(*c).cast("decimal(38,0)")).cast("string")
+    return items.groupBy("well").agg(F.concat_ws(" ", F.count(F.lit(1)), total(*item), total(F.lit(1), *item)).alias("digest"))
 
 
 def refresh_plan(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Compare manifest tables by well: ``well, action`` with action one of
+    """Compare two item tables by well: ``well, action`` with action one of
     ``unchanged``, ``changed``, ``added`` or ``removed``."""
-    old = manifest_digest(previous).select("well", F.col("digest").alias("old"))
-    new = manifest_digest(current).select("well", F.col("digest").alias("new"))
-    j = old.join(new, "well", "full_outer")
+    old = well_digests(previous).withColumnRenamed("digest", "old")
+    new = well_digests(current).withColumnRenamed("digest", "new")
     action = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
               .when(F.col("old") == F.col("new"), "unchanged").otherwise("changed"))
-    return j.select("well", action.alias("action"))
-
-
-def refresh_manifests(previous: DataFrame, current: DataFrame, plan: DataFrame | None = None) -> DataFrame:
-    """The refreshed manifest table: unchanged wells keep their earlier rows as they
-    were; changed and added wells take the current rows; removed wells are gone."""
-    plan = plan if plan is not None else refresh_plan(previous, current)
-    keep = previous.join(plan.where(F.col("action") == "unchanged"), "well", "left_semi")
-    fresh = current.join(plan.where(F.col("action").isin("changed", "added")), "well", "left_semi")
-    return keep.select("well", "counts", "buckets").unionByName(fresh.select("well", "counts", "buckets"))
+    return old.join(new, "well", "full_outer").select("well", action.alias("action"))

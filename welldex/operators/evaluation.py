@@ -31,22 +31,30 @@ def variant_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def document_events(decoded: DataFrame) -> DataFrame:
+def document_events(decoded: DataFrame, **header: Column) -> DataFrame:
     """One row per element of each readable document's top-level ``events`` list:
-    ``path, doc, pos, ev`` with ``ev`` the event as a variant."""
+    ``path, pos, ev`` with ``ev`` the event as a variant.
+
+    ``header`` columns are read from ``doc`` once per document and stand beside each of its events.
+    """
     events = F.from_json(F.get_json_object("doc", "$.events"), "array<string>")
     ok = decoded.where(F.col("error").isNull()).select(
-        "path", "doc", F.when(F.get_json_object("doc", "$.events").startswith("["), events).alias("evs"))
-    return ok.select("path", "doc", F.posexplode("evs").alias("pos", "ev_json")).select(
-        "path", "doc", F.col("pos").cast("int"), F.parse_json("ev_json").alias("ev"))
+        "path", *(c.alias(name) for name, c in header.items()),
+        F.when(F.get_json_object("doc", "$.events").startswith("["), events).alias("evs"))
+    return ok.select("path", *header, F.posexplode("evs").alias("pos", "ev_json")).select(
+        "path", *header, F.col("pos").cast("int"), F.parse_json("ev_json").alias("ev"))
+
+
+def well_name() -> Column:
+    """The stripped well name of a document."""
+    return strip(F.get_json_object("doc", "$.well.name"))
 
 
 def load_truth_events(decoded: DataFrame) -> DataFrame:
     """Flat truth events with their document's well; values are not validated."""
-    ev = document_events(decoded)
     v = F.col("ev")
-    return ev.select(
-        "path", "pos", strip(F.get_json_object("doc", "$.well.name")).alias("well"),
+    return document_events(decoded, well=well_name()).select(
+        "path", "pos", "well",
         variant_text(v, "$.date").alias("date"),
         variant_text(v, "$.operation").alias("operation"),
         variant_number(v, "$.depth_start_md").alias("depth_start_md"),
@@ -98,10 +106,9 @@ COMPARE_COLUMNS = ("path", "wellbore", "date", "gen_operation", "truth_operation
 
 def unmatched_events(generated: DataFrame, truth: DataFrame) -> DataFrame:
     """Generated events with no truth event on their wellbore and day."""
-    t = truth.select(F.col("well").alias("wellbore"), "date")
-    g = generated.select("path", "wellbore", "date")
-    matched = g.where(F.col("date") != "unknown").join(t, ["wellbore", "date"], "left_semi")
-    return g.join(matched.select("path"), "path", "left_anti")
+    same_day = (F.col("wellbore") == F.col("_well")) & (F.col("date") == F.col("_date")) & (F.col("date") != "unknown")
+    return generated.select("path", "wellbore", "date").join(
+        truth.select(F.col("well").alias("_well"), F.col("date").alias("_date")), same_day, "left_anti")
 
 
 def _label_sets(c: str) -> Column:
@@ -255,17 +262,15 @@ def section_depth_summary(decoded: DataFrame,
     distinct real days it labels, the first and last such day, the deepest stated
     end depth (the missing-depth sentinel ignored) and whether that reaches the
     section's planned TD.  Profiles what the hand-labelled truth covers."""
-    ev = document_events(decoded)
+    doc = F.parse_json("doc")
+    ev = document_events(decoded, well=well_name(), section=variant_text(doc, "$.section.name"),
+                         planned_td_md=variant_number(doc, "$.section.planned_td_md"))
     v = F.col("ev")
     date = variant_text(v, "$.date")
     day = F.when(date.rlike(_ISO_DAY) & F.try_to_date(date, "yyyy-MM-dd").isNotNull(), date)
     end = variant_number(v, "$.depth_end_md")
-    doc = F.parse_json("doc")
     rows = ev.select(
-        "path", strip(F.get_json_object("doc", "$.well.name")).alias("well"),
-        variant_text(doc, "$.section.name").alias("section"),
-        variant_number(doc, "$.section.planned_td_md").alias("planned_td_md"),
-        day.alias("day"), F.when(end != sentinel, end).alias("end"))
+        "path", "well", "section", "planned_td_md", day.alias("day"), F.when(end != sentinel, end).alias("end"))
     per_doc = rows.groupBy("path").agg(
         F.first("well").alias("well"), F.first("section").alias("section"),
         F.first("planned_td_md").alias("planned_td_md"),

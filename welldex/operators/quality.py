@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from .evaluation import NUMERIC_TYPES, document_events, variant_number, variant_text, variant_type
+from .evaluation import NUMERIC_TYPES, document_events, variant_number, variant_text, variant_type, well_name
 from .ranking import previous_within_groups
 
 VIOLATION_COLUMNS = ("path", "event_pos", "rule", "severity", "detail")
@@ -74,8 +74,8 @@ def check_documents(decoded: DataFrame) -> DataFrame:
     return unreadable.unionByName(_violations(ok, checks))
 
 
-def _events(decoded: DataFrame) -> DataFrame:
-    return document_events(decoded).withColumn("ev_json", F.to_json("ev"))
+def _events(decoded: DataFrame, **header: Column) -> DataFrame:
+    return document_events(decoded, **header).withColumn("ev_json", F.to_json("ev"))
 
 
 def check_events(decoded: DataFrame) -> DataFrame:
@@ -181,9 +181,8 @@ def check_depth_progression(decoded: DataFrame) -> DataFrame:
     The previous event of a well is found over range partitions, so a well with
     most of the events is spread over many tasks.
     """
-    ev = _events(decoded).select(
-        "path", "pos", F.regexp_replace(F.get_json_object("doc", "$.well.name"),
-                                        r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "").alias("well"),
+    ev = _events(decoded, well=well_name()).select(
+        "path", "pos", "well",
         variant_text(F.col("ev"), "$.date").alias("date"),
         variant_text(F.col("ev"), "$.operation").alias("operation"),
         variant_number(F.col("ev"), "$.depth_start_md").alias("start"),
@@ -206,8 +205,8 @@ def check_depth_progression(decoded: DataFrame) -> DataFrame:
 def check_milestones(decoded: DataFrame) -> DataFrame:
     """A section reaching its planned TD must state it in a drilling event; warn when
     no milestone verification occurs."""
-    ev = _events(decoded).select(
-        "path", variant_number(F.parse_json("doc"), "$.section.planned_td_md").alias("planned"),
+    ev = _events(decoded, planned=variant_number(F.parse_json("doc"), "$.section.planned_td_md")).select(
+        "path", "planned",
         variant_text(F.col("ev"), "$.operation").alias("operation"),
         variant_number(F.col("ev"), "$.depth_end_md").alias("end"),
         F.try_variant_get(F.col("ev"), "$.verification", "array<string>").alias("labels"))

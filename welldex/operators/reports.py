@@ -189,15 +189,13 @@ def activities_expr(nodes: str = "nodes") -> Column:
     return F.filter(F.transform(F.array(inside), one)[0], lambda a: a["start"].isNotNull())
 
 
-def report_file_audit(files: DataFrame, decoded_errors: DataFrame) -> DataFrame:
-    """Ingestion status of every file: not_in_folder, wrong_extension, empty,
-    malformed or parsed.  ``decoded_errors`` holds ``path, error`` of decoded files."""
-    from ..sources.reports import report_status
-    pre = files.select("path", report_status(files).alias("pre"))
-    out = pre.join(decoded_errors.select("path", "error"), "path", "left")
-    status = F.coalesce(F.col("pre"), F.when(F.col("error").isNotNull(), "malformed"),
-                        F.lit("parsed"))
-    return out.select("path", status.alias("status"))
+def report_file_audit(passed_over: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Ingestion status of every file: not_in_folder, wrong_extension, empty, malformed or parsed.
+
+    ``passed_over`` holds ``path, status`` of the files that are not decoded, ``decoded`` the others' ``path, error``.
+    """
+    read = F.when(F.col("error").isNotNull(), "malformed").otherwise("parsed")
+    return passed_over.select("path", "status").union(decoded.select("path", read))
 
 
 def duplicate_report_days(events: DataFrame) -> DataFrame:

@@ -51,24 +51,18 @@ def publish_bound_catalog(spark: SparkSession, bound: DataFrame, root: str, sour
     return read_written_bound_catalog(spark, versions.publish(laid_out, root, source).folder)
 
 
-def bound_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with the excluded folder dropped and every row bound.
+def bound_catalog(spark: SparkSession, data_dir: str, folders: tuple[str, ...] | None = None) -> DataFrame:
+    """The catalog with the excluded folder dropped and every row bound, or only the rows of some top ``folders``.
 
     Reads the published version made from the catalog's present files, if there is one.
     Otherwise rows are bound as they are read, and nothing is written.
     """
     source = versions.source_mark(spark, tables.table_path(data_dir, "catalog"))
     version = versions.latest(spark, published_root(spark), source)
+    wanted = F.col("top_folder").isin(list(folders)) if folders else F.lit(True)
     if version is not None:
-        return read_written_bound_catalog(spark, version.folder)
-    bound = binding.bind_catalog(tables.catalog(spark, data_dir))
-    return bound.withColumn("well_final", settled(F.col("well_final")))
-
-
-def trusted_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bound rows of the trusted folders; only these are read and bound."""
-    rows = tables.catalog(spark, data_dir).where(F.col("top_folder").isin(list(rules.TRUSTED_FOLDERS)))
-    bound = binding.bind_catalog(rows)
+        return read_written_bound_catalog(spark, version.folder).where(wanted)
+    bound = binding.bind_catalog(tables.catalog(spark, data_dir).where(wanted))
     return bound.withColumn("well_final", settled(F.col("well_final")))
 
 
@@ -126,17 +120,15 @@ def bind_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    # One aggregation pass: nothing filters on the well, so no table is written.
-    return binding.binding_summary(binding.bind_catalog(tables.catalog(spark, data_dir)))
+    return binding.binding_summary(bound_catalog(spark, data_dir))
 
 
 def bind_rate_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return binding.bind_rate_by_folder(binding.bind_catalog(tables.catalog(spark, data_dir)))
+    return binding.bind_rate_by_folder(bound_catalog(spark, data_dir))
 
 
 def top_wells(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Counting and ranking put no filter on the well, so the binding stays lazy.
-    return binding.top_wells(binding.bind_catalog(tables.catalog(spark, data_dir)), k=30)
+    return binding.top_wells(bound_catalog(spark, data_dir), k=30)
 
 
 def binding_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +136,7 @@ def binding_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trusted_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whitelist.trusted_evidence(trusted_catalog(spark, data_dir))
+    return whitelist.trusted_evidence(bound_catalog(spark, data_dir, rules.TRUSTED_FOLDERS))
 
 
 def build_whitelist_job(spark: SparkSession, bound: DataFrame, out_path: str,
@@ -155,11 +147,11 @@ def build_whitelist_job(spark: SparkSession, bound: DataFrame, out_path: str,
 
 
 def build_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_whitelist_job(spark, trusted_catalog(spark, data_dir), run_folder(spark, "whitelist"))
+    return build_whitelist_job(spark, bound_catalog(spark, data_dir, rules.TRUSTED_FOLDERS), run_folder(spark, "whitelist"))
 
 
 def dropped_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whitelist.dropped_candidates(trusted_catalog(spark, data_dir), k=50)
+    return whitelist.dropped_candidates(bound_catalog(spark, data_dir, rules.TRUSTED_FOLDERS), k=50)
 
 
 def keep_whitelisted(spark: SparkSession, data_dir: str) -> DataFrame:

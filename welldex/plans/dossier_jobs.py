@@ -105,18 +105,18 @@ def render_manifest_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return dossiers.render_manifest_markdown(dossier_items(spark, data_dir))
 
 
-def publish_manifests(spark: SparkSession, items: DataFrame, out_dir: str,
-                      mode: str = "errorifexists") -> DataFrame:
-    """Write the items table and every well's manifest files under ``out_dir``.
+def publish_manifests(spark: SparkSession, items: DataFrame, out_dir: str) -> DataFrame:
+    """Write the items, every well's manifest files and the manifest table under ``out_dir``.
 
-    Returns the manifest table built from the written items, so the items are
-    computed once for both outputs.
+    ``<out_dir>/files`` says in which folder each well's files are.  Returns the manifest table.
     """
-    items_path = f"{out_dir}/items"
-    items.write.mode(mode).parquet(items_path)
-    written = spark.read.parquet(items_path)
-    write_manifests(written, f"{out_dir}/wells", mode=mode)
-    return dossiers.build_manifests(written)
+    items.write.parquet(f"{out_dir}/items")
+    written = spark.read.parquet(f"{out_dir}/items")
+    write_manifests(written, f"{out_dir}/wells")
+    dossiers.build_manifests(written).write.parquet(f"{out_dir}/manifests")
+    manifests = spark.read.parquet(f"{out_dir}/manifests")
+    manifests.select("well", F.lit(f"{out_dir}/wells").alias("folder")).write.parquet(f"{out_dir}/files")
+    return manifests
 
 
 def build_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,24 +138,23 @@ def dossiers_from_export(spark: SparkSession, export: str, out_dir: str) -> Data
     return items
 
 
-def refresh_manifests_job(spark: SparkSession, previous_table: str, items: DataFrame,
-                          out_dir: str, files_dir: str | None = None) -> DataFrame:
-    """Merge the current manifests into an earlier manifest table, by well.
+def refresh_manifests_job(spark: SparkSession, earlier: str, items: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the manifests published in the folder ``earlier`` up to date with ``items``, in ``out_dir``.
 
-    Writes the refreshed table and the per-well plan under ``out_dir``.  When
-    ``files_dir`` (an earlier run's manifest folder) is given, the files of changed
-    and added wells are rewritten there; files of removed wells are listed in the
-    plan (action ``removed``) and left for their owner to delete, since a run only
-    deletes what it wrote itself.
+    Only wells whose items changed are rebuilt and get new files.  Unchanged wells keep their rows and files,
+    which the new ``files`` table goes on naming; removed wells are no longer in it.  Nothing of the earlier run is
+    altered, so its readers are not disturbed.  Returns the refreshed manifest table.
     """
     items.write.parquet(f"{out_dir}/items")
-    written = spark.read.parquet(f"{out_dir}/items")
-    previous = spark.read.parquet(previous_table)
-    current = dossiers.build_manifests(written)
-    dossiers.refresh_plan(previous, current).write.parquet(f"{out_dir}/plan")
+    current = spark.read.parquet(f"{out_dir}/items")
+    dossiers.refresh_plan(spark.read.parquet(f"{earlier}/items"), current).write.parquet(f"{out_dir}/plan")
     plan = spark.read.parquet(f"{out_dir}/plan")
-    dossiers.refresh_manifests(previous, current, plan).write.parquet(f"{out_dir}/manifests")
-    if files_dir is not None:
-        touched = plan.where(F.col("action").isin("changed", "added")).select("well")
-        write_manifests(written.join(touched, "well", "left_semi"), files_dir, mode="overwrite")
+    changed = current.join(plan.where(F.col("action").isin("changed", "added")), "well", "left_semi")
+    write_manifests(changed, f"{out_dir}/wells")
+    unchanged = plan.where(F.col("action") == "unchanged")
+    rebuilt = dossiers.build_manifests(changed)
+    kept = spark.read.parquet(f"{earlier}/manifests").join(unchanged, "well", "left_semi")
+    kept.unionByName(rebuilt).write.parquet(f"{out_dir}/manifests")
+    places = spark.read.parquet(f"{earlier}/files").join(unchanged, "well", "left_semi")
+    places.unionByName(changed.select("well", F.lit(f"{out_dir}/wells").alias("folder")).distinct()).write.parquet(f"{out_dir}/files")
     return spark.read.parquet(f"{out_dir}/manifests")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import reports
 from ..session import run_folder
 from ..sources import event_docs
-from ..sources.reports import eligible_reports
+from ..sources.reports import eligible_reports, report_status
 from ..sources.reports import parse_report_nodes as decode
 from ..functions import rules
 from . import tables
@@ -58,7 +58,8 @@ def parse_report_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tables.report_files(spark, data_dir)
-    return reports.report_file_audit(files, decoded_reports(spark, data_dir))
+    passed_over = files.select("path", report_status(files).alias("status")).where("status is not null")
+    return reports.report_file_audit(passed_over, decoded_reports(spark, data_dir))
 
 
 def extract_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
