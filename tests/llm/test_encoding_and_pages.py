@@ -51,3 +51,21 @@ def test_the_template_decides_on_every_page(spark):
 
 def test_copies_of_a_page_are_no_template(spark):
     assert texts_of(spark, ["<div class='story'><p>One text</p></div>"] * 4) == ["One text"] * 4
+
+
+def test_layouts_whose_names_mislead_keep_their_text(spark):
+    # Invented layouts: each wraps or names the article like a part that is usually left out.
+    story = "<h1>Title {0}</h1><p>Text {0}</p>"
+    comments = "<div id='comments'><article class='comment-body'><p>Nice {0}!</p></article></div>"
+    layouts = ["<div class='right-sidebar'><nav><a href='/'>Home</a></nav><article>{}</article>{}<aside><article>Other {{0}}</article></aside></div>",
+               "<form action='/search'><div>{}</div>{}<footer>Imprint</footer></form>",
+               "<article class='comment-open'>{}</article>{}", "<div class='right-sidebar'><p>Title {{0}}</p><p>Text {{0}}</p></div><!--{}{}-->"]
+    for layout in layouts:
+        page = layout.format(story, comments)
+        assert texts_of(spark, [page.format(n) for n in range(4)]) == [f"Title {n}\n\nText {n}" for n in range(4)]
+    table = "<article><p>Levels {0}</p><table class='alert-levels'><tr><td>High {0}</td></tr></table><div class='share-bar'>Tweet</div></article>"
+    assert texts_of(spark, [table.format(n) for n in range(3)]) == [f"Levels {n}\n\nHigh {n}" for n in range(3)]
+
+
+def test_a_page_may_be_as_deep_as_it_is_long(spark):
+    assert texts_of(spark, ["<div class='a'>" * 50_000 + "<p>Deep</p>" + "</div>" * 50_000]) == ["Deep"]

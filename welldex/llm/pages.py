@@ -6,6 +6,8 @@ class.  A text in the class of the place around it stands wherever that place do
 so it belongs to the template, and so do places that hold mostly links.  What is
 left of a page lies in the template's *slots*.  An ``article`` or ``main`` element is
 a hint among these: it is the page's text if it holds at least half of what is left.
+Names such as ``sidebar`` or ``comments`` are hints too, as a site with few pages has no template
+and comments differ from page to page: what they name is left out unless it wraps the article itself.
 
 Pages of a site with equal texts count as one, so copies of a page make no template.
 The vector of a token's counts over all pages of a site is never built: a sum of
@@ -28,83 +30,154 @@ from ..session import written
 from ..shipping import ship_by_value
 
 #: Elements that never hold an article's text.
-SKIPPED = frozenset("head script style noscript template svg math iframe object select button textarea nav footer "
-                    "aside form dialog menu".split())
+SKIPPED = frozenset("head script style noscript template svg math iframe object select button textarea dialog menu".split())
+#: Elements that mostly stand around an article.
+BESIDE = frozenset("nav footer aside form".split())
 #: Elements that give a text its place; all other blocks only end a piece of text.
-PLACES = frozenset("body main article section div header ul ol dl table figure blockquote details".split())
+PLACES = BESIDE | frozenset("body main article section div header ul ol dl table figure blockquote details".split())
 BLOCKS = PLACES | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption pre hr address summary "
                             "html tbody thead tfoot center fieldset legend".split())
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+COMMENTS = frozenset("comment comments commentlist discussion replies reply respond disqus".split())
 #: Words in a class, id or role that mark parts of a page around its article.
-AROUND = frozenset(
+AROUND = COMMENTS | frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc "
     "sidebar side aside widget related recommended trending complementary "
     "footer foot copyright contentinfo topbar masthead toolbar "
     "cookie cookies consent gdpr notice notices alert popup modal overlay "
-    "comment comments commentlist discussion replies reply respond disqus "
     "share sharing social newsletter subscribe subscription signup login search form".split())
 #: These mark the page's own head, but inside an article its title.
 HEADS = frozenset(["header", "head"])
-ARTICLE = re.compile(r"(^|/)(article|main)\b")
+#: Words that say nothing beside one of the others: "post-comments" marks comments, "alert-levels" no alert.
+PLAIN = frozenset("site page main post article entry content section box wrapper wrap container list area block bar item inner "
+                  "outer left right top bottom col column row panel primary secondary global text link links body thread".split())
+#: Where an article is, or its title.
+CONTENT = frozenset(["article", "main", "h1"])
 
 
+def marks_of(attrs: list[tuple[str, str | None]]) -> tuple[set[str], set[str]]:
+    """The words of an element's class, id and role, and those that mark it: names made up of marking and plain words."""
+    words, marking = set(), set()
+    for name in " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split():
+        if re.match("(has|with|no|without)[-_]", name):
+            continue
+        own = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+        words |= own
+        if own <= AROUND | HEADS | PLAIN:
+            marking |= own & (AROUND | HEADS)
+    return words, marking
+
+
+class Marked:
+    """An element that seems to stand around the article; ``above`` is the next one around it."""
+
+    __slots__ = ("above", "comments", "contents", "own", "pieces", "out")
+
+    def __init__(self, above: Marked | None, comments: bool):
+        self.above, self.comments = above, comments
+        self.own = self.contents = self.pieces = 0
+        self.out = True
 
 
 class PageParser(HTMLParser):
-    """Splits a page into pieces (place, text, characters in links), in page order, and counts its places."""
+    """Splits a page into pieces (place, text, characters in links, whether in an article), in page order, and counts its places.
+
+    A place is a number for the elements around a text, and ``around`` has the place outside each, so a page takes
+    memory in proportion to its size however deep its elements lie.
+    """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # element, its place, whether it is left out
-        self.place, self.out, self.links, self.linked = "", 0, 0, 0
+        self.open: list[tuple] = []  # element, and the state outside it
+        self.depth: Counter[str] = Counter()
+        self.place, self.article, self.mark, self.skipped = 0, False, None, 0
+        self.links, self.linked = 0, 0
         self.text: list[str] = []
-        self.pieces: list[tuple[str, str, int]] = []
-        self.places: Counter[str] = Counter()
+        self.found: list[tuple[int, str, int, bool, Marked | None]] = []
+        self.marked: list[Marked] = []
+        self.contents = 0  # articles and titles outside all marked elements
+        self.around: dict[int, int] = {}
+        self.places: Counter[int] = Counter()
         self.feed(html or "")
         self.close()
         self.end_piece()
+        self.settle_marks()
+        self.pieces = [piece[:4] for piece in self.found if piece[4] is None or not piece[4].out]
+
+    def settle_marks(self) -> None:
+        """Decide which marked elements are left out.
+
+        One that holds the page's only article or title, or every text of the page, wraps the page, whatever its name.
+        """
+        for *_, mark in self.found:
+            if mark:
+                mark.pieces += 1
+        for mark in reversed(self.marked):
+            mark.contents += mark.own
+            if mark.above:
+                mark.above.contents += mark.contents
+                mark.above.pieces += mark.pieces
+        free = self.contents
+        for mark in self.marked:
+            if not (mark.above and mark.above.out) and not mark.comments and (
+                    (mark.contents and not free) or mark.pieces == len(self.found)):
+                mark.out = False
+                free += mark.own
 
     def end_piece(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.pieces.append((self.place, text, self.linked))
+            self.found.append((self.place, text, self.linked, self.article, self.mark))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_piece()
         if tag == "body":  # ends a head that was left open
-            self.open, self.place, self.out = [], "", 0
+            self.open, self.place, self.article, self.mark, self.skipped = [], 0, False, None, 0
+            self.depth.clear()
         if tag in VOID:
             self.text.append(" ")
         elif tag == "a":
             self.links += 1
         elif tag in PLACES or tag in SKIPPED:
-            marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            marks = re.sub(r"\b(has|with|no|without)[-_][\w-]+|\d+", "", marks)
-            words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", marks).lower()))
-            head = (tag == "header" or bool(words & HEADS)) and not ARTICLE.search(self.place)
-            out = tag in SKIPPED or tag not in ("body", "main") and (head or bool(words & AROUND))
-            self.open.append((tag, self.place, out))
-            self.out += out
-            self.place = "/".join(filter(None, [self.place, ".".join([tag, *sorted(words)])]))
+            self.open.append((tag, self.place, self.article, self.mark, self.skipped))
+            self.depth[tag] += 1
+            words, marking = marks_of(attrs)
+            self.skipped += tag in SKIPPED
+            if tag != "body" and (tag in BESIDE or marking & AROUND or not self.article and (tag == "header" or marking)):
+                self.mark = Marked(self.mark, bool(marking & COMMENTS))
+                self.marked.append(self.mark)
+            elif tag in CONTENT:
+                self.note_content()
+            self.article |= tag in ("article", "main")
+            outside, self.place = self.place, token(str(self.place), ".".join([tag, *sorted(words)]))
+            self.around[self.place] = outside
             self.places[self.place] += 1
+        elif tag in CONTENT:
+            self.note_content()
+
+    def note_content(self) -> None:
+        if self.mark:
+            self.mark.own += 1
+        else:
+            self.contents += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_piece()
         if tag == "a":
             self.links = max(0, self.links - 1)
-        while any(t == tag for t, _, _ in self.open):
-            last, self.place, out = self.open.pop()
-            self.out -= out
+        while self.depth[tag]:
+            last, self.place, self.article, self.mark, self.skipped = self.open.pop()
+            self.depth[last] -= 1
             if last == tag:
                 break
 
     def handle_data(self, data):
-        if not self.out:
+        if not self.skipped:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
 
@@ -124,26 +197,27 @@ def page_tokens(html: pd.Series) -> pd.DataFrame:
     """A number for all texts of a page, the tokens of its texts, and its places: how often each stands there, its characters and those in links."""
     def tokens(page: str | None) -> tuple:
         parsed = PageParser(page)
-        found = {p: {"token": token(p), "n": n, "chars": 0, "linked": 0} for p, n in parsed.places.items()}
-        for place, text, linked in parsed.pieces:
+        found = {p: {"token": p, "n": n, "chars": 0, "linked": 0} for p, n in parsed.places.items()}
+        for place, text, linked, _ in parsed.pieces:
             if at := found.get(place):
                 at["chars"] += len(text)
                 at["linked"] += linked
-        texts = {token(place, text) for place, text, _ in parsed.pieces}
-        return token(*(text for _, text, _ in parsed.pieces)), sorted(texts), list(found.values())
+        texts = {token(str(place), text) for place, text, *_ in parsed.pieces}
+        return token(*(text for _, text, *_ in parsed.pieces)), sorted(texts), list(found.values())
     return pd.DataFrame([tokens(page) for page in html], columns=["page", "texts", "places"])
 
 
 def slots_of(page: str | None, template: dict[int, tuple[int, bool]]) -> str:
     """The text in a page's slots, its pieces joined by an empty line; ``template`` has the class of each token and whether it holds links."""
     left = []
-    for place, text, _ in PageParser(page).pieces:
-        around = place
-        while around and token(around) not in template:
-            around = around.rpartition("/")[0]
-        own, links = template.get(token(around), (None, False))
-        if own is None or template.get(token(place, text), (None, False))[0] != own:
-            left.append((text, bool(ARTICLE.search(place)), links))
+    parsed = PageParser(page)
+    known: dict[int, tuple] = {0: (None, False)}  # the nearest place of the template around each place
+    for place, outside in parsed.around.items():  # outer places come first
+        known[place] = template.get(place) or known[outside]
+    for place, text, _, article in parsed.pieces:
+        own, links = known[place]
+        if own is None or template.get(token(str(place), text), (None, False))[0] != own:
+            left.append((text, article, links))
     hinted = [text for text, hint, _ in left if hint]
     others = [text for text, hint, links in left if not hint and not links]
     if sum(map(len, hinted)) >= sum(map(len, others)):
