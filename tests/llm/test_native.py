@@ -96,6 +96,20 @@ def test_small_sources_of_a_large_mix_meet_their_targets(spark):
     assert sum(r.taken for r in out) == round(sum(r.target for r in out))
 
 
+def test_every_shard_of_the_mix_has_the_sources_in_proportion(spark):
+    rows = [(i, "w " * 400, "abc"[i % 3]) for i in range(3000)]
+    out = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.5, shards=5).collect()
+    words = Counter()
+    for r in out:
+        words[r.source, r.shard] += r.taken
+    targets = {r.source: r.target for r in out}
+    for source, target in targets.items():
+        assert all(abs(words[source, k] - target / 5) <= 1.5 * mixing.BLOCK for k in range(5))
+    # Documents are drawn in blocks: those next to each other are mostly taken, or left, together.
+    taken = [r.taken > 0 for r in sorted(out, key=lambda r: (r.source, r.doc_id))]
+    assert sum(a != b for a, b in zip(taken, taken[1:])) < 0.25 * len(taken)
+
+
 def test_documents_without_an_id_stay_in_the_mix(spark):
     rows = [(None, "one two three", "a"), (None, "four five", "a"), (3, "six seven", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
