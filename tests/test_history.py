@@ -120,6 +120,15 @@ def test_documents_are_scored_by_themselves(spark):
                    "/t3": (None, 1, 0, 0, 0, 0, 0, None, None, None)}
 
 
+def test_truth_about_one_well_is_matched_by_date_alone(spark):
+    events = spark.createDataFrame([event("/1", "W 1", "2014-01-01"), event("/2", "other", "2014-01-01"), event("/3", "W 1", "2014-01-02")], EVENT)
+    truth = spark.createDataFrame([("/t", 0, "w1", "2014-01-01", "ream", None, 1.0, "", None, None),
+                                   ("/t", 1, "w-1", "2014-01-01", "drill", None, None, "", None, None)], TRUTH)
+    by_date = evaluation.compare_events(events, evaluation.latest_truth(truth, ("date",)), ("date",)).collect()
+    assert sorted((r.path, r.op_equal, r.depth_equal) for r in by_date) == [("/1", True, True), ("/2", True, True)]
+    assert evaluation.compare_events(events, evaluation.latest_truth(truth)).count() == 0
+
+
 def test_phrases_of_labels(spark, odd_dir):
     pairs = spark.createDataFrame([("Ran 9 5/8\" casing, ran casing", "drill", "run_casing"), ("ran in", "trip_in", "trip_in"), ("", "a", "b"), ("ran", "a", None)],
                                   "summary string, gen_operation string, truth_operation string")

@@ -65,24 +65,28 @@ def load_truth_events(decoded: DataFrame) -> DataFrame:
     )
 
 
-def latest_truth(truth: DataFrame) -> DataFrame:
-    """One event per (well, date): greatest document path, then greatest position."""
-    best = truth.groupBy("well", "date").agg(F.max(F.struct(
-        "path", "pos", "operation", "depth_end_md", "verification")).alias("b"))
-    return best.select("well", "date", *[F.col("b")[c].alias(c) for c in
-                                         ("path", "pos", "operation", "depth_end_md", "verification")])
+def latest_truth(truth: DataFrame, keys: tuple[str, ...] = ("well", "date")) -> DataFrame:
+    """One event per ``keys``: greatest document path, then greatest position.
+
+    With ``keys=("date",)`` the well does not matter, for truth about a single well.
+    """
+    rest = [c for c in ("path", "pos", "well", "date", "operation", "depth_end_md", "verification") if c not in keys]
+    best = truth.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("b"))
+    return best.select(*keys, *[F.col("b")[c].alias(c) for c in rest])
 
 
-def _pairs(generated: DataFrame, truth: DataFrame) -> DataFrame:
+def _pairs(generated: DataFrame, truth: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     g = generated.where(F.col("date") != "unknown").alias("g")
-    t = truth.alias("t")
-    cond = (F.col("g.wellbore") == F.col("t.well")) & (F.col("g.date") == F.col("t.date"))
-    return g.join(t, cond, "inner")
+    same = {"well": F.col("g.wellbore") == F.col("t.well"), "date": F.col("g.date") == F.col("t.date")}
+    return g.join(truth.alias("t"), [same[k] for k in keys], "inner")
 
 
-def compare_events(generated: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each generated event with a truth partner, and whether operation and end depth agree."""
-    return _compared(_pairs(generated, truth), "g.path", "g.summary")
+def compare_events(generated: DataFrame, truth: DataFrame, keys: tuple[str, ...] = ("well", "date")) -> DataFrame:
+    """Each generated event with a truth partner on the same ``keys``, and whether operation and end depth agree.
+
+    ``truth`` has one event per ``keys``, see ``latest_truth``.
+    """
+    return _compared(_pairs(generated, truth, keys), "g.path", "g.summary")
 
 
 def _compared(pairs: DataFrame, path: str, *more: str) -> DataFrame:
