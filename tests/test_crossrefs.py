@@ -95,9 +95,9 @@ def test_crawls_are_compared_by_path(spark, scratch):
     row = lambda path, well, tags="": (path, "n", "file", "", "Misc", tags, well)
     first = catalog_rows(spark, [row("/a", ""), row("/a", ""), row("/b", ""), row("/c", "15/9-F-2"), row("/d", "15/9-F-2")])
     second = catalog_rows(spark, [row("/a", ""), row("/b", "15/9-F-3"), row("/b", ""), row("/d", "15/9-F-2", "t"), row("/e", "15/9-F-4")])
-    new = crossref_jobs.publish_new_crawl(spark, binding.bind_catalog(first), scratch)
+    new = crossref_jobs.publish_new_crawl(spark, first, scratch)
     assert {r.change for r in new.collect()} == {"added"}
-    got = crossref_jobs.publish_new_crawl(spark, binding.bind_catalog(second), scratch).collect()
+    got = crossref_jobs.publish_new_crawl(spark, second, scratch).collect()
     assert sorted(map(tuple, got)) == [("/b", "changed", [], ["15/9-F-3"]), ("/c", "removed", ["15/9-F-2"], []),
                                        ("/d", "changed", ["15/9-F-2"], ["15/9-F-2"]), ("/e", "added", [], ["15/9-F-4"])]
     assert [spark.read.parquet(v.folder).count() for v in versions.versions(spark, scratch).orderBy("version").collect()] == [5, 5]

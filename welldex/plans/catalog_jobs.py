@@ -40,15 +40,15 @@ def published_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/welldex-published/bound-catalog"
 
 
-def publish_bound_catalog(spark: SparkSession, bound: DataFrame, root: str, source: str = "") -> DataFrame:
-    """Publish ``bound`` as the next version under ``root`` and return it as read back.
+def publish_bound_catalog(spark: SparkSession, catalog: DataFrame, root: str, source: str = "") -> DataFrame:
+    """Bind the raw ``catalog``, publish it as the next version under ``root`` and return it as read back.
 
-    Rows are laid out by well, a large well over many files, so that later jobs on
-    some wells skip the other files by their statistics.
+    Rows are dealt out by path before they are bound, so many tasks share the rules' work, and the files of
+    a folder lie together.  With each task's rows sorted by well, later jobs on some wells skip the rest by its statistics.
     """
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = bound.select(*BOUND_COLUMNS).repartitionByRange(files, "well_final", "path").sortWithinPartitions("well_final", "path")
-    return read_written_bound_catalog(spark, versions.publish(laid_out, root, source).folder)
+    bound = binding.bind_catalog(catalog.repartitionByRange(files, "path")).select(*BOUND_COLUMNS)
+    return read_written_bound_catalog(spark, versions.publish(bound.sortWithinPartitions("well_final", "path"), root, source).folder)
 
 
 def bound_catalog(spark: SparkSession, data_dir: str, folders: tuple[str, ...] | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def bind_catalog_job(spark: SparkSession, catalog_path: str, root: str, out_dir:
     ``<out_dir>/by_folder``.  Returns the bound catalog.
     """
     source = versions.source_mark(spark, catalog_path)
-    bound = publish_bound_catalog(spark, binding.bind_catalog(read_raw_catalog(spark, catalog_path)), root, source)
+    bound = publish_bound_catalog(spark, read_raw_catalog(spark, catalog_path), root, source)
     binding.binding_summary(bound).write.parquet(f"{out_dir}/summary")
     binding.bind_rate_by_folder(bound).write.parquet(f"{out_dir}/by_folder")
     return bound
