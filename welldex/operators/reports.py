@@ -189,13 +189,15 @@ def activities_expr(nodes: str = "nodes") -> Column:
     return F.filter(F.transform(F.array(inside), one)[0], lambda a: a["start"].isNotNull())
 
 
-def report_file_audit(passed_over: DataFrame, decoded: DataFrame) -> DataFrame:
+def report_file_audit(files: DataFrame, decoded: DataFrame) -> DataFrame:
     """Ingestion status of every file: not_in_folder, wrong_extension, empty, malformed or parsed.
 
-    ``passed_over`` holds ``path, status`` of the files that are not decoded, ``decoded`` the others' ``path, error``.
+    ``decoded`` holds ``path, error`` of those of the ``files`` that are decoded.
     """
+    from ..sources.reports import report_status
+    passed_over = files.select("path", report_status(files).alias("status")).where("status is not null")
     read = F.when(F.col("error").isNotNull(), "malformed").otherwise("parsed")
-    return passed_over.select("path", "status").union(decoded.select("path", read))
+    return passed_over.union(decoded.select("path", read))
 
 
 def duplicate_report_days(events: DataFrame) -> DataFrame:
