@@ -7,6 +7,7 @@ import pytest
 from helpers import as_dicts, catalog_rows, multiset, plan_text, raw_catalog
 from welldex.operators import binding, dossiers, whitelist
 from welldex.plans import dossier_jobs, tables
+from welldex.sources import files
 from welldex.sources.sinks import write_manifests
 
 SIX = ("path", "name", "type", "ext_norm", "top_folder", "tags")
@@ -151,6 +152,21 @@ def test_manifests_and_files(spark, odd_dir, scratch):
     write_manifests(items, out, mode="overwrite")
 
 
+def test_many_tasks_write_the_files_of_a_large_well(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "PART", 500)  # parts end within buckets, and at their borders
+    schema = ("well string, bucket string, dedupe_key string, path string, name string, type string, ext_norm string, "
+              "top_folder string, tags string, foreign_ref_wells array<string>")
+    rows = [("15/9-F-1", bucket, f"{i}", f"/p/[{i:04d}", f'é "{i}" [', "file", "", "Well_logs", "{", ["15/9-F-2"] * (i % 2))
+            for bucket, n in (("Logs", 700), ("Other", 1), ("Casing", 300)) for i in range(n)]
+    items = spark.createDataFrame(rows, schema).repartition(5)
+    write_manifests(items, f"{scratch}/wells")
+    doc = json.load(open(f"{scratch}/wells/15_9-F-1/manifest.json", encoding="utf-8"))
+    built = dossiers.build_manifests(items).first()
+    assert doc["counts"] == built.counts and doc["buckets"] == {b: [i.asDict() for i in v] for b, v in built.buckets.items()}
+    md = open(f"{scratch}/wells/15_9-F-1/manifest.md", encoding="utf-8").read()
+    assert md == dossiers.render_manifest_markdown(items).first().markdown
+
+
 def test_markdown_layout(spark):
     items = spark.createDataFrame(
         [("15/9-F-1", "Logs", "b", "/p/b", "b", "file", "", "Well_logs", "", []),

@@ -48,7 +48,6 @@ UNLISTED_BUCKET_RANK = 999
 # Keywords of the bucket rules, tested as plain substrings of the lower-cased blob.
 CONSTRUCTION_KEYWORDS = (
     "drilling_program",
-    "drilling programme",
     "drilling program",
     "recommendation_to_drill",
     "recommendation to drill",
@@ -57,7 +56,7 @@ CONSTRUCTION_KEYWORDS = (
     "completion log",
     "completionlog",
 )
-DDR_PDF_KEYWORDS = ("div. reports", "drilling report", "daily drilling report")
+DDR_PDF_KEYWORDS = ("div. reports", "drilling report")
 LOG_EXTENSIONS = ("las", "dlis", "lis")
 LOG_TAGS = ("LAS", "DLIS", "LIS")
 TECHNICAL_RULES = (
@@ -82,8 +81,8 @@ OPERATION_RULES = (
     ("woc", ("woc",), None),
     ("test_bop", ("bop test",), None),
     ("choke_drill", ("choke drill",), None),
-    ("ream", ("washed/reamed", "washed / reamed", "ream"), None),
-    ("orient", ("orientated", "orient"), None),
+    ("ream", ("ream",), None),
+    ("orient", ("orient",), None),
     ("drill", ("drill",), None),
     ("trip_out", ("pooh", "poh", "trip out"), None),
     ("trip_in", ("rih", "trip in"), None),
@@ -92,7 +91,7 @@ DEFAULT_OPERATION = "other"
 
 # Verification rules: every label whose keywords match, in this order.
 VERIFICATION_RULES = (
-    ("well_static_flowcheck", ("flowcheck", "flowchecked", "well static")),
+    ("well_static_flowcheck", ("flowcheck", "well static")),
     ("td_survey", ("to section td",)),
     ("gyro_confirmation", ("gyro",)),
     ("cement_displacement_confirmed", ("no backflow",)),
