@@ -5,6 +5,9 @@ counted once, with their number of occurrences, so copies cost little.  An
 anchor with several contents is *open*: parts of its segments may still be equal,
 and only these segments are read again from the text of one document each.
 What is found for a content holds wherever it occurs.
+
+Contents are told apart by their own hash and their anchor's, 128 bits together, so that
+different texts are not taken for equal in a very large corpus.
 """
 
 from __future__ import annotations
@@ -51,9 +54,8 @@ def repeated_contents(segments: DataFrame) -> DataFrame:
     ``owner`` the key of a document that holds it.  ``open`` tells whether the anchor has
     other contents too, and ``alone`` whether any of these occurs once.
     """
-    contents = segments.groupBy("content").agg(
-        F.min("anchor").alias("anchor"), F.count(F.lit(1)).alias("n"), F.min("id").alias("low"),
-        F.min("key").alias("owner"), F.min("width").alias("width"))
+    contents = segments.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min("key").alias("owner"), F.min("width").alias("width"))
     anchors = (contents.groupBy(F.col("anchor").alias("_anchor"))
                .agg(F.sum("n").alias("_all"), (F.count(F.lit(1)) > 1).alias("open"), (F.min("n") == 1).alias("alone"))
                .where("_all > 1"))
@@ -85,11 +87,12 @@ def read_again(body: DataFrame, contents: DataFrame, cut: Cutter, read: Callable
 def spans(segments: DataFrame, cover: DataFrame, where: Column | None = None) -> DataFrame:
     """The repeated window starts of each document: ``_key`` and ``spans``, a list of (start, end), ends included.
 
-    ``cover`` tells for contents which starts, from ``begin`` to ``end`` and counted from the
+    ``cover`` tells for contents (``anchor``, ``content``) which starts, from ``begin`` to ``end`` and counted from the
     segment's first, are repeated.  ``where`` may compare a segment's ``id`` with columns of ``cover``.
     """
-    same = F.col("content") == F.col("_content")
-    hits = segments.join(cover.withColumnRenamed("content", "_content"), same if where is None else same & where)
+    same = (F.col("anchor") == F.col("_anchor")) & (F.col("content") == F.col("_content"))
+    cover = cover.withColumnsRenamed({"anchor": "_anchor", "content": "_content"})
+    hits = segments.join(cover, same if where is None else same & where)
     return hits.groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct(
         (F.col("first") + F.col("begin")).alias("start"), (F.col("first") + F.col("end")).alias("end"))).alias("spans"))
 

@@ -39,8 +39,9 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text: str = "
         width = found["last"][mine] - found["first"][mine] + 1
         offset = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(found["content"][mine], width)), pa.array(offset.astype(np.int32)), pa.array(np.repeat(low, width)),
-             pa.array(runs[np.repeat(found["first"][mine], width) + offset].view(np.int64))], ["content", "begin", "own", "run"])
+            [*(pa.array(np.repeat(found[c][mine], width)) for c in ("anchor", "content")), pa.array(offset.astype(np.int32)), pa.array(np.repeat(low, width)),
+             pa.array(runs[np.repeat(found["first"][mine], width) + offset].view(np.int64))],
+            ["anchor", "content", "begin", "own", "run"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,13 +65,13 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text: str = "
     body = keyed(docs, id_col, text)
     segments = segment_table(body, cut)
     contents = repeated_contents(segments)
-    runs = read_again(body, contents.where("open"), cut, hashes, "content long, begin int, own long, run long")
-    # A run that recurs within one content only is covered where the whole content is.
-    first = (runs.groupBy(F.col("run").alias("_run")).agg(F.min("own").alias("low"), F.max("own").alias("_high"))
+    runs = read_again(body, contents.where("open"), cut, hashes, "anchor long, content long, begin int, own long, run long")
+    # Equal runs have equal anchors.  A run that recurs within one content only is covered where the whole content is.
+    first = (runs.groupBy(F.col("anchor").alias("_anchor"), F.col("run").alias("_run")).agg(F.min("own").alias("low"), F.max("own").alias("_high"))
              .where("low < _high").drop("_high"))
-    parts = (runs.join(first, F.col("run") == F.col("_run")).where("low < own")
-             .select("content", "begin", F.col("begin").alias("end"), "low"))
-    whole = contents.where("n > 1").select("content", F.lit(0).alias("begin"), (F.col("width") - 1).alias("end"), "low")
+    parts = (runs.join(first, (F.col("anchor") == F.col("_anchor")) & (F.col("run") == F.col("_run"))).where("low < own")
+             .select("anchor", "content", "begin", F.col("begin").alias("end"), "low"))
+    whole = contents.where("n > 1").select("anchor", "content", F.lit(0).alias("begin"), (F.col("width") - 1).alias("end"), "low")
     found = spans(segments, whole.union(parts), F.col("low") < F.col("id"))
     return with_spans(body, found).mapInArrow(
         remove, f"{id_col} long, n_words long, n_removed long, text string, removed array<struct<start:int,end:int>>")
