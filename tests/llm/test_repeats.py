@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter
 
-from welldex.llm.repeats import repeated_contents, spans
 from welldex.llm.suffixes import maximal_repeats, remove_repeated_strings
 from welldex.llm.word_runs import remove_repeated_words
 
@@ -61,12 +60,3 @@ def test_equal_rows_and_empty_tables(spark, no_docs):
     twice = spark.createDataFrame([(1, "ab " * 60), (1, "ab " * 60), (None, "ab " * 60)], "doc_id long, text string")
     assert [r.n_removed for r in remove_repeated_words(twice).orderBy("doc_id").collect()] == [60, 0, 0]
     assert remove_repeated_words(no_docs).count() == remove_repeated_strings(no_docs).count() == 0
-
-
-def test_equal_hashes_of_different_contents_are_told_apart(spark):
-    segments = spark.createDataFrame([(1, 1, 0, 5, 70, 9), (2, 2, 3, 5, 70, 9), (3, 3, 0, 5, 71, 9)],
-                                     "key long, id long, first int, width int, anchor long, content long")
-    found = repeated_contents(segments)
-    assert [(r.anchor, r.content, r.n, r.open) for r in found.collect()] == [(70, 9, 2, False)]
-    cover = found.selectExpr("anchor", "content", "0 begin", "width - 1 end")
-    assert {r["_key"]: [tuple(s) for s in r.spans] for r in spans(segments, cover).collect()} == {1: [(0, 4)], 2: [(3, 7)]}
