@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions import rules
 from ..shipping import ship_by_value
+from .batches import small_batches
 from .files import write_files
 
 # libyaml's emitter when PyYAML was built with it (same text, several times faster).
@@ -64,7 +65,7 @@ def section_document(row: dict, constants=rules.GENERATED_DOC_CONSTANTS) -> dict
 
 
 def _render_sections(batches):
-    for batch in batches:
+    for batch in (part for whole in batches for part in small_batches(whole, "events")):
         rows = batch.to_pylist()
         names = [f"{quote(r['wellbore'] or 'unknown', safe=' ')}/section_{r['section_no']:05d}.yaml" for r in rows]
         texts = [yaml.dump(section_document(r), Dumper=_DUMPER, sort_keys=False, allow_unicode=True) for r in rows]
