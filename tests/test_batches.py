@@ -33,3 +33,10 @@ def test_sections_are_rendered_in_slices():
     sections = [{"wellbore": "15/9-F-4", "section_no": n, "hole_size_in": 8.5, "events": [event]} for n in range(2 * ROWS)]
     parts = list(event_docs._render_sections([pa.RecordBatch.from_pylist(sections)]))
     assert max(map(len, parts)) <= ROWS and sum(map(len, parts)) == 2 * ROWS
+
+
+def test_event_documents_are_rendered_in_slices():
+    events = [dict.fromkeys(event_docs._DOC_INPUT, "x") | {"verification": ["y"], "path": str(n)} for n in range(2 * ROWS)]
+    parts = list(event_docs._render([pa.RecordBatch.from_pylist(events)]))
+    assert max(map(len, parts)) <= ROWS
+    assert [p for part in parts for p in part["path"].to_pylist()] == [e["path"] for e in events]

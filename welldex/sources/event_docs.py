@@ -84,7 +84,7 @@ def document_name(file: str) -> str:
 
 
 def _render(batches):
-    for batch in batches:
+    for batch in (part for whole in batches for part in small_batches(whole, "summary")):
         rows = batch.to_pylist()
         names = [document_name(r["file"]) for r in rows]
         texts = [yaml.dump(event_document(r), Dumper=_DUMPER, sort_keys=False, allow_unicode=True)
