@@ -210,3 +210,11 @@ def test_well_list_audit(spark, odd_dir):
 def test_path_score_sums(spark):
     df = catalog_rows(spark, [("/x/Well_logs_pr_WELL/y/Well_logs/z", "z", "file", "", "", "", "")])
     assert dossiers.score_paths(df).collect()[0].path_score == 50
+
+
+def test_filters_do_not_repeat_costly_rules(spark, tiny_dir):
+    bound = binding.bind_catalog(tables.catalog(spark, tiny_dir))
+    logs = dossiers.classify_artifacts(bound).where("bucket = 'Logs'").select("path", "bucket")
+    assert plan_text(logs).count("wellcat") == 1
+    listed = whitelist.keep_whitelisted(bound, tables.well_list(spark, tiny_dir))
+    assert plan_text(listed).count("15[ _]9[ _-]?F") == 1

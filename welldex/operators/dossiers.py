@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.text import contains_any, strip
-from ..functions.wellid import DDR_HTML_NAME, mentioned_wells
+from ..functions.wellid import DDR_HTML_NAME, mentioned_wells, slashed
+from ..session import settled
 from ..sources.catalog import whitelist_ids
 from .ranking import number_within_groups
 from .whitelist import keep_whitelisted
@@ -62,8 +63,11 @@ def _bucket_rules() -> Column:
 
 
 def classify_artifacts(bound: DataFrame) -> DataFrame:
-    """Add ``bucket`` to every row (directories included)."""
-    return (_with_bucket_inputs(bound).withColumn("bucket", _bucket_rules())
+    """Add ``bucket`` to every row (directories included).
+
+    A filter on it does not run the rules again.
+    """
+    return (_with_bucket_inputs(bound).withColumn("bucket", settled(_bucket_rules()))
             .drop(*_BUCKET_INPUTS))
 
 
@@ -78,7 +82,7 @@ def dedupe_key_expr(name="name", path="path") -> Column:
 
 def path_score_expr(path="path", preference=rules.PATH_PREFERENCE) -> Column:
     """Sum of the scores of the preferred folder fragments found in the path."""
-    p = F.lower(F.translate(F.col(path), "\\", "/"))
+    p = F.lower(slashed(path))
     total = F.lit(0)
     for fragment, score in preference:
         total = total + F.when(p.contains(fragment), score).otherwise(0)
@@ -211,7 +215,7 @@ PATH_YEAR = r"(?<![0-9])(19[5-9][0-9]|20[0-4][0-9])(?![0-9])"
 def bucket_mix_by_year(items: DataFrame) -> DataFrame:
     """Kept items per (well, bucket, year), the year being the first one the path
     names (null when none), to see how a well's documentation accumulated."""
-    found = F.regexp_extract(F.translate(F.col("path"), "\\", "/"), PATH_YEAR, 1)
+    found = F.regexp_extract(slashed("path"), PATH_YEAR, 1)
     year = F.when(found != "", found.cast("int")).alias("year")
     return items.groupBy("well", "bucket", year).agg(F.count(F.lit(1)).alias("n"))
 

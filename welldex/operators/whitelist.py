@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.text import strip
 from ..functions.wellid import is_canonical
+from ..session import settled
 from ..sources.catalog import whitelist_ids
 
 _SIX = ("path", "name", "type", "ext_norm", "top_folder", "tags")
@@ -66,7 +67,7 @@ def keep_whitelisted(bound: DataFrame, listed: DataFrame, keep: tuple[str, ...]
     row appears once however often its id is listed.  This is a left-semi join.
     """
     ids = whitelist_ids(listed)
-    rows = bound.withColumn("well", strip("well_final"))
+    rows = bound.withColumn("well", settled(strip("well_final")))  # the join's filter must not bind rows again
     return rows.join(ids, rows["well"] == ids["well_id"], "left_semi").select(*_SIX, "well", *keep)
 
 
