@@ -61,3 +61,15 @@ def test_one_pattern_finds_the_ids_that_the_spelling_rules_make_valid(spark):
     found = spark.createDataFrame([(r,) for r in sorted(raws)], "raw string").select("raw", canonical_or_empty("raw").alias("id")).collect()
     assert {r.raw: r.id for r in found} == {r: _canonical(r) for r in raws}
     assert len({r.id for r in found}) > 10
+
+
+def test_removed_copies_bind_the_catalog_once(spark, tmp_path, without_adaptive_plans):
+    rows = [(f"/a/15_9-F-1/{d}/x.las", "x.las", "file", "las", "Well_logs", "", "") for d in ("b", "cc")]
+    spark.createDataFrame(rows, list(CATALOG_COLUMNS)).write.parquet(f"{tmp_path}/catalog")
+    bound = binding.bind_catalog(spark.read.parquet(f"{tmp_path}/catalog"))
+    removed = dossiers.dedupe_losers(bound, spark.createDataFrame([("15/9-F-1",)], "well_id string"))
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        removed.explain()
+    assert shown.getvalue().count("FileScan") == 1
+    assert [(r.path, r.kept_path) for r in removed.collect()] == [(rows[0][0], rows[1][0])]

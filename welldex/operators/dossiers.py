@@ -163,9 +163,10 @@ def dedupe_losers(bound: DataFrame, well_list: DataFrame) -> DataFrame:
     rows = listed_classified(bound, well_list).where(F.col("dedupe_key") != "")
     distinct = rows.groupBy("well", "bucket", "dedupe_key", "path_score", *_SIX).agg(
         F.count(F.lit(1)).alias("copies"))
-    best = (distinct.groupBy("well", "bucket", "dedupe_key")
-            .agg(F.min(_survivor_order()).alias("b")))
     keys = ["well", "bucket", "dedupe_key"]
+    # Single rows have nothing to lose.  Both sides of the join need all columns of the counted rows, so Spark counts them once.
+    best = (distinct.groupBy(*keys).agg(F.min(_survivor_order()).alias("b"), F.sum("copies").alias("rows"))
+            .where(F.col("rows") > 1))
     joined = distinct.join(best, keys)
     is_survivor = F.lit(True)
     for c in _SIX:
