@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from welldex.functions.wellid import canonical_or_empty
+from welldex.functions.wellid import canonical_or_empty, mentioned_wells, segment_well
 from welldex.operators import binding, dossiers
 from welldex.sources.catalog import CATALOG_COLUMNS
 
@@ -73,3 +73,21 @@ def test_removed_copies_bind_the_catalog_once(spark, tmp_path, without_adaptive_
         removed.explain()
     assert shown.getvalue().count("FileScan") == 1
     assert [(r.path, r.kept_path) for r in removed.collect()] == [(rows[0][0], rows[1][0])]
+
+
+def test_mentioned_wells_are_searched_for_once(spark):
+    # Made-up texts.
+    texts = {"15_9-F-5 x15_9-F-4 15 9 F 11 b.pdf": ["15/9-F-5", "15/9-F-11B"], "15_9-F-123 15_9-F-4-old": [], "15/9-F-07  c": ["15/9-F-07C"]}
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", mentioned_wells("text").alias("wells"))
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        found.explain()
+    assert shown.getvalue().count("regexp_extract_all(") == 1
+    assert {r.text: r.wells for r in found.collect()} == texts
+
+
+def test_segments_are_found_at_either_end_and_between_white_space(spark):
+    # Made-up paths.
+    paths = {"15_9-F-4/x": "15/9-F-4", "/a/15_9-F-4": "15/9-F-4", "\\a\\\u2003\t15 9-F-4 b \\x": "15/9-F-4B", "/a/x15_9-F-4/": "", "/a/15_9-F-4x1/15_9-F-5/": "15/9-F-5"}
+    found = spark.createDataFrame([(p,) for p in paths], "path string").select("path", segment_well("path").alias("well")).collect()
+    assert {r.path: r.well for r in found} == paths
