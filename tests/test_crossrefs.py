@@ -11,7 +11,7 @@ import yaml
 from pyspark.sql import functions as F
 
 from helpers import as_dicts, catalog_rows
-from welldex.operators import binding, crossrefs, dossiers, quality
+from welldex.operators import binding, crossrefs, dossiers, quality, search
 from welldex.plans import catalog_jobs, crossref_jobs, dossier_jobs, report_jobs, tables
 from welldex.sources import versions
 from welldex.sources.catalog import MISSING_MARKERS, MissingColumnError, read_catalog
@@ -170,3 +170,23 @@ def test_only_changed_wells_are_refreshed(spark, scratch):
     assert places == {"a/1": f"{scratch}/1/wells", "b": f"{scratch}/2/wells", "d": f"{scratch}/2/wells"}
     for well, folder in places.items():
         assert json.load(open(f"{folder}/{well.replace('/', '_')}/manifest.json", encoding="utf-8"))["well"] == well
+
+
+def test_texts_are_searched_once_for_the_index(spark, scratch, monkeypatch):
+    # Made-up files.
+    rows = [(f"/a/15_9-F-4/{n}", n, "file", "las", "Well_logs", "", "") for n in ("Log_1 log.las", "ÅSGARD é.las")]
+    catalog_rows(spark, rows).write.parquet(f"{scratch}/catalog.parquet")
+    spark.createDataFrame([], "path string, modified timestamp_ntz, length long, content binary").write.parquet(f"{scratch}/report_files.parquet")
+    seen, found = spark.sparkContext.accumulator(0), search.index_terms
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(search, "index_terms", lambda *tables: (terms := found(*tables)).mapInArrow(counted, terms.schema))
+    index = {(r.term, r.path): (r.n, r.wells) for r in crossref_jobs.build_search_index(spark, scratch).collect()}
+    well = ["15/9-F-4"]
+    assert index == {("log", rows[0][0]): (2, well), ("1", rows[0][0]): (1, well), ("las", rows[0][0]): (1, well),
+                     ("åsgard", rows[1][0]): (1, well), ("é", rows[1][0]): (1, well), ("las", rows[1][0]): (1, well)}
+    assert seen.value == len(index)
